@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmood.models.scoring import Scorer, with_sentiment
-from chatmood.operators.parsing import MESSAGE_FIELDS, LineCounter, LineCounts, extract_messages
+from chatmood.operators.parsing import MESSAGE_FIELDS, MESSAGE_SCHEMA, LineCounter, LineCounts, extract_messages
 from chatmood.sources import filesystem
 from chatmood.sources.logs import LogFolder
 from chatmood.sources.stored import AppendTable
 
-MESSAGE_SCHEMA = (
-    "log_date string, log_time string, channel string, user_hash string, message string, sentiment float"
-)
 FILES_PER_BATCH = 10_000
 
 
@@ -33,7 +30,7 @@ def ingest_chat_logs(spark: SparkSession, log_dir: str, table_dir: str, scorer:
 
 def read_messages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table that ``ingest_chat_logs`` wrote."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_dir)
+    return spark.read.schema(f"{MESSAGE_SCHEMA}, sentiment float").parquet(table_dir)
 
 
 class MessageArchive:
@@ -46,7 +43,7 @@ class MessageArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._messages = AppendTable(spark, f"{path}/messages", f"file_name string, {MESSAGE_SCHEMA}")
+        self._messages = AppendTable(spark, f"{path}/messages", f"file_name string, {MESSAGE_SCHEMA}, sentiment float")
         self._finished = AppendTable(spark, f"{path}/finished", "file_name string, load_run int")
 
     def load(self, log_dir: str, scorer: Scorer, run: int, files_per_batch: int = FILES_PER_BATCH) -> int:

@@ -18,6 +18,7 @@ FIELD_MARKERS = {"log_date": "[", "log_time": "]", "channel": "#", "user": ":"}
 
 LINE_KEY = ("file_name", "line_no")
 MESSAGE_FIELDS = ("log_date", "log_time", "channel", "user_hash", "message")
+MESSAGE_SCHEMA = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
 AUDIENCE_MEASURES = ("watchtime", "stream_minutes", "peak_viewers", "average_viewers", "followers")
 AUDIENCE_LABELS = ("mature", "lang")
 

@@ -14,12 +14,26 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def folder_uri_path(spark: SparkSession, path: str) -> str:
+    """An existing folder as it appears in the URIs of its files: absolute, escaped and ending in a slash."""
+    store, location = _locate(spark, path)
+    if not store.isDirectory(location):
+        raise NotADirectoryError(f"There is no folder {path}.")
+    return store.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     store, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a Hadoop glob pattern."""
+    store, location = _locate(spark, pattern)
+    return bool(store.globStatus(location))
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     path = f"{parent.rstrip('/')}/{name}"

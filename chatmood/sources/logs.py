@@ -11,6 +11,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chatmood.sources import filesystem
+
 LOG_SUFFIX = ".txt"
 
 
@@ -22,12 +24,15 @@ class LogFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str, suffix: str = LOG_SUFFIX):
-        self._text = spark.read.text(path, lineSep="\n")
+        self._folder = filesystem.folder_uri_path(spark, path)
+        # Without recursion, a subfolder named like "year=2022" would be read instead of the files beside it.
+        self._text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         self._suffix = suffix
 
     def file_names(self) -> list[str]:
         """The names of the files, empty ones included, in code-point order."""
-        names = (unquote(unquote(uri.rpartition("/")[2])) for uri in self._text.inputFiles())
+        uris = (uri.rpartition("/") for uri in self._text.inputFiles())
+        names = (unquote(unquote(name)) for parent, _, name in uris if f"{parent}/".endswith(self._folder))
         return sorted(name for name in names if name.endswith(self._suffix))
 
     def lines(self, only: Collection[str] | None = None) -> DataFrame:
@@ -36,7 +41,8 @@ class LogFolder:
         Large files are read in parallel blocks, so ``line_no`` is no count from the top: it is a
         value that identifies a line within its file and sorts in the file's order.
         """
-        wanted = _file_name().endswith(self._suffix)
+        in_folder = F.col("_metadata.file_path").endswith(F.concat(F.lit(self._folder), "_metadata.file_name"))
+        wanted = in_folder & _file_name().endswith(self._suffix)
         if only is not None:
             wanted &= F.array_contains(F.split(F.lit("/".join(only)), "/"), _file_name())
         return self._text.where(wanted).select(
@@ -59,6 +65,10 @@ def read_merged_logs(spark: SparkSession, path: str) -> DataFrame:
     Lines are numbered inside each part file and shifted by the lengths of the channel's earlier
     parts, so no task has to hold a whole channel.
     """
+    if not filesystem.has_match(spark, f"{path}/channel=*"):
+        # Without a channel folder, Spark would look for the channel inside the text files.
+        nothing = spark.read.text(path).limit(0)
+        return nothing.selectExpr("value AS channel", "0L AS line_position", "value AS log_line")
     stored = spark.read.schema("value string, channel string").text(path, lineSep="\n")
     part_name = F.col("_metadata.file_name")
     lines = stored.select(

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# RFC 4180 quoting, and none of the trimming that Spark applies by default.
+# RFC 4180: a quote is escaped by doubling it, and no other character has a special meaning.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# By default Spark would trim fields and end a line at a carriage return.
 _CSV_DIALECT = {
-    "escape": '"',
+    **CSV_QUOTING,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

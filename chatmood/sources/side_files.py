@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatmood.sources.results import CSV_QUOTING
 from chatmood.sources.tables import SCHEMAS
 
 # Headings of the audience file that differ from the column names used in the library.
@@ -14,10 +15,10 @@ def read_channel_metadata(spark: SparkSession, path: str, multi_line: bool = Tru
     Columns that the library does not know are passed through. Turn ``multi_line`` off for a very
     large file without line breaks inside fields, so that Spark can read it in parallel blocks.
     """
-    rows = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
+    rows = spark.read.csv(path, header=True, multiLine=multi_line, **CSV_QUOTING)
     return rows.withColumnsRenamed(METADATA_HEADINGS)
 
 
 def read_emote_lists(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read the headerless, semicolon-separated emote file as the texts ``channel, emotelist``."""
-    return spark.read.csv(path, schema=SCHEMAS["emote_lists"], sep=";", escape='"', multiLine=multi_line)
+    return spark.read.csv(path, schema=SCHEMAS["emote_lists"], sep=";", multiLine=multi_line, **CSV_QUOTING)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatmood.models.scoring import Scorer, with_sentiment
-from chatmood.operators.parsing import MESSAGE_FIELDS, LineCounts, extract_messages
+from chatmood.operators.parsing import MESSAGE_FIELDS, MESSAGE_SCHEMA, LineCounts, extract_messages
 from chatmood.streaming.base import LiveTable
 from chatmood.streaming.distinct import first_seen
 
@@ -29,7 +29,9 @@ class ScoredMessages(LiveTable):
         return query
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(self._table_path)
+        """``line_no`` is null for lines from a source that does not number them."""
+        schema = f"file_name string, line_no bigint, {MESSAGE_SCHEMA}, sentiment float"
+        return self._spark.read.schema(schema).parquet(self._table_path)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         messages = extract_messages(lines.observe(LINE_METRICS, *LineCounts.metrics()))
@@ -40,8 +42,7 @@ class DistinctMessages(LiveTable):
     """One copy of each message, however often and however much later the logger repeats it."""
 
     def read(self) -> DataFrame:
-        schema = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
-        return self._spark.read.schema(schema).parquet(self._table_path)
+        return self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._table_path)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         messages = first_seen(extract_messages(lines).select(*MESSAGE_FIELDS))

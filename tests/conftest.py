@@ -7,6 +7,8 @@ import pytest
 
 from chatmood.scratch import SHARED_FOLDER_SETTING
 from chatmood.session import build_session
+from tests import odd_data
+from tests.helpers import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,23 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("odd"), odd_data.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"), {})

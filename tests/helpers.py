@@ -1,17 +1,22 @@
 """Comparing results, and building small inputs."""
 
+import hashlib
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chatmood.plans.definitions import with_shared_relations
+from chatmood.sources.stored import AppendTable
 from chatmood.sources.tables import SCHEMAS
 
 
@@ -48,12 +53,31 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def sql_rows(data_dir: Path | str, select: str) -> list[tuple]:
+    """The rows of a statement over the shared relations, as input for a brute-force computation."""
+    return rows_of(run_sql(data_dir, with_shared_relations(select)))
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: Path | str, statement: str) -> None:
     expected = run_sql(data_dir, statement)
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
 
 
+def digest(user: str) -> str:
+    return hashlib.sha224(user.encode()).hexdigest()
+
+
+def log_line(channel: str, user: str, message: str, time: str = "10:00:00", date: str = "2023-05-01") -> str:
+    return f"[{date} {time}] #{channel} {user}: {message}"
+
+
+def write_dataset(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def write_files(folder: Path, contents: Mapping[str, str]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for name, text in contents.items():
@@ -61,6 +85,24 @@ def write_files(folder: Path, contents: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def file_states(folder: Path) -> dict[Path, tuple[int, bytes]]:
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in folder.rglob("*") if path.is_file()}
+
+
+def failing_write(table_name: str, batch: int, after_writing: bool = False):
+    """A context in which storing that batch of that table raises an error."""
+    write = AppendTable.write
+
+    def fail(table: AppendTable, number: int, rows: DataFrame) -> None:
+        doomed = number == batch and table._path.endswith(f"/{table_name}")
+        if after_writing or not doomed:
+            write(table, number, rows)
+        if doomed:
+            raise OSError("a failure made up for the test")
+
+    return patch.object(AppendTable, "write", fail)
+
+
 def executed_plan(table: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended up with."""
     table.collect()
