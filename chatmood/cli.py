@@ -118,7 +118,10 @@ def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a live table current as log files arrive."""
     table = LIVE_TABLES[args.table](spark, args)
     lines = stream_log_folder(spark, args.log_dir, args.files_per_batch)
-    (table.catch_up(lines) if args.once else table.start(lines)).awaitTermination()
+    if args.once:
+        table.catch_up(lines)
+    else:
+        table.wait(table.start(lines))
     return table.read()
 
 

@@ -22,13 +22,8 @@ def first_word(message: Column | str) -> Column:
     return F.substring_index(message, " ", 1)
 
 
-def tokens(message: Column | str) -> Column:
-    """The non-empty pieces between spaces, in order. Case and punctuation are kept."""
-    return F.array_remove(F.split(message, " "), "")
-
-
 def distinct_tokens(message: Column | str) -> Column:
-    """Each token of the message once."""
+    """The different non-empty pieces between spaces. Case and punctuation are kept."""
     return F.array_except(F.split(message, " "), F.array(F.lit("")))
 
 

@@ -24,13 +24,18 @@ def ingest_chat_logs(spark: SparkSession, log_dir: str, table_dir: str, scorer:
     filesystem.require_separate(spark, log_dir, table_dir)
     counter = LineCounter(LogFolder(spark, log_dir).lines().select("raw_line"))
     messages = with_sentiment(extract_messages(counter.lines), scorer)
-    messages.select(*MESSAGE_FIELDS, "sentiment").write.parquet(table_dir, mode="overwrite")
+    filesystem.replacing(messages.select(*MESSAGE_FIELDS, "sentiment"), table_dir).parquet(table_dir)
     return counter.report()
 
 
-def read_messages(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table that ``ingest_chat_logs`` wrote."""
-    return spark.read.schema(f"{MESSAGE_SCHEMA}, sentiment float").parquet(table_dir)
+def read_messages(spark: SparkSession, table_dir: str, with_line_key: bool = False) -> DataFrame:
+    """The table that ``ingest_chat_logs`` wrote.
+
+    Operators that regroup by message need a ``LINE_KEY``; on request it is a row's place in the table.
+    """
+    messages = spark.read.schema(f"{MESSAGE_SCHEMA}, sentiment float").parquet(table_dir)
+    line_key = ["_metadata.file_name AS file_name", "_metadata.row_index AS line_no"] if with_line_key else []
+    return messages.selectExpr(*line_key, "*")
 
 
 class MessageArchive:

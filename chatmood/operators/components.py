@@ -8,6 +8,7 @@ number of links never grows, and no component is ever gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatmood.operators.joins import splittable
 from chatmood.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
+    return splittable(links.groupBy("node").agg(F.min("parent").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -37,4 +37,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 def as_lookup(table: DataFrame, small: bool | None = None) -> DataFrame:
     """``table`` with the join hint that its size calls for. Pass ``small`` if it was measured before."""
     small = fits_broadcast(table) if small is None else small
-    return F.broadcast(table) if small else table.hint("merge")
+    return F.broadcast(table) if small else splittable(table).hint("merge")
+
+
+def splittable(table: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined, on its own key, to a table that may have hot keys.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
+    aggregate would otherwise be computed in the join's own stage, which silently rules that out.
+    """
+    return table.hint("rebalance")

@@ -33,6 +33,9 @@ class LineCounts:
     invalid: int = 0
     blank: int = 0
 
+    def __add__(self, other: "LineCounts") -> "LineCounts":
+        return LineCounts(self.messages + other.messages, self.invalid + other.invalid, self.blank + other.blank)
+
     @staticmethod
     def metrics() -> list[Column]:
         """The counts as aggregates over ``raw_line``, for ``DataFrame.observe`` to take in passing."""

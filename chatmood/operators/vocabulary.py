@@ -41,8 +41,8 @@ class Vocabulary:
 
     @cached_property
     def known(self) -> DataFrame:
-        """Each ``emote`` of any list once, also of lists without a channel, ready to be joined to."""
-        return as_lookup(self.lists.select(_each_entry()).distinct(), self.small)
+        """Each ``emote`` of any list once, also of lists without a channel."""
+        return self.lists.select(_each_entry()).distinct()
 
     def look_up(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have a ``channel`` and an ``emote`` to ``entries``."""

@@ -8,15 +8,20 @@ from chatmood.models.linear import word_weight_classifier
 from chatmood.models.scoring import Classifier, Scorer, as_scorer, with_sentiment
 from chatmood.operators import emotes, parsing, profiles
 from chatmood.operators.vocabulary import Vocabulary
+from chatmood.scratch import materialize
 from chatmood.sources.tables import read_table
 
 
 class Dataset:
-    """Lazy views of the tables in ``data_dir``. A query reads only those that it uses."""
+    """Lazy views of the tables in ``data_dir``. A query reads only those that it uses.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``store_scores`` the scored messages are stored on first use, for jobs with several outputs.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, store_scores: bool = False):
         self._spark = spark
         self._data_dir = data_dir
+        self._store_scores = store_scores
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables, as it is stored."""
@@ -40,7 +45,8 @@ class Dataset:
     @cached_property
     def scored(self) -> DataFrame:
         """``messages`` with their sentiment."""
-        return with_sentiment(self.messages, self.scorer)
+        scored = with_sentiment(self.messages, self.scorer)
+        return materialize(scored) if self._store_scores else scored
 
     @cached_property
     def metadata(self) -> DataFrame:

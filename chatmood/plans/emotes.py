@@ -81,7 +81,7 @@ def emote_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def emote_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words whose contexts in chat are most like each emote's, to explain what it means."""
     data = Dataset(spark, data_dir)
-    return embeddings.emote_neighbours(embeddings.token_vectors(data.messages), data.vocabulary)
+    return embeddings.emote_neighbours(embeddings.term_vectors(data.messages, data.vocabulary))
 
 
 def _emote_sets(spark: SparkSession, data_dir: str) -> DataFrame:

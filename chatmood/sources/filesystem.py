@@ -1,6 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system that Hadoop supports."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,10 +28,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a Hadoop glob pattern."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a Hadoop glob pattern."""
     store, location = _locate(spark, pattern)
-    return bool(store.globStatus(location))
+    return len(store.globStatus(location) or ())
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
@@ -44,6 +44,21 @@ def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+def replacing(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
+    """A writer that replaces earlier output in ``path``.
+
+    Spark would delete whatever is there, so a folder with anything but part files is refused.
+    """
+    spark = table.sparkSession
+    store, location = _locate(spark, path)
+    own_names = f"{partition_by}=*" if partition_by else "part-*"
+    own = count_matches(spark, f"{path}/{{{own_names},_SUCCESS,_temporary,.*.crc}}")
+    if store.isFile(location) or count_matches(spark, f"{path}/*") > own:
+        raise FileExistsError(f"{path} holds something other than earlier output, and is left as it is.")
+    writer = table.write.mode("overwrite")
+    return writer.partitionBy(partition_by).option("partitionOverwriteMode", "static") if partition_by else writer
+
+
 def require_separate(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder that is or contains the source, since writing would replace it."""
     source_path, output_path = (qualified(spark, path).rstrip("/") + "/" for path in (source, output))

@@ -42,12 +42,13 @@ class LogFolder:
         value that identifies a line within its file and sorts in the file's order.
         """
         in_folder = F.col("_metadata.file_path").endswith(F.concat(F.lit(self._folder), "_metadata.file_name"))
-        wanted = in_folder & _file_name().endswith(self._suffix)
+        text = self._text.withColumn("file_name", _file_name())
+        text = text.where(in_folder & F.col("file_name").endswith(self._suffix))
         if only is not None:
-            wanted &= F.array_contains(F.split(F.lit("/".join(only)), "/"), _file_name())
-        return self._text.where(wanted).select(
-            _file_name().alias("file_name"), _line_order().alias("line_no"), F.col("value").alias("raw_line")
-        )
+            # One SQL text is far quicker to build than thousands of literal columns, and hex needs no quoting.
+            listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in only)
+            text = text.where(f"hex(file_name) IN ({listed or 'NULL'})")
+        return text.select("file_name", _line_order().alias("line_no"), F.col("value").alias("raw_line"))
 
 
 def stream_log_folder(
@@ -65,7 +66,7 @@ def read_merged_logs(spark: SparkSession, path: str) -> DataFrame:
     Lines are numbered inside each part file and shifted by the lengths of the channel's earlier
     parts, so no task has to hold a whole channel.
     """
-    if not filesystem.has_match(spark, f"{path}/channel=*"):
+    if not filesystem.count_matches(spark, f"{path}/channel=*"):
         # Without a channel folder, Spark would look for the channel inside the text files.
         nothing = spark.read.text(path).limit(0)
         return nothing.selectExpr("value AS channel", "0L AS line_position", "value AS log_line")

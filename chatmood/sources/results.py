@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from chatmood.sources import filesystem
+
 # RFC 4180: a quote is escaped by doubling it, and no other character has a special meaning.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -30,8 +32,8 @@ def write_csv(table: DataFrame, path: str, header: bool = True, index: bool = Fa
         for field in table.schema
     ]
     leading = [F.monotonically_increasing_id().alias(INDEX_COLUMN)] if index else []
-    writer = table.select(*leading, *columns).write.options(**_CSV_DIALECT)
-    writer.csv(path, mode="overwrite", header=header, sep=sep)
+    writer = filesystem.replacing(table.select(*leading, *columns), path)
+    writer.options(**_CSV_DIALECT).csv(path, header=header, sep=sep)
 
 
 def read_csv(
@@ -57,7 +59,7 @@ def read_csv(
 
 def write_json_lines(table: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of JSON Lines files, one per partition."""
-    table.write.json(path, mode="overwrite")
+    filesystem.replacing(table, path).json(path)
 
 
 def read_json_lines(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:

@@ -22,11 +22,13 @@ class LiveTable(ABC):
         """Follow a stream with a ``raw_line`` column until the returned query is stopped."""
         return self._checkpointed(lines).trigger(processingTime=every).start()
 
-    def catch_up(self, lines: DataFrame) -> StreamingQuery:
-        """Process the lines that have arrived so far, then stop and return the finished query."""
-        query = self._checkpointed(lines).trigger(availableNow=True).start()
+    def catch_up(self, lines: DataFrame) -> None:
+        """Process the lines that have arrived so far, then stop."""
+        self.wait(self._checkpointed(lines).trigger(availableNow=True).start())
+
+    def wait(self, query: StreamingQuery) -> None:
+        """Block until the table's query ends, and raise its error if it failed."""
         query.awaitTermination()
-        return query
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -1,7 +1,5 @@
 """Live tables with one row per message. Spark's file sink appends each batch exactly once."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -12,6 +10,8 @@ from chatmood.streaming.distinct import first_seen
 
 LINE_METRICS = "lines"
 
+_REPORT_SECONDS = 10
+
 
 class ScoredMessages(LiveTable):
     """Every message, parsed, pseudonymized and scored.
@@ -22,11 +22,17 @@ class ScoredMessages(LiveTable):
     def __init__(self, spark: SparkSession, path: str, scorer: Scorer):
         super().__init__(spark, path)
         self._scorer = scorer
-
-    def catch_up(self, lines: DataFrame) -> StreamingQuery:
-        query = super().catch_up(lines)
-        recent_line_counts(query).report()
-        return query
+        self.line_counts = LineCounts()
+
+    def wait(self, query: StreamingQuery) -> None:
+        """While waiting, log the counts of each batch and add them to ``line_counts``."""
+        reported, ended = -1, False
+        while not ended:
+            ended = query.awaitTermination(_REPORT_SECONDS)
+            for progress in query.recentProgress:
+                if progress.batchId > reported and LINE_METRICS in progress.observedMetrics:
+                    self.line_counts += LineCounts(**progress.observedMetrics[LINE_METRICS].asDict()).report()
+                    reported = progress.batchId
 
     def read(self) -> DataFrame:
         """``line_no`` is null for lines from a source that does not number them."""
@@ -47,12 +53,3 @@ class DistinctMessages(LiveTable):
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         messages = first_seen(extract_messages(lines).select(*MESSAGE_FIELDS))
         return messages.writeStream.format("parquet").option("path", self._table_path)
-
-
-def recent_line_counts(query: StreamingQuery) -> LineCounts:
-    """The line counts of the batches whose progress a ``ScoredMessages`` query still remembers."""
-    totals = Counter()
-    for progress in query.recentProgress:
-        if LINE_METRICS in progress.observedMetrics:
-            totals.update(progress.observedMetrics[LINE_METRICS].asDict())
-    return LineCounts(**totals)

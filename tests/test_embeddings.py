@@ -1,4 +1,4 @@
-"""Token vectors and the search for their neighbours. The chat texts are made up for the tests."""
+"""Term vectors and the search for their neighbours. The chat texts are made up for the tests."""
 
 import random
 
@@ -7,7 +7,8 @@ import numpy as np
 from chatmood.models import embeddings
 from chatmood.operators import neighbours
 from chatmood.operators.vocabulary import Vocabulary
-from tests.helpers import assert_rows, frame, rows_of
+from chatmood.plans import emotes
+from tests.helpers import assert_rows, frame, rows_of, sql_rows
 
 VECTORS = "name string, vector array<float>"
 
@@ -54,8 +55,18 @@ def test_an_emote_lies_among_the_words_of_its_topic(spark):
         for _ in range(500)
     ]
     odd_texts = ["", "  ", "Pog", "Pog Pog", "Rare x", *["Pog lossa lossb"] * 3000]
+    odd_texts += [text.replace("Pog", "POG!") for text in texts[:200]]
     messages = frame(spark, "message string", [(text,) for text in texts + odd_texts])
     vocabulary = Vocabulary(frame(spark, "channel string, emotes array<string>", [(None, [*topics, "Rare", "Unused"])]))
-    found = rows_of(embeddings.emote_neighbours(embeddings.token_vectors(messages, dimensions=8), vocabulary, k=5))
+    found = rows_of(embeddings.emote_neighbours(embeddings.term_vectors(messages, vocabulary, dimensions=8), k=5))
     assert [row[:2] for row in found] == [(emote, place) for emote in sorted(topics) for place in range(1, 6)]
     assert all(word in topics[emote] for emote, _, word, _ in found)
+
+
+def test_neighbours_share_the_mood_of_their_emote(spark, medium_dir):
+    """The vectors are learned without the sentiment model, so agreeing with it is evidence of meaning."""
+    weights = dict(sql_rows(medium_dir, "FROM model_weights"))
+    moods = dict(sql_rows(medium_dir, "SELECT emote, avg_sentiment FROM emote_sentiment WHERE n_messages >= 50"))
+    found = rows_of(emotes.emote_embedding_neighbours(spark, medium_dir))
+    explained = [np.mean([weights.get(row[2], 0) for row in found if row[0] == emote]) for emote in moods]
+    assert np.corrcoef(explained, list(moods.values()))[0, 1] >= 0.4

@@ -5,7 +5,7 @@ import pytest
 from chatmood.jobs import ingest
 from chatmood.jobs.merge import merge_channel_logs
 from chatmood.jobs.user_store import UserProfileStore
-from chatmood.operators.parsing import LineCounts
+from chatmood.operators.parsing import LINE_KEY, LineCounts
 from chatmood.sources.logs import read_merged_logs
 from tests import chat_example
 from tests.helpers import assert_rows, digest, failing_write, file_states, frame, log_line, settings, write_files
@@ -48,6 +48,8 @@ def test_ingesting_twice_stores_each_message_once(spark, tmp_path, caplog):
     for _ in range(2):
         assert ingest.ingest_chat_logs(spark, logs, table, chat_example.scorer) == LineCounts(11, 5, 5)
     assert "dropped 5 invalid" in caplog.text
+    keyed = ingest.read_messages(spark, table, with_line_key=True)
+    assert keyed.select(*LINE_KEY).distinct().count() == len(chat_example.MESSAGES)
     assert spark.read.parquet(table).columns == ingest.read_messages(spark, table).columns
     assert_rows(
         ingest.read_messages(spark, table),

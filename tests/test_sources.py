@@ -79,6 +79,17 @@ def test_an_output_may_not_contain_its_input(spark):
             filesystem.require_separate(spark, "/data/logs", output)
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    for size in (5, 2):
+        results.write_json_lines(spark.range(size), str(tmp_path))
+    assert spark.read.json(str(tmp_path)).count() == 2
+    write_files(tmp_path, {"notes.txt": "keep me"})
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            results.write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
