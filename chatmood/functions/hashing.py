@@ -1,4 +1,4 @@
-"""Digests that stand in for names and for random numbers."""
+"""Digests that stand in for names, for texts and for random numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,14 @@ def pseudonym(name: Column | str) -> Column:
     return F.sha2(name, 224)
 
 
+def fingerprint(*fields: Column | str) -> Column:
+    """Thirty-two bytes that identify a combination of fields of a log line, however long they are.
+
+    No field holds a line feed and no collision of SHA-256 is known, so counting these is exact.
+    """
+    return F.unhex(F.sha2(F.concat_ws("\n", *fields), 256))
+
+
 def uniform_hash(key: Column | str, seed: int) -> Column:
     """A number in [0, 1) fixed by the key alone: the first 32 bits of the MD5 of ``<seed>:<key>``."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key))

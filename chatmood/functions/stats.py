@@ -1,8 +1,11 @@
-"""Aggregates over pairs of columns. Rows in which either value is null are left out."""
+"""Statistical aggregates. Those over two columns leave out rows in which either is null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard errors on either side of a mean that make a 95% interval.
+Z_95 = 1.96
+
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's r; null, never NaN or an error, with fewer than two rows or a constant side."""
@@ -27,6 +30,13 @@ def trend_line(x: Column, y: Column) -> Column:
     )
 
 
+def interval_95(mean: Column, standard_error: Column) -> list[Column]:
+    """``ci_low``, ``ci_high`` and the ``leaning``, which is unclear unless the interval excludes zero."""
+    low, high = mean - Z_95 * standard_error, mean + Z_95 * standard_error
+    leaning = F.when(low > 0, "positive").when(high < 0, "negative").otherwise("unclear")
+    return [low.alias("ci_low"), high.alias("ci_high"), leaning.alias("leaning")]
+
+
 def varies(value: Column | str) -> Column:
     """Whether there are two different values. The variance of a constant need not come out as 0."""
     return F.min(value) < F.max(value)

@@ -1,27 +1,31 @@
 """User profiles that are kept current delivery by delivery, without reading old logs again."""
 
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatmood.functions.hashing import fingerprint
+from chatmood.operators.joins import fits_broadcast
 from chatmood.operators.profiles import message_totals, summed_totals, with_uniqueness
 from chatmood.scratch import materialize
-from chatmood.sources.stored import AppendTable, UpsertTable
+from chatmood.sources.stored import AppendTable, Narrow, UpsertTable
 
 _PROFILE_SCHEMA = (
     "user_hash string, n_messages bigint, sentiment_sum double, uniq_messages bigint, "
     "first_delivery int, last_delivery int"
 )
 _COMBINE = {
-    "n_messages": F.sum,
-    "sentiment_sum": F.sum,
-    "uniq_messages": F.sum,
-    "first_delivery": F.min,
-    "last_delivery": F.max,
+    "n_messages": add,
+    "sentiment_sum": add,
+    "uniq_messages": add,
+    "first_delivery": F.least,
+    "last_delivery": F.greatest,
 }
 
 
 class UserProfileStore:
-    """The totals of every user, the texts that each has sent, and the deliveries merged so far.
+    """The totals of every user, fingerprints of the texts they sent, and the deliveries merged so far.
 
     A delivery counts only once its number is recorded, which is the last write. After a failure,
     the next merge starts from the state before it and overwrites what it left behind.
@@ -29,7 +33,7 @@ class UserProfileStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._texts = AppendTable(spark, f"{path}/texts", "user_hash string, message string")
+        self._texts = AppendTable(spark, f"{path}/texts", "user_hash string, text binary")
         self._totals = UpsertTable(spark, f"{path}/totals", _PROFILE_SCHEMA, key=["user_hash"])
         self._merged = AppendTable(spark, f"{path}/deliveries", "delivery int")
 
@@ -40,17 +44,21 @@ class UserProfileStore:
             return False
         batch = len(done)
 
-        texts = messages.groupBy("user_hash", "message").agg(*message_totals())
-        texts = materialize(texts.join(self._texts.read(done), ["user_hash", "message"], "left"))
-        is_new = F.col("batch").isNull()
-        deltas = texts.groupBy("user_hash").agg(
-            *summed_totals(),
-            F.count_if(is_new).alias("uniq_messages"),
-            F.lit(delivery).alias("first_delivery"),
-            F.lit(delivery).alias("last_delivery"),
+        texts = messages.groupBy("user_hash", fingerprint("message").alias("text")).agg(*message_totals())
+        texts = materialize(texts)
+        of_these_users = _user_filter(texts) if done else lambda stored: stored
+        known = of_these_users(self._texts.read(done))
+        self._texts.write(batch, texts.join(known, ["user_hash", "text"], "left_anti"))
+
+        new_texts = self._texts.read([batch]).groupBy("user_hash").agg(F.count("*").alias("uniq_messages"))
+        deltas = (
+            texts.groupBy("user_hash")
+            .agg(*summed_totals())
+            .join(new_texts, "user_hash", "left")
+            .fillna({"uniq_messages": 0})
+            .withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
         )
-        self._texts.write(batch, texts.where(is_new))
-        self._totals.accumulate(batch, deltas, _COMBINE)
+        self._totals.accumulate(batch, deltas, _COMBINE, of_these_users)
         self._merged.write(batch, self._spark.range(1, numPartitions=1).withColumn("delivery", F.lit(delivery)))
         return True
 
@@ -65,3 +73,11 @@ class UserProfileStore:
             "last_delivery",
         )
         return with_uniqueness(users).select(*users.columns[:-2], "uniqueness", *users.columns[-2:])
+
+
+def _user_filter(delivered: DataFrame) -> Narrow:
+    """If a delivery's users can be broadcast, all other users' history is dropped before any shuffle."""
+    users = delivered.select(F.xxhash64("user_hash").alias("tag")).distinct()
+    if not fits_broadcast(users):
+        return lambda stored: stored
+    return lambda stored: stored.join(F.broadcast(users), F.xxhash64("user_hash") == F.col("tag"), "left_semi")

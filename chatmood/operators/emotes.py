@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmood.functions.stats import pearson
+from chatmood.functions.stats import interval_95, pearson
 from chatmood.functions.text import distinct_tokens
 from chatmood.models.scoring import Scorer
 from chatmood.operators.joins import as_lookup, splittable
@@ -15,9 +15,6 @@ from chatmood.scratch import materialize
 
 EMOTE_SENTIMENT_SCHEMA = "emote string, avg_sentiment double, n_messages bigint, name_sentiment float"
 
-# Standard errors on either side of a mean that make a 95% interval.
-Z_95 = 1.96
-
 
 def match_totals(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``message_totals`` per emote. A message counts once for each list of its channel with the emote."""
@@ -52,18 +49,10 @@ def name_agreement(emotes: DataFrame) -> DataFrame:
 
 def sentiment_intervals(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """A 95% interval for each emote's mean sentiment, and its ``leaning`` if that excludes zero."""
-    emotes = (
-        vocabulary.uses(messages)
-        .groupBy("emote")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.avg("sentiment").alias("avg_sentiment"),
-            (Z_95 * F.stddev_samp("sentiment") / F.sqrt(F.count("*"))).alias("margin"),
-        )
-    )
-    low, high = F.col("avg_sentiment") - F.col("margin"), F.col("avg_sentiment") + F.col("margin")
-    leaning = F.when(low > 0, "positive").when(high < 0, "negative").otherwise("unclear")
-    return emotes.withColumns({"ci_low": low, "ci_high": high, "leaning": leaning}).drop("margin")
+    n_messages, mean = F.count("*"), F.avg("sentiment")
+    interval = interval_95(mean, F.stddev_samp("sentiment") / F.sqrt(n_messages))
+    emotes = vocabulary.uses(messages).groupBy("emote")
+    return emotes.agg(n_messages.alias("n_messages"), mean.alias("avg_sentiment"), *interval)
 
 
 def sentiment_by_channel(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:

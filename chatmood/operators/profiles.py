@@ -7,6 +7,8 @@ and combines rows in each task first, so a channel or bot with most of the messa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatmood.functions.stats import interval_95
+from chatmood.functions.text import first_word
 from chatmood.models.scoring import Scorer, with_sentiment
 from chatmood.operators.ranking import highest_first, top, with_place
 
@@ -107,6 +109,36 @@ def sentiment_weightings(messages: DataFrame) -> DataFrame:
     )
 
 
+def channel_intervals(messages: DataFrame) -> DataFrame:
+    """A 95% interval for each channel's mean sentiment; null for a channel with a single chatter.
+
+    One user's messages are not independent evidence, least of all a spammer's, so the standard
+    error treats each chatter as one observation (the cluster-robust estimator).
+    """
+    count, total = F.col("n_messages").cast("double"), F.col("sentiment_sum")
+    chatters, mean = F.count("*"), pooled_sentiment()
+    scatter = F.sum(total * total) - 2 * mean * F.sum(total * count) + mean * mean * F.sum(count * count)
+    error = F.sqrt(F.try_divide(chatters, chatters - 1) * F.greatest(scatter, F.lit(0.0))) / F.sum(count)
+    channels = attendance(messages).groupBy("channel")
+    return channels.agg(
+        F.sum("n_messages").alias("n_messages"),
+        chatters.alias("n_chatters"),
+        mean.alias("avg_sentiment"),
+        *interval_95(mean, error),
+    )
+
+
+def first_word_bias(messages: DataFrame, scorer: Scorer) -> DataFrame:
+    """Per channel, what scoring only first words does: the mean either way, and how many signs it flips."""
+    scored = messages.withColumn("shortened", scorer(first_word("message")))
+    return scored.groupBy("channel").agg(
+        F.count("*").alias("n_messages"),
+        F.avg("sentiment").alias("whole_sentiment"),
+        F.avg("shortened").alias("first_word_sentiment"),
+        F.count_if((F.col("sentiment") < 0) != (F.col("shortened") < 0)).alias("n_flipped"),
+    )
+
+
 def compare_with_baseline(messages: DataFrame, baseline: Scorer) -> DataFrame:
     """Each channel's mean and place by sentiment, beside its mean and place by a meaningless score."""
     means = messages.groupBy("channel").agg(

@@ -82,6 +82,17 @@ def channel_sentiment_weightings(spark: SparkSession, data_dir: str) -> DataFram
     return profiles.sentiment_weightings(Dataset(spark, data_dir).scored)
 
 
+def channel_sentiment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% interval for each channel's sentiment, to tell which leaderboard places are more than noise."""
+    return profiles.channel_intervals(Dataset(spark, data_dir).scored)
+
+
+def first_word_channel_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each channel's sentiment moves if only the first word of each message is scored."""
+    data = Dataset(spark, data_dir)
+    return profiles.first_word_bias(data.scored, data.scorer)
+
+
 def channel_sentiment_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking of channels under the model beside the ranking that meaningless scores give."""
     return profiles.compare_with_baseline(Dataset(spark, data_dir).scored, baseline_scorer())

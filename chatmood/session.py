@@ -29,3 +29,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("chatmood").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width of a shuffle, for the few that adaptive execution must not narrow."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,19 +6,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatmood.functions.hashing import fingerprint
+
 
 def first_seen(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first occurs.
 
     Streaming de-duplication has no partial step of its own, so a flood of copies would all go to
-    one task. Copies within an Arrow batch are therefore removed before the shuffle.
+    one task. Copies within an Arrow batch are therefore removed before the shuffle. The state holds
+    only a fingerprint of each row.
     """
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(drop_nearby_copies, rows.schema.toNullable()).dropDuplicates()
+    thinned = rows.mapInArrow(drop_nearby_copies, rows.schema.toNullable())
+    return thinned.withColumn("seen", fingerprint(*rows.columns)).dropDuplicates(["seen"]).drop("seen")
 
 
 def with_first_sightings(rows: DataFrame, key: str, value: str) -> DataFrame:

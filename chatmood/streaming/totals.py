@@ -1,5 +1,7 @@
 """Live tables of running totals. After each batch, only the rows that it changed are written."""
 
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -109,7 +111,7 @@ class EmoteSentiment(LiveTable):
 
     def _add_batch(self, lines: DataFrame, batch: int) -> None:
         totals = match_totals(with_sentiment(extract_messages(lines), self._scorer), self._vocabulary)
-        self._table.accumulate(batch, totals, {"n_messages": F.sum, "sentiment_sum": F.sum})
+        self._table.accumulate(batch, totals, {"n_messages": add, "sentiment_sum": add})
 
 
 def _upsert_changes(totals: DataFrame, table: UpsertTable) -> DataStreamWriter:

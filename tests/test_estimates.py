@@ -61,7 +61,9 @@ def test_quantile_estimates(spark, data_dir):
 
 def test_frequent_tokens(spark, data_dir):
     [(n,)] = sql_rows(data_dir, "SELECT count(*) FROM messages")
-    exact = sql_rows(data_dir, "SELECT emote, count(*), emote IN (SELECT emote FROM list_entries) FROM tokens GROUP BY 1")
+    exact = sql_rows(
+        data_dir, "SELECT emote, count(*), emote IN (SELECT emote FROM list_entries) FROM tokens GROUP BY emote"
+    )
     reported = {token: rest for token, *rest in rows_of(messages.approx_frequent_tokens(spark, data_dir))}
     assert {row[0] for row in exact if row[1] >= 0.002 * n} <= set(reported)
     assert set(reported) <= {row[0] for row in exact if row[1] >= 0.001 * n}
@@ -82,7 +84,9 @@ def test_a_token_that_is_rare_at_first_is_still_counted_closely(spark):
 
 
 def test_sampled_channel_sentiment(spark, data_dir):
-    exact = sql_rows(data_dir, "SELECT channel, total_messages, least(total_messages, 1000), avg_sentiment FROM channel_stats")
+    exact = sql_rows(
+        data_dir, "SELECT channel, total_messages, least(total_messages, 1000), avg_sentiment FROM channel_stats"
+    )
     estimated = rows_of(channels.estimate_channel_sentiment(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for (_, total, _, estimate), (*_, truth) in zip(estimated, exact, strict=True):

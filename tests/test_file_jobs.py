@@ -73,10 +73,9 @@ def test_an_archive_resumes_after_a_failure_and_never_reopens_a_finished_file(sp
     before = file_states(tmp_path / "archive")
     assert archive.load(logs, chat_example.scorer, run=3) == 0
     assert file_states(tmp_path / "archive") == before
-    assert_rows(
-        archive.files(),
-        [("a.txt", 1, 2, 0.5), ("empty.log", 1, 0, None), ("b.txt", 2, 1, -0.5), ("c.txt", 2, 2, 0.0), ("d.txt", 2, 0, None)],
-    )
+    first_run = [("a.txt", 1, 2, 0.5), ("empty.log", 1, 0, None)]
+    second_run = [("b.txt", 2, 1, -0.5), ("c.txt", 2, 2, 0.0), ("d.txt", 2, 0, None)]
+    assert_rows(archive.files(), first_run + second_run)
 
 
 def test_deliveries_merge_once_in_any_order_and_after_a_failure(spark, tmp_path):

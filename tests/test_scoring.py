@@ -31,7 +31,8 @@ def predict_by_hand(message):
         return None, None, None, None
     total = sum(WEIGHTS.get(word.lower(), 0) for word in re.findall("[A-Za-z]+", message))
     confidence = float(np.float32(1 / (1 + math.exp(-abs(total) / 1000))))
-    return (message, "NEGATIVE", confidence, -confidence) if total < 0 else (message, "POSITIVE", confidence, confidence)
+    label, sign = ("NEGATIVE", -1) if total < 0 else ("POSITIVE", 1)
+    return message, label, confidence, sign * confidence
 
 
 @hypothesis_settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
