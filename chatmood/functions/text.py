@@ -10,11 +10,9 @@ _QUOTED = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _LIST_OF_STRINGS = rf"\A\s*+\[\s*+{_QUOTED}(?:\s*+,\s*+{_QUOTED})*+\s*+\]\s*+\z"
 
 
-def without_first_carriage_return(line: Column | str) -> Column:
+def without_first_carriage_return(line: Column) -> Column:
     """The line without its first carriage return, wherever that stands."""
-    return F.when(F.contains(line, F.lit("\r")), F.concat_ws("", F.split(line, "\r", 2))).otherwise(
-        F.col(line) if isinstance(line, str) else line
-    )
+    return F.when(line.contains("\r"), F.concat_ws("", F.split(line, "\r", 2))).otherwise(line)
 
 
 def first_word(message: Column | str) -> Column:

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmood.functions.hashing import fingerprint
-from chatmood.operators.joins import fits_broadcast
-from chatmood.operators.profiles import message_totals, summed_totals, with_uniqueness
+from chatmood.operators.joins import key_filter
+from chatmood.operators.profiles import mean_sentiment, message_totals, summed_totals, with_uniqueness
 from chatmood.scratch import materialize
-from chatmood.sources.stored import AppendTable, Narrow, UpsertTable
+from chatmood.sources.stored import AppendTable, UpsertTable
 
 _PROFILE_SCHEMA = (
     "user_hash string, n_messages bigint, sentiment_sum double, uniq_messages bigint, "
     "first_delivery int, last_delivery int"
 )
+_TEXT_KEY = ["user_hash", "text"]
 _COMBINE = {
     "n_messages": add,
     "sentiment_sum": add,
@@ -46,9 +47,9 @@ class UserProfileStore:
 
         texts = messages.groupBy("user_hash", fingerprint("message").alias("text")).agg(*message_totals())
         texts = materialize(texts)
-        of_these_users = _user_filter(texts) if done else lambda stored: stored
-        known = of_these_users(self._texts.read(done))
-        self._texts.write(batch, texts.join(known, ["user_hash", "text"], "left_anti"))
+        # The history is far larger than a delivery. It is scanned, but only likely matches are shuffled.
+        known = self._texts.read(done).transform(key_filter(texts, _TEXT_KEY))
+        self._texts.write(batch, texts.join(known, _TEXT_KEY, "left_anti"))
 
         new_texts = self._texts.read([batch]).groupBy("user_hash").agg(F.count("*").alias("uniq_messages"))
         deltas = (
@@ -58,26 +59,19 @@ class UserProfileStore:
             .fillna({"uniq_messages": 0})
             .withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
         )
-        self._totals.accumulate(batch, deltas, _COMBINE, of_these_users)
+        self._totals.accumulate(batch, deltas, _COMBINE, narrow=key_filter(texts, ["user_hash"]))
         self._merged.write(batch, self._spark.range(1, numPartitions=1).withColumn("delivery", F.lit(delivery)))
         return True
 
     def profiles(self) -> DataFrame:
         """The columns of ``profiles.user_stats``, and the first and last delivery with a message of the user."""
-        users = self._totals.read(before=self._merged.next_batch()).selectExpr(
+        totals = self._totals.read(before=self._merged.next_batch())
+        return with_uniqueness(totals.withColumn("total_messages", F.col("n_messages"))).select(
             "user_hash",
-            "sentiment_sum / n_messages AS avg_sentiment",
-            "n_messages AS total_messages",
+            mean_sentiment().alias("avg_sentiment"),
+            "total_messages",
             "uniq_messages",
+            "uniqueness",
             "first_delivery",
             "last_delivery",
         )
-        return with_uniqueness(users).select(*users.columns[:-2], "uniqueness", *users.columns[-2:])
-
-
-def _user_filter(delivered: DataFrame) -> Narrow:
-    """If a delivery's users can be broadcast, all other users' history is dropped before any shuffle."""
-    users = delivered.select(F.xxhash64("user_hash").alias("tag")).distinct()
-    if not fits_broadcast(users):
-        return lambda stored: stored
-    return lambda stored: stored.join(F.broadcast(users), F.xxhash64("user_hash") == F.col("tag"), "left_semi")

@@ -5,6 +5,11 @@ number of passes grows with the logarithm of a component's size rather than with
 number of links never grows, and no component is ever gathered in one task.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +19,31 @@ from chatmood.scratch import materialize
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node, component``, the component being its smallest node. That node has no row of its own."""
-    ends = edges.where(F.col(left) != F.col(right))
-    links = materialize(ends.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
+    links = materialize(_contract_batches(edges.select(left, right).toDF("node", "parent")))
     while not _all_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("parent", "component")
 
 
+def _contract_batches(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by stars that connect the same nodes. This saves passes for free."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            names = ends.unique().sort()
+            pairs = pc.index_in(ends, names).to_numpy().reshape(2, -1)
+            root = np.arange(len(names))
+            while (root[pairs[0]] != root[pairs[1]]).any():
+                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            leaves = np.flatnonzero(root != np.arange(len(names)))
+            yield pa.record_batch({"node": names.take(leaves), "parent": names.take(root[leaves])})
+
+    return edges.mapInArrow(to_stars, edges.schema.toNullable())
+
+
 def _smallest_parents(links: DataFrame) -> DataFrame:
     return splittable(links.groupBy("node").agg(F.min("parent").alias("smallest")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatmood.functions.stats import interval_95, pearson
 from chatmood.functions.text import distinct_tokens
 from chatmood.models.scoring import Scorer
-from chatmood.operators.joins import as_lookup, splittable
+from chatmood.operators.joins import as_lookup, key_filter, splittable
 from chatmood.operators.parsing import LINE_KEY
 from chatmood.operators.profiles import mean_sentiment, message_totals, pooled_sentiment
 from chatmood.operators.ranking import highest_first, top_per_group
@@ -111,10 +111,7 @@ def channel_usage(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def unlisted_uses(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per known emote, the uses that go uncounted because the message's channel does not list it."""
-    # As in Vocabulary.aggregate_uses, only a small vocabulary is joined before the tokens are aggregated.
-    tokens, known = each_token(messages), as_lookup(vocabulary.known, vocabulary.small)
-    if vocabulary.small:
-        tokens = tokens.join(known, "emote", "left_semi")
+    tokens = each_token(messages).transform(key_filter(vocabulary.known, ["emote"]))
     by_channel = vocabulary.look_up(tokens.groupBy("channel", "emote").agg(*message_totals()), "left")
     unlisted = F.col("n_lists").isNull()
     n_unlisted = F.sum(F.when(unlisted, F.col("n_messages")))
@@ -124,8 +121,7 @@ def unlisted_uses(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         F.count_if(unlisted).alias("n_channels"),
         (F.sum(F.when(unlisted, F.col("sentiment_sum"))) / n_unlisted).alias("unlisted_sentiment"),
     )
-    missed = by_token.where("n_channels > 0")
-    return missed if vocabulary.small else missed.join(known, "emote")
+    return by_token.where("n_channels > 0").join(vocabulary.known.hint("merge"), "emote")
 
 
 def rescore_emote_only(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:

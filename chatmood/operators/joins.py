@@ -1,10 +1,14 @@
-"""Choosing how to join a lookup table that grows with the data.
+"""Joining to a lookup table that grows with the data.
 
 Such a table is broadcast only after it has been measured. Beyond the limit it is joined by a
-shuffle, in which adaptive execution splits the partitions of hot keys.
+shuffle, in which adaptive execution splits the partitions of hot keys. Where most rows have no
+partner, a Bloom filter of bounded size keeps them out of that shuffle.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -15,23 +19,32 @@ DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _ROW_BYTES = 48
 _VALUE_BYTES = 8
 
+# A row of a Bloom filter has this many 64-bit words. Four keys per word let 1% of other keys through.
+_FILTER_WORDS = 16
+_KEYS_PER_WORD = 4
+_FILTER_ROW_BYTES = _ROW_BYTES + (2 + _FILTER_WORDS) * _VALUE_BYTES
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one table may broadcast; none if the session has turned broadcasts off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, texts and arrays of numbers against the session's broadcast limit.
+    """Measure a table of numbers, texts and arrays of numbers against the ``broadcast_limit``.
 
     The planner's own estimate will not do: it goes by compressed file sizes and ignores ``explode``.
     """
-    conf = table.sparkSession.conf
-    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if limit <= 0 or conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
+    limit = broadcast_limit(table.sparkSession)
     row_bytes = F.lit(_ROW_BYTES + _VALUE_BYTES * len(table.columns)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType):
             row_bytes += F.zeroifnull(F.array_size(field.name)) * _VALUE_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return limit > 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def as_lookup(table: DataFrame, small: bool | None = None) -> DataFrame:
@@ -47,3 +60,32 @@ def splittable(table: DataFrame) -> DataFrame:
     aggregate would otherwise be computed in the join's own stage, which silently rules that out.
     """
     return table.hint("rebalance")
+
+
+def key_filter(
+    lookup: DataFrame, key: Sequence[str], also: Column | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose key is in ``lookup``, those that meet ``also``, and a few others.
+
+    It joins to a Bloom filter whose row count is capped by the ``broadcast_limit``. A lookup table
+    of any size fits; the larger it is, the more other rows get through.
+    """
+    max_rows = broadcast_limit(lookup.sparkSession) // _FILTER_ROW_BYTES
+    if max_rows <= 0:
+        return lambda rows: rows
+    n_rows = min(max_rows, math.ceil(lookup.count() / (_FILTER_WORDS * _KEYS_PER_WORD)) + 1)
+
+    # Separate bits of one hash choose the row, the word in it, and three bits of that word.
+    hashed = F.col("_hash")
+    row, word = F.shiftrightunsigned(hashed, 24) % n_rows, F.pmod(hashed, F.lit(_FILTER_WORDS))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (6, 12, 18)))
+    marks = lookup.select(F.xxhash64(*key).alias("_hash")).select(row, word, mask).toDF("_row", "word", "mask")
+    words = (F.expr(f"bit_or(if(word = {number}, mask, 0))") for number in range(_FILTER_WORDS))
+    bloom = F.broadcast(marks.groupBy("_row").agg(F.array(*words).alias("_words")))
+    marked = F.get("_words", word).bitwiseAND(mask) == mask
+
+    def apply(rows: DataFrame) -> DataFrame:
+        probed = rows.withColumn("_hash", F.xxhash64(*key)).join(bloom, row == F.col("_row"), "left")
+        return probed.where(marked if also is None else marked | also).select(*rows.columns)
+
+    return apply

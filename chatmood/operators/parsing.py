@@ -80,7 +80,7 @@ def split_fields(lines: DataFrame, missing: str | None = None) -> DataFrame:
 
     Every single space cuts, nothing is trimmed, and the message is the rest of the line as it stands.
     """
-    pieces = F.split(text.without_first_carriage_return("raw_line"), " ", len(FIELD_MARKERS) + 1)
+    pieces = F.split(text.without_first_carriage_return(F.col("raw_line")), " ", len(FIELD_MARKERS) + 1)
 
     def piece(position: int) -> Column:
         return F.coalesce(F.get("pieces", position), F.lit(missing))

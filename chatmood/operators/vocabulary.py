@@ -5,14 +5,14 @@ channel. Messages are exploded into tokens and joined on ``(channel, emote)``, w
 lookup per token however long the lists are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatmood.functions.text import distinct_tokens
-from chatmood.operators.joins import as_lookup, fits_broadcast
+from chatmood.operators.joins import as_lookup, fits_broadcast, key_filter
 from chatmood.operators.parsing import LINE_KEY
 
 # No token is empty, so the empty emote is free to stand for "any message". Counting it beside the
@@ -27,22 +27,22 @@ class Vocabulary:
 
     def __init__(self, lists: DataFrame):
         self.lists = lists
+        self._listings = lists.select("channel", _each_entry())
 
     @cached_property
     def small(self) -> bool:
         """Whether all entries together are small enough to broadcast."""
-        return fits_broadcast(self.lists.select("channel", _each_entry()))
+        return fits_broadcast(self._listings)
 
     @cached_property
     def entries(self) -> DataFrame:
         """One row per ``channel`` and ``emote``; ``n_lists`` of the channel's lists have that entry."""
-        listed = self.lists.where("channel IS NOT NULL").select("channel", _each_entry())
-        return listed.groupBy(*_ENTRY_KEY).agg(F.count("*").alias("n_lists"))
+        return self._listings.where("channel IS NOT NULL").groupBy(*_ENTRY_KEY).agg(F.count("*").alias("n_lists"))
 
     @cached_property
     def known(self) -> DataFrame:
         """Each ``emote`` of any list once, also of lists without a channel."""
-        return self.lists.select(_each_entry()).distinct()
+        return self._listings.select("emote").distinct()
 
     def look_up(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have a ``channel`` and an ``emote`` to ``entries``."""
@@ -50,19 +50,19 @@ class Vocabulary:
 
     def uses(self, messages: DataFrame, any_message: bool = False) -> DataFrame:
         """One row per message and ``emote`` that it holds, and on request one for ``ANY_MESSAGE``."""
-        return self._listed(each_token(messages, any_message), any_message)
+        return self._listed(self._candidates(messages, any_message), any_message)
 
     def aggregate_uses(
         self, messages: DataFrame, aggregates: Sequence[Column], by: Sequence[str] = (), any_message: bool = False
     ) -> DataFrame:
         """Aggregate ``uses`` by channel, emote and the columns in ``by``. Rows keep their ``n_lists``.
 
-        A small vocabulary filters the tokens before the shuffle. A large one is joined after the
+        A small vocabulary is joined to the tokens in the scan. A large one is joined after the
         tokens have been aggregated, when the hottest emote is no larger than any other.
         """
         if self.small:
             return self.uses(messages, any_message).groupBy(*_ENTRY_KEY, "n_lists", *by).agg(*aggregates)
-        by_token = each_token(messages, any_message).groupBy(*_ENTRY_KEY, *by).agg(*aggregates)
+        by_token = self._candidates(messages, any_message).groupBy(*_ENTRY_KEY, *by).agg(*aggregates)
         return self._listed(by_token, any_message)
 
     def held(self, messages: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -76,11 +76,20 @@ class Vocabulary:
         entries = as_lookup(lists.select("channel", "list_no", _each_entry()), self.small)
         # A shuffle join would copy the text once per token, so there it is fetched again afterwards.
         carried = messages.columns if self.small else LINE_KEY
-        found = each_token(messages).join(entries, _ENTRY_KEY).groupBy(*carried, "list_no")
+        found = self._candidates(messages).join(entries, _ENTRY_KEY).groupBy(*carried, "list_no")
         found = found.agg(_sorted_emotes().alias("emotes_in_msg"))
         whole = found if self.small else found.join(messages, list(LINE_KEY))
         return whole.select(*messages.columns, "emotes_in_msg")
 
+    def _candidates(self, messages: DataFrame, any_message: bool = False) -> DataFrame:
+        """The tokens to look up. If that takes a shuffle, nearly all ordinary words are weeded out first."""
+        tokens = each_token(messages, any_message)
+        return tokens if self.small else self._weed_out(tokens)
+
+    @cached_property
+    def _weed_out(self) -> Callable[[DataFrame], DataFrame]:
+        return key_filter(self._listings, _ENTRY_KEY, also=is_any_message())
+
     def _listed(self, rows: DataFrame, any_message: bool) -> DataFrame:
         if not any_message:
             return self.look_up(rows)

@@ -1,10 +1,14 @@
 """Merging, ingesting and incremental loading. The chat lines are made up for the tests."""
 
+from itertools import count
+
 import pytest
+from pyspark import TaskContext
 
 from chatmood.jobs import ingest
 from chatmood.jobs.merge import merge_channel_logs
 from chatmood.jobs.user_store import UserProfileStore
+from chatmood.models.scoring import as_scorer, batch_classifier
 from chatmood.operators.parsing import LINE_KEY, LineCounts
 from chatmood.sources.logs import read_merged_logs
 from tests import chat_example
@@ -57,6 +61,25 @@ def test_ingesting_twice_stores_each_message_once(spark, tmp_path, caplog):
     )
 
 
+def test_tasks_that_die_partway_lose_and_double_nothing(spark, tmp_path):
+    def load_model():
+        calls = count()
+
+        def predict(texts):
+            if next(calls) == 3 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("a failure made up for the test")
+            return [("POSITIVE", 0.5)] * len(texts)
+
+        return predict
+
+    lines = "".join(f"{log_line('a', 'ann', str(number))}\ncut off\n" for number in range(100))
+    logs, table = write_files(tmp_path / "logs", {"a-1.txt": lines, "a-2.txt": lines}), str(tmp_path / "table")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        counts = ingest.ingest_chat_logs(spark, logs, table, as_scorer(batch_classifier(load_model)))
+    assert counts == LineCounts(messages=200, invalid=200)
+    assert_rows(ingest.read_messages(spark, table).select("message"), [(str(number),) for number in range(100)] * 2)
+
+
 def test_an_archive_resumes_after_a_failure_and_never_reopens_a_finished_file(spark, tmp_path):
     nice, meh = log_line("a", "ann", "nice") + "\n", log_line("a", "bob", "meh") + "\n"
     logs = write_files(tmp_path / "logs", {"a.txt": nice * 2, "empty.log": ""})
