@@ -2,7 +2,8 @@
 
 A message *holds* an emote if one of its tokens equals an entry in a list of the message's own
 channel. Messages are exploded into tokens and joined on ``(channel, emote)``, which costs one
-lookup per token however long the lists are.
+lookup per token however long the lists are. Results with a row per message put the tokens back
+together by ``LINE_KEY``, which must identify the message.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,6 +21,7 @@ from chatmood.operators.parsing import LINE_KEY
 ANY_MESSAGE = ""
 
 _ENTRY_KEY = ["channel", "emote"]
+_LONG_MESSAGE_BYTES = 500
 
 
 class Vocabulary:
@@ -50,7 +52,7 @@ class Vocabulary:
 
     def uses(self, messages: DataFrame, any_message: bool = False) -> DataFrame:
         """One row per message and ``emote`` that it holds, and on request one for ``ANY_MESSAGE``."""
-        return self._listed(self._candidates(messages, any_message), any_message)
+        return self._listed(self._weed_out(each_token(messages, any_message)), any_message)
 
     def aggregate_uses(
         self, messages: DataFrame, aggregates: Sequence[Column], by: Sequence[str] = (), any_message: bool = False
@@ -62,32 +64,43 @@ class Vocabulary:
         """
         if self.small:
             return self.uses(messages, any_message).groupBy(*_ENTRY_KEY, "n_lists", *by).agg(*aggregates)
-        by_token = self._candidates(messages, any_message).groupBy(*_ENTRY_KEY, *by).agg(*aggregates)
+        by_token = self._weed_out(each_token(messages, any_message)).groupBy(*_ENTRY_KEY, *by).agg(*aggregates)
         return self._listed(by_token, any_message)
 
     def held(self, messages: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``LINE_KEY``, the columns in ``keep`` and the sorted ``emotes`` of each message that holds any."""
-        return self.uses(messages).groupBy(*LINE_KEY, *keep).agg(_sorted_emotes().alias("emotes"))
+        return self.uses(messages).groupBy(*LINE_KEY, *keep).agg(F.sort_array(F.collect_list("emote")).alias("emotes"))
 
     def matches(self, messages: DataFrame) -> DataFrame:
-        """Add ``emotes_in_msg``, giving a row for each list of the channel in which the message finds any."""
-        list_no = F.row_number().over(Window.partitionBy("channel").orderBy("emotes"))
-        lists = self.lists.where("channel IS NOT NULL").withColumn("list_no", list_no)
-        entries = as_lookup(lists.select("channel", "list_no", _each_entry()), self.small)
-        # A shuffle join would copy the text once per token, so there it is fetched again afterwards.
-        carried = messages.columns if self.small else LINE_KEY
-        found = self._candidates(messages).join(entries, _ENTRY_KEY).groupBy(*carried, "list_no")
-        found = found.agg(_sorted_emotes().alias("emotes_in_msg"))
-        whole = found if self.small else found.join(messages, list(LINE_KEY))
-        return whole.select(*messages.columns, "emotes_in_msg")
-
-    def _candidates(self, messages: DataFrame, any_message: bool = False) -> DataFrame:
-        """The tokens to look up. If that takes a shuffle, nearly all ordinary words are weeded out first."""
-        tokens = each_token(messages, any_message)
-        return tokens if self.small else self._weed_out(tokens)
+        """Add ``emotes_in_msg``, giving a row for each list of the channel in which the message finds any.
+
+        The text travels with each of its tokens, which for a long message would cost the square of
+        its length. Such a message instead fetches each list whole, as ``ANY_MESSAGE``, and intersects.
+        """
+        any_message, tokens = F.array(F.lit(ANY_MESSAGE)), distinct_tokens("message")
+        entries = (
+            self.lists.where("channel IS NOT NULL")
+            .withColumn("list_no", F.row_number().over(Window.partitionBy("channel").orderBy("emotes")))
+            .withColumn("emote", F.explode(F.array_union("emotes", any_message)))
+            .select(*_ENTRY_KEY, "list_no", F.when(is_any_message(), F.col("emotes")).alias("whole_list"))
+        )
+        is_long = F.octet_length("message") > _LONG_MESSAGE_BYTES
+        probes = messages.withColumn("emote", F.explode(F.when(is_long, any_message).otherwise(tokens)))
+        found = F.when(is_long, F.array_intersect("whole_list", tokens)).otherwise(F.array("emote"))
+        return (
+            self._weed_out(probes)
+            .join(as_lookup(entries, self.small), _ENTRY_KEY)
+            .groupBy(*LINE_KEY, "list_no", *messages.drop(*LINE_KEY).columns)
+            .agg(F.sort_array(F.flatten(F.collect_list(found))).alias("emotes_in_msg"))
+            .where(F.size("emotes_in_msg") > 0)
+            .drop("list_no")
+        )
 
     @cached_property
     def _weed_out(self) -> Callable[[DataFrame], DataFrame]:
+        """If looking tokens up takes a shuffle, this step first discards nearly all ordinary words."""
+        if self.small:
+            return lambda tokens: tokens
         return key_filter(self._listings, _ENTRY_KEY, also=is_any_message())
 
     def _listed(self, rows: DataFrame, any_message: bool) -> DataFrame:
@@ -109,7 +122,3 @@ def is_any_message() -> Column:
 
 def _each_entry() -> Column:
     return F.explode(F.array_except("emotes", F.array(F.lit("")))).alias("emote")
-
-
-def _sorted_emotes() -> Column:
-    return F.sort_array(F.collect_list("emote"))

@@ -41,6 +41,8 @@ ODD_LINES = [
     "# log resumed after a crash",
     log_line("foo", "ann", 'quotes "inside", a \\ and a \x00'),
     log_line("foo", "ann", "bad " * 3000 + "Pog"),
+    log_line("twice", "ann", "Sad  Hype " * 100),
+    log_line("twice", "ann", "no emote " * 100),
     log_line("solo", "ann", "Alone Alone"),
     *(log_line("foo", "ann", "misdated", date=date) for date in ("2023-02-30", "2023-3-9", "0000-01-01", "٢٠٢٣-03-01")),
     *(log_line("foo", "ann", "mistimed", time=time) for time in ("24:00:00", "23:59:60", "10:00", "10:00:00.5")),
