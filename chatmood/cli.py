@@ -49,7 +49,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("chatmood").setLevel(logging.INFO)
-    result = args.command(spark or build_session(args.master), args)
+    spark = spark or build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    try:
+        result = args.command(spark, args)
+    except (FileExistsError, NotADirectoryError) as wrong_path:
+        raise SystemExit(str(wrong_path)) from wrong_path
     if result is None:
         return
     if args.output:
@@ -175,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             sub.add_argument(path)
         sub.add_argument("--master", help="Spark master; by default that of spark-submit")
+        sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         sub.add_argument("--output", help="store the result in this new Parquet folder instead of showing it")
         sub.add_argument("--rows", type=int, default=120, help="rows of the result to show")
         if model:

@@ -15,6 +15,10 @@ _PROFILE_SCHEMA = (
     "user_hash string, n_messages bigint, sentiment_sum double, uniq_messages bigint, "
     "first_delivery int, last_delivery int"
 )
+
+# Of a history this many times the size of a delivery, only the rows likely to match are shuffled.
+_LONG_HISTORY = 4
+
 _TEXT_KEY = ["user_hash", "text"]
 _COMBINE = {
     "n_messages": add,
@@ -47,8 +51,9 @@ class UserProfileStore:
 
         texts = messages.groupBy("user_hash", fingerprint("message").alias("text")).agg(*message_totals())
         texts = materialize(texts)
-        # The history is far larger than a delivery. It is scanned, but only likely matches are shuffled.
-        known = self._texts.read(done).transform(key_filter(texts, _TEXT_KEY))
+        known, of_these_users = self._texts.read(done), None
+        if done and known.count() > _LONG_HISTORY * texts.count():
+            known, of_these_users = key_filter(texts, _TEXT_KEY)(known), key_filter(texts, ["user_hash"])
         self._texts.write(batch, texts.join(known, _TEXT_KEY, "left_anti"))
 
         new_texts = self._texts.read([batch]).groupBy("user_hash").agg(F.count("*").alias("uniq_messages"))
@@ -59,7 +64,7 @@ class UserProfileStore:
             .fillna({"uniq_messages": 0})
             .withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
         )
-        self._totals.accumulate(batch, deltas, _COMBINE, narrow=key_filter(texts, ["user_hash"]))
+        self._totals.accumulate(batch, deltas, _COMBINE, narrow=of_these_users)
         self._merged.write(batch, self._spark.range(1, numPartitions=1).withColumn("delivery", F.lit(delivery)))
         return True
 

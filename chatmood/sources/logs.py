@@ -10,6 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chatmood.sources import filesystem
 
@@ -51,12 +52,14 @@ class LogFolder:
         return text.select("file_name", _line_order().alias("line_no"), F.col("value").alias("raw_line"))
 
 
-def stream_log_folder(
-    spark: SparkSession, path: str, files_per_batch: int, suffix: str = LOG_SUFFIX
-) -> DataFrame:
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip those a week older than the newest it has seen."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_log_folder(spark: SparkSession, path: str, files_per_batch: int, suffix: str = LOG_SUFFIX) -> DataFrame:
     """A stream of ``file_name, raw_line`` from the finished log files that are moved into ``path``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.text(path, lineSep="\n", pathGlobFilter=f"*{suffix}")
+    text = arriving_files(spark, files_per_batch).text(path, lineSep="\n", pathGlobFilter=f"*{suffix}")
     return text.select(_file_name().alias("file_name"), F.col("value").alias("raw_line"))
 
 

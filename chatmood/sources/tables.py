@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatmood.sources.logs import arriving_files
+
 SCHEMAS = {
     "chat_lines": "file_name string, line_no bigint, raw_line string",
     "log_files": "file_name string, arrived_at timestamp_ntz",
@@ -22,5 +24,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_chat_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """A stream of the ``chat_lines`` rows in the Parquet files that appear anywhere below ``path``."""
-    reader = spark.readStream.schema(SCHEMAS["chat_lines"]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return arriving_files(spark, files_per_batch).schema(SCHEMAS["chat_lines"]).parquet(path, recursiveFileLookup=True)

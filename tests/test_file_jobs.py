@@ -101,7 +101,9 @@ def test_an_archive_resumes_after_a_failure_and_never_reopens_a_finished_file(sp
     assert_rows(archive.files(), first_run + second_run)
 
 
-def test_deliveries_merge_once_in_any_order_and_after_a_failure(spark, tmp_path):
+@pytest.mark.parametrize("long_history", [0, 100], ids=["history filtered", "history joined whole"])
+def test_deliveries_merge_once_in_any_order_and_after_a_failure(spark, tmp_path, monkeypatch, long_history):
+    monkeypatch.setattr("chatmood.jobs.user_store._LONG_HISTORY", long_history)
     schema = "user_hash string, message string, sentiment float"
     deliveries = {
         1: frame(spark, schema, [("ann", "hi", 0.5), ("bob", "", -1.0)]),
