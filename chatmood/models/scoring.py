@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, StringType, StructType
 
 from chatmood.functions.hashing import uniform_hash
 
@@ -45,7 +46,7 @@ def batch_classifier(load_model: Callable[[], Predict]) -> Classifier:
     batch only once. It never sees a null text, whose prediction is null.
     """
 
-    @F.arrow_udf("label string, confidence float")
+    @F.arrow_udf(StructType().add("label", StringType()).add("confidence", FloatType()))
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predict = load_model()
         prediction = pa.struct([("label", pa.string()), ("confidence", pa.float32())])
