@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmood.operators.joins import splittable
-from chatmood.scratch import materialize
+from chatmood.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node, component``, the component being its smallest node. That node has no row of its own."""
     links = materialize(_contract_batches(edges.select(left, right).toDF("node", "parent")))
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        superseded, links = links, materialize(_small_star(_large_star(links)))
+        release(superseded)
     return links.withColumnRenamed("parent", "component")
 
 

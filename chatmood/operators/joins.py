@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.chatmood.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -33,20 +33,29 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, texts and arrays of numbers against the ``broadcast_limit``.
+    """Measure a table of numbers, texts, arrays and structs against the ``broadcast_limit``.
 
     The planner's own estimate will not do: it goes by compressed file sizes and ignores ``explode``.
     """
     limit = broadcast_limit(table.sparkSession)
-    row_bytes = F.lit(_ROW_BYTES + _VALUE_BYTES * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += F.zeroifnull(F.array_size(field.name)) * _VALUE_BYTES
+    row_bytes = _ROW_BYTES + sum(_size_of(table[field.name], field.dataType) for field in table.schema)
     return limit > 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _size_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_VALUE_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case ArrayType(elementType=NumericType()):
+            return slot + slot * F.zeroifnull(F.array_size(value))
+        case ArrayType(elementType=element):
+            return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _size_of(item, element)), slot)
+        case StructType():
+            return slot + sum(_size_of(value[field.name], field.dataType) for field in kind)
+    return slot
+
+
 def as_lookup(table: DataFrame, small: bool | None = None) -> DataFrame:
     """``table`` with the join hint that its size calls for. Pass ``small`` if it was measured before."""
     small = fits_broadcast(table) if small is None else small

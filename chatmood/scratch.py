@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from chatmood.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -32,6 +35,15 @@ def materialize(table: DataFrame) -> DataFrame:
     the copy survives the loss of executors, and the planner learns its true size.
     """
     spark = table.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    table.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(table.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            filesystem.remove_temporary_folder(table.sparkSession, folder)

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Hadoop supports."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -44,6 +46,20 @@ def create_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder ahead of time, provided that ``create_temporary_folder`` made it in this application."""
+    store, location = _locate(spark, path)
+    if store.cancelDeleteOnExit(location):
+        store.delete(location, True)
+
+
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file that must not exist yet."""
+    store, location = _locate(spark, path)
+    with closing(store.create(location, False)) as stream:
+        stream.write(content)
+
+
 def replacing(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces earlier output in ``path``.
 
