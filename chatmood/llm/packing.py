@@ -24,6 +24,8 @@ from chatmood.shipping import ship_library
 GROUP_PIECES = 2048
 TOKEN_ID = np.dtype("<u4")
 
+_NEARLY_FULL = 0.97
+
 # A window of a partial partition: its load and the numbers of its items.
 Window = tuple[int, list[int]]
 
@@ -106,16 +108,29 @@ def assemble(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
 
 
 def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
-    """The items of each window. Starts from the fewest windows possible, and adds more while any overflows."""
+    """The items of each window, starting from the fewest windows that could hold them.
+
+    While a window overflows, those that came out nearly full are closed and the other items are
+    balanced again. The window count rises to make up for the room that was closed away, or by the
+    overflow if no window could be closed.
+    """
     if max(lengths, default=0) > capacity:
         raise ValueError(f"A piece of {max(lengths)} tokens cannot fit a sequence of {capacity}.")
-    n_windows = max(1, math.ceil(sum(lengths) / capacity))
-    while True:
-        windows = balance(lengths, n_windows)
+    closed, waiting, spare_windows = [], list(range(len(lengths))), 0
+    while waiting:
+        sizes = [lengths[item] for item in waiting]
+        windows = balance(sizes, max(1, math.ceil(sum(sizes) / capacity)) + spare_windows)
         excess = sum(load - capacity for load, _ in windows if load > capacity)
-        if not excess:
-            return [items for _, items in windows]
-        n_windows += math.ceil(excess / capacity)
+        reopened = []
+        for load, positions in windows:
+            items = [waiting[position] for position in positions]
+            if not excess or _NEARLY_FULL * capacity <= load <= capacity:
+                closed.append(items)
+            else:
+                reopened += items
+        spare_windows = spare_windows + math.ceil(excess / capacity) if len(reopened) == len(waiting) else 0
+        waiting = reopened
+    return closed
 
 
 def balance(lengths: Sequence[int], n_windows: int) -> list[Window]:
