@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatmood.llm.automaton import TokenAutomaton
 from chatmood.llm.batches import annotate, concatenate_lists, list_array, offsets_of, texts_of
-from chatmood.llm.tokens import SLICE_BYTES, TextEncoder
+from chatmood.llm.tokens import REMEMBERED_BYTES, SLICE_BYTES, TextEncoder
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -66,8 +66,8 @@ class BpeCodec:
 class AutomatonEncoder(TextEncoder):
     """A ``TextEncoder`` for byte-level BPE whose words are tokenized by the automaton."""
 
-    def __init__(self, path: Path | str):
-        super().__init__(path)
+    def __init__(self, path: Path | str, remembered_bytes: int = REMEMBERED_BYTES):
+        super().__init__(path, remembered_bytes)
         config = json.loads(self._definition)
         model, added = config["model"], config["added_tokens"]
         unsupported = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]

@@ -27,9 +27,9 @@ from chatmood.llm.batches import (
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 SLICE_BYTES = 4 * 2**20
-REMEMBERED_BYTES = 16 * 2**20
+REMEMBERED_BYTES = 24 * 2**20
 
-_CHUNKS_PER_CALL = 1024
+_CHUNKS_PER_CALL = 128
 
 # The word pattern of lower-casing tokenizers that mark word ends. Like the byte-level one, it never looks past a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

@@ -57,7 +57,7 @@ class Training:
     max_pairs: int = 100_000
     max_features: int = 4096
     pairing: float = 1.0
-    lasso: float = 2.0
+    lasso: float = 0.5
     ridge: float = 0.02
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 

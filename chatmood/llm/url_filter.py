@@ -93,7 +93,8 @@ def _sweep(points: DataFrame, intervals: DataFrame) -> DataFrame:
     events = placed.unionByName(edges, allowMissingColumns=True).select("*", depth)
     pushed = (F.when((F.col("step") == 1) & (F.col("depth") == level + 1), F.col("rule")) for level in range(max_depth))
     levels = F.array(*(F.last(rule, ignorenulls=True).over(so_far) for rule in pushed))
-    return events.withColumn("stack", F.slice(levels, 1, F.col("depth"))).where("step = 0").select("page", "row", "stack")
+    stacked = events.withColumn("stack", F.slice(levels, 1, F.col("depth")))
+    return stacked.where("step = 0").select("page", "row", "stack")
 
 
 def _range_bounds(positions: DataFrame) -> list[str]:
