@@ -5,21 +5,26 @@ to the weights would need a shuffle of every message to put the sums back togeth
 """
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmood.models.scoring import NEGATIVE, POSITIVE, Classifier
 
 # Every Python worker holds a copy of the model, which must therefore stay below this size.
-MAX_MODEL_TERMS = 1_000_000
+MODEL_LIMIT_SETTING = "spark.chatmood.modelLimitBytes"
+DEFAULT_MODEL_LIMIT = 256 * 2**20
 
 # Log-odds per unit of ``weight`` in a word-weight table.
 WEIGHT_UNITS = 1000
 
+# What a word and its weight cost in a dictionary, besides the word's own bytes.
+_ENTRY_BYTES = 128
+
 
 def word_weight_classifier(weights: DataFrame) -> Classifier:
     """The classifier of a table of ``word`` and ``weight``, in thousandths of the log-odds of a positive text.
@@ -37,14 +42,38 @@ def word_weight_classifier(weights: DataFrame) -> Classifier:
         cleaned = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
         return pc.ascii_split_whitespace(cleaned)
 
-    total = _weight_sum(weights.where(F.col("word") != "").select("word", "weight"), ascii_words)
+    spark = weights.sparkSession
+    entries = weights.where((F.col("word") != "") & F.col("weight").isNotNull()).select("word", "weight")
+    table = entries.limit(min(_model_limit(spark) // _ENTRY_BYTES + 1, 2**31 - 1)).toArrow()
+    _require_fit(spark, table.nbytes + table.num_rows * _ENTRY_BYTES)
+    model = spark.sparkContext.broadcast(dict(zip(*(column.to_numpy().tolist() for column in table), strict=True)))
+
+    def weigh(words: pa.Array) -> np.ndarray:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(model.value.get, distinct, repeat(0)), float)[coded.indices.to_numpy()]
+
+    total = _weight_sum(ascii_words, weigh)
     return lambda text: _prediction(total(text) / WEIGHT_UNITS)
 
 
-def term_weight_classifier(weights: DataFrame, terms: Callable[[Column], Column]) -> Classifier:
-    """The classifier of a table of ``term`` and ``log_odds``; ``terms`` turns a text into an array of them."""
-    total = _weight_sum(weights.select("term", "log_odds"), lambda term_lists: term_lists)
-    return lambda text: _prediction(total(terms(text)))
+def hashed_classifier(weights: DataFrame, n_slots: int, slots: Callable[[Column], Column]) -> Classifier:
+    """The classifier of a table of ``slot`` and ``log_odds``; ``slots`` turns a text into an array of them."""
+    _require_fit(weights.sparkSession, n_slots * np.dtype(float).itemsize)
+    table = weights.select("slot", "log_odds").toArrow()
+    dense = np.bincount(table["slot"].to_numpy(), table["log_odds"].to_numpy(), n_slots)
+    model = weights.sparkSession.sparkContext.broadcast(dense)
+    total = _weight_sum(lambda slot_lists: slot_lists, lambda found: model.value[found.to_numpy()])
+    return lambda text: _prediction(total(slots(text)))
+
+
+def _model_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MODEL_LIMIT_SETTING, str(DEFAULT_MODEL_LIMIT)))
+
+
+def _require_fit(spark: SparkSession, n_bytes: int) -> None:
+    if n_bytes > _model_limit(spark):
+        raise ValueError(f"The model needs more than {_model_limit(spark):,} bytes; raise {MODEL_LIMIT_SETTING}.")
 
 
 def _prediction(log_odds: Column) -> Column:
@@ -54,19 +83,16 @@ def _prediction(log_odds: Column) -> Column:
     )
 
 
-def _weight_sum(weights: DataFrame, split: Callable[[pa.Array], pa.ListArray]) -> Callable[[Column], Column]:
-    """A UDF that sums the weights (second column) of the keys (first column) that ``split`` finds."""
-    table = weights.limit(MAX_MODEL_TERMS + 1).toArrow()
-    if table.num_rows > MAX_MODEL_TERMS:
-        raise ValueError(f"A linear model can have at most {MAX_MODEL_TERMS:,} terms.")
-    model = weights.sparkSession.sparkContext.broadcast(table)
+def _weight_sum(
+    split: Callable[[pa.Array], pa.ListArray], weigh: Callable[[pa.Array], np.ndarray]
+) -> Callable[[Column], Column]:
+    """A UDF that sums the weights of the items that ``split`` finds in a value."""
 
     @F.arrow_udf("double")
     def weight_sum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        keys, values = (column.combine_chunks() for column in model.value.columns)
         for batch in batches:
             found = split(batch)
-            each = values.take(pc.index_in(found.flatten(), keys)).fill_null(0).to_numpy()
+            each = weigh(found.flatten())
             rows = np.repeat(np.arange(len(batch)), found.value_lengths().fill_null(0).to_numpy())
             sums = np.bincount(rows, weights=each, minlength=len(batch))
             yield pa.array(sums, pa.float64(), mask=batch.is_null().to_numpy(zero_copy_only=False))

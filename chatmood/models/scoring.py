@@ -6,9 +6,11 @@ never runs a model whose output a query does not use.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, StringType, StructType
 
@@ -41,21 +43,31 @@ def baseline_scorer(seed: int = 7) -> Scorer:
 def batch_classifier(load_model: Callable[[], Predict]) -> Classifier:
     """Run any Python model on the executors, one Arrow batch at a time.
 
-    ``load_model`` is called once per task. It returns a function from a list of texts to one
-    ``(label, confidence)`` each. Chat repeats itself, so that function sees each distinct text of a
-    batch only once. It never sees a null text, whose prediction is null.
+    ``load_model`` is called once per Python worker, which keeps the model from task to task. It
+    returns a function from a list of texts to one ``(label, confidence)`` each. Chat repeats itself,
+    so that function sees each distinct text of a batch only once. It never sees a null text, whose
+    prediction is null.
     """
 
-    @F.arrow_udf(StructType().add("label", StringType()).add("confidence", FloatType()))
-    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        predict = load_model()
-        prediction = pa.struct([("label", pa.string()), ("confidence", pa.float32())])
-        for texts in batches:
-            encoded = texts.dictionary_encode()
-            distinct = encoded.dictionary.to_pylist()
-            yield pa.array(predict(distinct) if distinct else [], prediction).take(encoded.indices)
+    @cache
+    def classifier_in(context: SparkContext) -> Classifier:
+        # A worker keeps its copy of a broadcast value between tasks, and with it the model put there.
+        loaded = context.broadcast([])
 
-    return classify
+        @F.arrow_udf(StructType().add("label", StringType()).add("confidence", FloatType()))
+        def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            if not loaded.value:
+                loaded.value.append(load_model())
+            [predict] = loaded.value
+            prediction = pa.struct([("label", pa.string()), ("confidence", pa.float32())])
+            for texts in batches:
+                encoded = texts.dictionary_encode()
+                distinct = encoded.dictionary.to_pylist()
+                yield pa.array(predict(distinct) if distinct else [], prediction).take(encoded.indices)
+
+        return classify
+
+    return lambda text: classifier_in(SparkSession.active().sparkContext)(text)
 
 
 def with_sentiment(messages: DataFrame, scorer: Scorer) -> DataFrame:
@@ -63,6 +75,11 @@ def with_sentiment(messages: DataFrame, scorer: Scorer) -> DataFrame:
     return messages.withColumn("sentiment", scorer(F.col("message")).cast("float"))
 
 
+def ensure_sentiment(messages: DataFrame, scorer: Scorer) -> DataFrame:
+    """``with_sentiment``, unless the messages have been scored before."""
+    return messages if "sentiment" in messages.columns else with_sentiment(messages, scorer)
+
+
 def with_prediction(messages: DataFrame, classifier: Classifier) -> DataFrame:
     """Add each ``message``'s ``label``, ``confidence`` and signed ``sentiment``."""
     prediction = classifier(F.col("message"))

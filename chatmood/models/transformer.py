@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 from chatmood.models.scoring import Classifier, Predict, batch_classifier
 
+# Architectures whose positions start after the padding id, which leaves fewer of them for tokens.
+_POSITIONS_AFTER_PADDING = {"roberta", "xlm-roberta", "camembert", "longformer", "mpnet"}
+
 
 def transformer_classifier(spark: SparkSession, model_dir: str, batch_size: int = 64) -> Classifier:
     """The classifier in a folder with ``model.onnx``, ``tokenizer.json`` and ``config.json``.
@@ -37,7 +40,8 @@ def transformer_classifier(spark: SparkSession, model_dir: str, batch_size: int
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
         tokenizer.no_padding()
-        tokenizer.enable_truncation(min(config["max_position_embeddings"], 512))
+        reserved = config["pad_token_id"] + 1 if config.get("model_type") in _POSITIONS_AFTER_PADDING else 0
+        tokenizer.enable_truncation(config["max_position_embeddings"] - reserved)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = threads
         network = onnxruntime.InferenceSession(os.path.join(folder, "model.onnx"), options)

@@ -8,9 +8,12 @@ from chatmood.models import embeddings
 from chatmood.operators import neighbours
 from chatmood.operators.vocabulary import Vocabulary
 from chatmood.plans import emotes
+from chatmood.plans.dataset import Dataset
 from tests.helpers import assert_rows, frame, rows_of, sql_rows
 
 VECTORS = "name string, vector array<float>"
+MESSAGES = "channel string, message string"
+LISTS = "channel string, emotes array<string>"
 
 
 def clustered_vectors(prefix, count, seed):
@@ -29,18 +32,31 @@ def brute_force(queries, candidates, k):
             yield query, place, candidates[best][0], similarity[best]
 
 
-def test_probing_every_cell_is_exact_however_the_cells_are_tiled(spark, monkeypatch):
+def test_the_search_is_exact_however_the_cells_are_tiled(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_TILE_ROWS", 6)
-    queries, candidates = clustered_vectors("query", 12, 1), clustered_vectors("word", 80, 2)
-    found = neighbours.nearest_neighbours(frame(spark, VECTORS, queries), frame(spark, VECTORS, candidates), 4, 100)
+    monkeypatch.setattr(neighbours, "_FIRST_CELLS", 1)
+    queries, candidates = clustered_vectors("query", 12, 1), clustered_vectors("word", 150, 2)
+    found = neighbours.nearest_neighbours(frame(spark, VECTORS, queries), frame(spark, VECTORS, candidates), 4)
     assert_rows(found, brute_force(queries, candidates, 4))
 
 
-def test_probing_a_few_cells_finds_nearly_all_neighbours(spark):
-    queries, candidates = clustered_vectors("query", 100, 1), clustered_vectors("word", 10_000, 2)
-    found = neighbours.nearest_neighbours(frame(spark, VECTORS, queries), frame(spark, VECTORS, candidates), 10)
-    wanted = {(query, word) for query, _, word, _ in brute_force(queries, candidates, 10)}
-    assert len(wanted & {(query, word) for query, _, word, _ in rows_of(found)}) >= 0.95 * len(wanted)
+def test_every_used_emote_of_a_large_chat_gets_its_true_neighbours(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.1"))
+    vectors = embeddings.term_vectors(data.messages, data.vocabulary)
+    found = embeddings.emote_neighbours(vectors).toPandas().sort_values("place").groupby("emote").similarity.agg(list)
+    assert set(found.index) == {emote for (emote,) in rows_of(data.emotes.select("emote"))}
+    terms = vectors.toArrow().drop_null().to_pandas()
+    words = np.stack(terms.vector[~terms.is_emote])
+    for emote, _, vector in terms[terms.is_emote].itertuples(index=False):
+        assert np.allclose(found[emote], -np.sort(np.partition(-(words @ vector), 10)[:10]), atol=1e-5)
+
+
+def test_a_token_is_an_emote_only_where_its_channel_lists_it(spark):
+    lists = frame(spark, LISTS, [("a", ["Pog", "Alone"]), ("b", ["LOVE", ":win:", "this"])])
+    messages = frame(spark, MESSAGES, [("a", "Pog love this win!"), ("a", "Alone"), ("b", "this Pog :)")])
+    found = embeddings.emote_neighbours(embeddings.term_vectors(messages, Vocabulary(lists), dimensions=4))
+    pairs = [(emote, word) for emote in ("Pog", "this") for word in ("love", "this", "win", "pog", ":)")]
+    assert_rows(found.select("emote", "word"), [*pairs, ("Alone", None)])
 
 
 def test_an_emote_lies_among_the_words_of_its_topic(spark):
@@ -54,10 +70,9 @@ def test_an_emote_lies_among_the_words_of_its_topic(spark):
         for emote, words in topics.items()
         for _ in range(500)
     ]
-    odd_texts = ["", "  ", "Pog", "Pog Pog", "Rare x", *["Pog lossa lossb"] * 3000]
-    odd_texts += [text.replace("Pog", "POG!") for text in texts[:200]]
-    messages = frame(spark, "message string", [(text,) for text in texts + odd_texts])
-    vocabulary = Vocabulary(frame(spark, "channel string, emotes array<string>", [(None, [*topics, "Rare", "Unused"])]))
+    odd_texts = ["", "  ", "Pog", "Pog Pog", *["Pog lossa lossb"] * 3000]
+    messages = frame(spark, MESSAGES, [("a", text) for text in texts + odd_texts])
+    vocabulary = Vocabulary(frame(spark, LISTS, [("a", [*topics, "Unused"])]))
     found = rows_of(embeddings.emote_neighbours(embeddings.term_vectors(messages, vocabulary, dimensions=8), k=5))
     assert [row[:2] for row in found] == [(emote, place) for emote in sorted(topics) for place in range(1, 6)]
     assert all(word in topics[emote] for emote, _, word, _ in found)

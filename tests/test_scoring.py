@@ -2,7 +2,9 @@
 
 import hashlib
 import math
+import os
 import re
+import uuid
 
 import numpy as np
 import pytest
@@ -50,9 +52,8 @@ def test_long_empty_and_null_texts_in_any_batching(spark, classifier, large_type
         assert_rows(predicted, map(predict_by_hand, messages), tolerance=0)
 
 
-def test_a_model_too_large_for_the_workers_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(linear, "MAX_MODEL_TERMS", 4)
-    with pytest.raises(ValueError, match="at most 4 terms"):
+def test_a_model_too_large_for_the_workers_is_refused(spark):
+    with settings(spark, {linear.MODEL_LIMIT_SETTING: "500"}), pytest.raises(ValueError, match="more than 500 bytes"):
         linear.word_weight_classifier(frame(spark, "word string, weight int", WEIGHTS.items()))
 
 
@@ -77,3 +78,13 @@ def test_a_python_model_sees_each_text_of_a_batch_once_and_no_null(spark):
         with_sentiment(messages, as_scorer(batch_classifier(load_model))),
         [("negative", -0.75), ("negative", -0.75), ("neutral", 0.75), ("positive", 0.75), (None, None)],
     )
+
+
+def test_a_worker_keeps_its_model_from_task_to_task(spark):
+    def load_model():
+        copy = f"{os.getpid()} {uuid.uuid4()}"
+        return lambda batch: [(copy, 0.5)] * len(batch)
+
+    messages = spark.range(48, numPartitions=48).selectExpr("string(id) AS message")
+    copies = {row.label for row in with_prediction(messages, batch_classifier(load_model)).collect()}
+    assert len(copies) == len({copy.split()[0] for copy in copies}) < 48
