@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmood.jobs import exports, ingest, merge, study
+from chatmood.jobs import exports, imports, ingest, merge, study
 from chatmood.jobs.user_store import UserProfileStore
 from chatmood.models import training
 from chatmood.models.linear import word_weight_classifier
@@ -14,10 +14,12 @@ from chatmood.models.scoring import Classifier, Scorer, as_scorer, baseline_scor
 from chatmood.models.transformer import transformer_classifier
 from chatmood.operators.parsing import extract_messages, usable_emote_lists
 from chatmood.operators.vocabulary import Vocabulary
+from chatmood.plans.analysis import analyze
 from chatmood.plans.catalog import named_queries
+from chatmood.plans.dataset import Inputs, MissingInputError
 from chatmood.session import build_session
-from chatmood.sources.logs import LogFolder, stream_log_folder
-from chatmood.sources.results import write_json_lines
+from chatmood.sources.logs import HiddenLogFilesError, LogFolder, stream_log_folder
+from chatmood.sources.results import MissingColumnsError, write_json_lines
 from chatmood.sources.side_files import read_emote_lists
 from chatmood.streaming.messages import DistinctMessages, ScoredMessages
 from chatmood.streaming.sessions import ChatSessions
@@ -26,6 +28,7 @@ from chatmood.streaming.totals import ChannelStats, ChannelWindows, EmoteSentime
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
+USAGE_ERRORS = (FileExistsError, NotADirectoryError, HiddenLogFilesError, MissingColumnsError, MissingInputError)
 REPORTS = {
     "channel-ranking": exports.export_channel_ranking,
     "emote-ranking": exports.export_emote_ranking,
@@ -52,8 +55,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
         result = args.command(spark, args)
-    except (FileExistsError, NotADirectoryError) as wrong_path:
-        raise SystemExit(str(wrong_path)) from wrong_path
+    except USAGE_ERRORS as mistake:
+        raise SystemExit(str(mistake)) from mistake
     if result is None:
         return
     if args.output:
@@ -63,23 +66,34 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet tables."""
-    return named_queries()[args.query](spark, args.data_dir)
+    """Run a ready-made query on a log folder, an ingested table or a folder of Parquet tables."""
+    inputs = Inputs(
+        args.data_dir,
+        log_dir=args.logs,
+        message_table=args.messages,
+        metadata_path=args.metadata,
+        emote_lists_path=args.emote_lists,
+        classifier=_classifier(spark, args) if args.word_weights or args.trained or args.transformer else None,
+        scorer=baseline_scorer() if args.baseline else None,
+        escaped_names=args.escaped_names,
+        multi_line=args.multi_line,
+    )
+    return analyze(spark, args.query, inputs, args.keep)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge each channel's log files into one ordered log."""
-    merge.merge_channel_logs(spark, args.log_dir, args.merged_dir)
+    merge.merge_channel_logs(spark, args.log_dir, args.merged_dir, args.escaped_names)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Parse, pseudonymize and score a log folder into a message table."""
-    ingest.ingest_chat_logs(spark, args.log_dir, args.table_dir, _scorer(spark, args))
+    ingest.ingest_chat_logs(spark, args.log_dir, args.table_dir, _scorer(spark, args), args.escaped_names)
 
 
 def _load_new(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the log files that an archive does not have yet, and list the archive's files."""
-    archive = ingest.MessageArchive(spark, args.archive_dir)
+    archive = ingest.MessageArchive(spark, args.archive_dir, args.escaped_names)
     archive.load(args.log_dir, _scorer(spark, args), args.run)
     return archive.files()
 
@@ -113,6 +127,12 @@ def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
     return REPORTS[args.report](spark, args.json, args.csv_dir)
 
 
+def _import(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load results that other tools wrote, and report the sources that lack a column."""
+    sources = [imports.ResultSource(args.kind, path, is_json=path in args.json) for path in args.json + args.csv]
+    return imports.import_results(spark, sources)[0]
+
+
 def _charts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute the numbers behind the study's charts from exported results."""
     return exports.distribution_report(spark, args.results_dir)
@@ -121,7 +141,7 @@ def _charts(spark: SparkSession, args: Arguments) -> DataFrame:
 def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a live table current as log files arrive."""
     table = LIVE_TABLES[args.table](spark, args)
-    lines = stream_log_folder(spark, args.log_dir, args.files_per_batch)
+    lines = stream_log_folder(spark, args.log_dir, args.files_per_batch, escaped_names=args.escaped_names)
     if args.once:
         table.catch_up(lines)
     else:
@@ -156,15 +176,15 @@ def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
 def _vocabulary(spark: SparkSession, args: Arguments) -> Vocabulary:
     if not args.emote_lists:
         raise SystemExit("This table needs --emote-lists.")
-    return Vocabulary(usable_emote_lists(read_emote_lists(spark, args.emote_lists)))
+    return Vocabulary(usable_emote_lists(read_emote_lists(spark, args.emote_lists, args.multi_line)))
 
 
 def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
-    return extract_messages(LogFolder(spark, args.log_dir).lines())
+    return extract_messages(LogFolder(spark, args.log_dir, escaped_names=args.escaped_names).lines())
 
 
 def _files(args: Arguments) -> study.StudyFiles:
-    return study.StudyFiles(args.log_dir, args.metadata_csv, args.emote_lists_csv)
+    return study.StudyFiles(args.log_dir, args.metadata_csv, args.emote_lists_csv, args.escaped_names, args.multi_line)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -182,6 +202,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         sub.add_argument("--output", help="store the result in this new Parquet folder instead of showing it")
         sub.add_argument("--rows", type=int, default=120, help="rows of the result to show")
+        sub.add_argument("--escaped-names", action="store_true", help="log file names are percent-escaped")
+        sub.add_argument(
+            "--single-line-csv",
+            dest="multi_line",
+            action="store_false",
+            help="no field of the audience and emote files has a line break, so read them in parallel",
+        )
         if model:
             models = sub.add_mutually_exclusive_group()
             models.add_argument("--word-weights", metavar="TABLE", help="Parquet table of word and weight")
@@ -191,7 +218,14 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     inputs = ("log_dir", "metadata_csv", "emote_lists_csv")
-    add("query", _query, "data_dir", query=named_queries())
+    sub = add("query", _query, model=True, query=named_queries())
+    sub.add_argument("data_dir", nargs="?", help="folder of Parquet tables, for whatever the options do not give")
+    chat = sub.add_mutually_exclusive_group()
+    chat.add_argument("--logs", metavar="DIR", help="log folder")
+    chat.add_argument("--messages", metavar="TABLE", help="table written by ingest; it is not scored again")
+    sub.add_argument("--metadata", metavar="CSV", help="audience file")
+    sub.add_argument("--emote-lists", metavar="CSV", help="emote file")
+    sub.add_argument("--keep", metavar="DIR", help="keep the result, and any exports or model, below this folder")
     add("merge", _merge, "log_dir", "merged_dir")
     add("ingest", _ingest, "log_dir", "table_dir", model=True)
     sub = add("load-new", _load_new, "log_dir", "archive_dir", model=True)
@@ -206,6 +240,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--max-files", type=int, default=study.TRIAL_FILES, help="read only this many log files")
     sub = add("publish", _publish, "csv_dir", report=REPORTS)
     sub.add_argument("--json", nargs="+", required=True, help="JSON Lines files or folders to combine")
+    sub = add("import", _import, kind=imports.HEADINGS)
+    sub.add_argument("--json", nargs="+", default=[], help="JSON Lines files or folders")
+    sub.add_argument("--csv", nargs="+", default=[], help="CSV files or folders with a header")
     add("charts", _charts, "results_dir")
     sub = add("follow", _follow, "log_dir", "table_dir", model=True, table=LIVE_TABLES)
     sub.add_argument("--emote-lists", metavar="CSV", help="emote file, for the table emotes")

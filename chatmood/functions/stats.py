@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 # Standard errors on either side of a mean that make a 95% interval.
 Z_95 = 1.96
 
+# The 97.5th percentile of Student's t for 1 to 10 degrees of freedom, and beyond them the coefficients
+# of its series in 1 / degrees (Abramowitz and Stegun, 26.7.5), which is then right to five decimals.
+_T_95 = [12.706205, 4.302653, 3.182446, 2.776445, 2.570582, 2.446912, 2.364624, 2.306004, 2.262157, 2.228139]
+_T_95_SERIES = [1.959964, 2.372271, 2.822499, 2.555850, 1.589534]
+
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's r; null, never NaN or an error, with fewer than two rows or a constant side."""
@@ -30,9 +35,19 @@ def trend_line(x: Column, y: Column) -> Column:
     )
 
 
-def interval_95(mean: Column, standard_error: Column) -> list[Column]:
+def t_95(degrees: Column) -> Column:
+    """The standard errors that make a 95% interval if they are estimated with so many degrees of freedom."""
+    series = sum(coefficient * F.pow(degrees, -power) for power, coefficient in enumerate(_T_95_SERIES))
+    return F.when(degrees > len(_T_95), series).otherwise(F.get(F.lit(_T_95), (degrees - 1).cast("int")))
+
+
+def interval_95(mean: Column, standard_error: Column, reach: Column | float = Z_95) -> list[Column]:
+    """The ``interval`` of ``reach`` standard errors on either side of a mean."""
+    return interval(mean - reach * standard_error, mean + reach * standard_error)
+
+
+def interval(low: Column, high: Column) -> list[Column]:
     """``ci_low``, ``ci_high`` and the ``leaning``, which is unclear unless the interval excludes zero."""
-    low, high = mean - Z_95 * standard_error, mean + Z_95 * standard_error
     leaning = F.when(low > 0, "positive").when(high < 0, "negative").otherwise("unclear")
     return [low.alias("ci_low"), high.alias("ci_high"), leaning.alias("leaning")]
 

@@ -1,6 +1,6 @@
 """Turning raw logs into a stored table of parsed, pseudonymized and scored messages."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
@@ -16,13 +16,15 @@ from chatmood.sources.stored import AppendTable
 FILES_PER_BATCH = 10_000
 
 
-def ingest_chat_logs(spark: SparkSession, log_dir: str, table_dir: str, scorer: Scorer) -> LineCounts:
+def ingest_chat_logs(
+    spark: SparkSession, log_dir: str, table_dir: str, scorer: Scorer, escaped_names: bool = False
+) -> LineCounts:
     """Replace the Parquet table in ``table_dir`` with the messages of the ``.txt`` files in ``log_dir``.
 
     This is a single pass without a shuffle.
     """
     filesystem.require_separate(spark, log_dir, table_dir)
-    counter = LineCounter(LogFolder(spark, log_dir).lines().select("raw_line"))
+    counter = LineCounter(LogFolder(spark, log_dir, escaped_names=escaped_names).lines().select("raw_line"))
     messages = with_sentiment(extract_messages(counter.lines), scorer)
     filesystem.replacing(messages.select(*MESSAGE_FIELDS, "sentiment"), table_dir).parquet(table_dir)
     return counter.report()
@@ -46,8 +48,9 @@ class MessageArchive:
     overwrites it. Log files must not change once they are in the folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, escaped_names: bool = False):
         self._spark = spark
+        self._escaped_names = escaped_names
         self._messages = AppendTable(spark, f"{path}/messages", f"file_name string, {MESSAGE_SCHEMA}, sentiment float")
         self._finished = AppendTable(spark, f"{path}/finished", "file_name string, load_run int")
 
@@ -57,12 +60,15 @@ class MessageArchive:
 
     def load_batches(self, log_dir: str, scorer: Scorer, run: int, files_per_batch: int) -> Iterator[int]:
         """Like ``load``, but yields after each stored batch, so that the caller can stop between two."""
-        folder = LogFolder(self._spark, log_dir, suffix="")
-        for names in batched(self._unfinished(folder), files_per_batch):
+        folder = LogFolder(self._spark, log_dir, suffix="", escaped_names=self._escaped_names)
+        unfinished = folder.files().join(self._finished.read(), "file_name", "left_anti")
+        for files in batched(unfinished.toLocalIterator(prefetchPartitions=True), files_per_batch):
+            names, uris = zip(*files, strict=True)
             batch = self._finished.next_batch()
-            counter = LineCounter(folder.lines(only=names).drop("line_no"))
+            counter = LineCounter(folder.lines(uris).drop("line_no"))
             self._messages.write(batch, with_sentiment(extract_messages(counter.lines), scorer))
-            self._finished.write(batch, self._name_table(names).withColumn("load_run", F.lit(run)))
+            finished = self._spark.createDataFrame(pa.table({"file_name": names}))
+            self._finished.write(batch, finished.withColumn("load_run", F.lit(run)))
             counter.report()
             yield len(names)
 
@@ -75,10 +81,3 @@ class MessageArchive:
         stored = self.messages().groupBy("file_name")
         totals = stored.agg(F.count("*").alias("n_messages"), F.avg("sentiment").alias("avg_sentiment"))
         return self._finished.read().drop("batch").join(totals, "file_name", "left").fillna({"n_messages": 0})
-
-    def _unfinished(self, folder: LogFolder) -> Iterator[str]:
-        waiting = self._name_table(folder.file_names()).join(self._finished.read(), "file_name", "left_anti")
-        return (row.file_name for row in waiting.toLocalIterator(prefetchPartitions=True))
-
-    def _name_table(self, names: Sequence[str]) -> DataFrame:
-        return self._spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))

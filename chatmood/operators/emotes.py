@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chatmood.functions.stats import interval_95, pearson
 from chatmood.functions.text import distinct_tokens
-from chatmood.models.scoring import Scorer
+from chatmood.models.scoring import NEGATIVE, POSITIVE, Scorer, with_sentiment
 from chatmood.operators.joins import as_lookup, key_filter, splittable
 from chatmood.operators.parsing import LINE_KEY
 from chatmood.operators.profiles import mean_sentiment, message_totals, pooled_sentiment
@@ -16,10 +16,19 @@ from chatmood.scratch import materialize
 EMOTE_SENTIMENT_SCHEMA = "emote string, avg_sentiment double, n_messages bigint, name_sentiment float"
 
 
-def match_totals(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``message_totals`` per emote. A message counts once for each list of its channel with the emote."""
-    by_channel = vocabulary.aggregate_uses(messages, message_totals())
-    return by_channel.groupBy("emote").agg(
+def match_totals(messages: DataFrame, vocabulary: Vocabulary, scorer: Scorer) -> DataFrame:
+    """``message_totals`` per emote. A message counts once for each list of its channel with the emote.
+
+    Messages that have no ``sentiment`` yet are matched first, so that only those with an emote are scored.
+    """
+    if "sentiment" not in messages.columns:
+        matches = with_sentiment(vocabulary.matches(messages.select(*LINE_KEY, "channel", "message")), scorer)
+        return matches.withColumn("emote", F.explode("emotes_in_msg")).groupBy("emote").agg(*message_totals())
+    if vocabulary.small:
+        uses = vocabulary.uses(messages).selectExpr("*", "1L AS n_messages", "double(sentiment) AS sentiment_sum")
+    else:
+        uses = vocabulary.aggregate_uses(messages, message_totals())
+    return uses.groupBy("emote").agg(
         F.sum(F.col("n_lists") * F.col("n_messages")).alias("n_messages"),
         F.sum(F.col("n_lists") * F.col("sentiment_sum")).alias("sentiment_sum"),
     )
@@ -27,7 +36,7 @@ def match_totals(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def emote_sentiment(messages: DataFrame, vocabulary: Vocabulary, scorer: Scorer) -> DataFrame:
     """Each emote's mean over ``match_totals``, beside the score that the model gives its bare name."""
-    return match_totals(messages, vocabulary).select(
+    return match_totals(messages, vocabulary, scorer).select(
         "emote",
         mean_sentiment().alias("avg_sentiment"),
         "n_messages",
@@ -47,6 +56,23 @@ def name_agreement(emotes: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_verdicts(emotes: DataFrame, examples: DataFrame) -> DataFrame:
+    """Both scores of ``emote_sentiment`` beside the mean human verdict, 1 or -1, on the examples with the emote."""
+    worth = F.when(F.col("verdict") == POSITIVE, 1).when(F.col("verdict") == NEGATIVE, -1)
+    judged = each_token(examples).groupBy("emote")
+    judged = judged.agg(F.count(worth).alias("n_examples"), F.avg(worth).alias("human_sentiment"))
+    leaning = F.nullif(F.signum("human_sentiment"), F.lit(0.0))
+    return emotes.join(judged, "emote", "left").select(
+        "emote",
+        "avg_sentiment",
+        "name_sentiment",
+        F.zeroifnull("n_examples").alias("n_examples"),
+        "human_sentiment",
+        (F.signum("avg_sentiment") == leaning).alias("context_agrees"),
+        (F.signum("name_sentiment") == leaning).alias("name_agrees"),
+    )
+
+
 def sentiment_intervals(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """A 95% interval for each emote's mean sentiment, and its ``leaning`` if that excludes zero."""
     n_messages, mean = F.count("*"), F.avg("sentiment")

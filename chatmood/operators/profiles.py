@@ -7,7 +7,7 @@ and combines rows in each task first, so a channel or bot with most of the messa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatmood.functions.stats import interval_95
+from chatmood.functions.stats import interval_95, t_95
 from chatmood.functions.text import first_word
 from chatmood.models.scoring import Scorer, with_sentiment
 from chatmood.operators.ranking import highest_first, top, with_place
@@ -113,7 +113,8 @@ def channel_intervals(messages: DataFrame) -> DataFrame:
     """A 95% interval for each channel's mean sentiment; null for a channel with a single chatter.
 
     One user's messages are not independent evidence, least of all a spammer's, so the standard
-    error treats each chatter as one observation (the cluster-robust estimator).
+    error treats each chatter as one observation (the cluster-robust estimator). Few chatters
+    estimate that error poorly, which Student's t allows for.
     """
     count, total = F.col("n_messages").cast("double"), F.col("sentiment_sum")
     chatters, mean = F.count("*"), pooled_sentiment()
@@ -124,7 +125,7 @@ def channel_intervals(messages: DataFrame) -> DataFrame:
         F.sum("n_messages").alias("n_messages"),
         chatters.alias("n_chatters"),
         mean.alias("avg_sentiment"),
-        *interval_95(mean, error),
+        *interval_95(mean, error, t_95(chatters - 1)),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatmood.functions.hashing import uniform_hash
-from chatmood.models.scoring import Scorer, with_sentiment
+from chatmood.models.scoring import Scorer, ensure_sentiment
 from chatmood.operators.parsing import LINE_KEY
 from chatmood.operators.ranking import top_per_group
 from chatmood.operators.reshape import stack_tables
@@ -50,6 +50,6 @@ def estimate_channel_sentiment(
         .join(F.broadcast(cutoffs), "channel", "left")
         .where("cutoff IS NULL OR ticket < cutoff")
     )
-    drawn = with_sentiment(top_per_group(candidates, "channel", ["ticket", *LINE_KEY], sample_size), scorer)
+    drawn = ensure_sentiment(top_per_group(candidates, "channel", ["ticket", *LINE_KEY], sample_size), scorer)
     means = drawn.groupBy("channel").agg(F.count("*").alias("n_scored"), F.avg("sentiment").alias("est_sentiment"))
     return totals.join(means, "channel")

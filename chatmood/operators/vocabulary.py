@@ -3,7 +3,8 @@
 A message *holds* an emote if one of its tokens equals an entry in a list of the message's own
 channel. Messages are exploded into tokens and joined on ``(channel, emote)``, which costs one
 lookup per token however long the lists are. Results with a row per message put the tokens back
-together by ``LINE_KEY``, which must identify the message.
+together by ``LINE_KEY``, which must identify the message. Where the message's text is wanted too,
+a vocabulary that fits a broadcast is matched inside the scan instead, without a shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chatmood.functions.text import distinct_tokens
 from chatmood.operators.joins import as_lookup, fits_broadcast, key_filter
+from chatmood.operators.list_matcher import list_matcher
 from chatmood.operators.parsing import LINE_KEY
 
 # No token is empty, so the empty emote is free to stand for "any message". Counting it beside the
@@ -72,7 +74,18 @@ class Vocabulary:
         return self.uses(messages).groupBy(*LINE_KEY, *keep).agg(F.sort_array(F.collect_list("emote")).alias("emotes"))
 
     def matches(self, messages: DataFrame) -> DataFrame:
-        """Add ``emotes_in_msg``, giving a row for each list of the channel in which the message finds any.
+        """Add ``emotes_in_msg``, giving a row for each list of the channel in which the message finds any."""
+        if self.small:
+            return messages.withColumn("emotes_in_msg", F.explode(self._find_in_lists("channel", "message")))
+        return self._matches_by_join(messages)
+
+    @cached_property
+    def _find_in_lists(self) -> Callable[[str, str], Column]:
+        numbered = self.lists.where("channel IS NOT NULL").withColumn("list_no", F.monotonically_increasing_id())
+        return list_matcher(numbered.select("channel", _each_entry(), "list_no"))
+
+    def _matches_by_join(self, messages: DataFrame) -> DataFrame:
+        """``matches`` for a vocabulary of any size.
 
         The text travels with each of its tokens, which for a long message would cost the square of
         its length. Such a message instead fetches each list whole, as ``ANY_MESSAGE``, and intersects.
@@ -89,7 +102,7 @@ class Vocabulary:
         found = F.when(is_long, F.array_intersect("whole_list", tokens)).otherwise(F.array("emote"))
         return (
             self._weed_out(probes)
-            .join(as_lookup(entries, self.small), _ENTRY_KEY)
+            .join(as_lookup(entries, small=False), _ENTRY_KEY)
             .groupBy(*LINE_KEY, "list_no", *messages.drop(*LINE_KEY).columns)
             .agg(F.sort_array(F.flatten(F.collect_list(found))).alias("emotes_in_msg"))
             .where(F.size("emotes_in_msg") > 0)

@@ -6,6 +6,7 @@ from chatmood.models.scoring import baseline_scorer
 from chatmood.operators import (
     audience,
     audits,
+    bootstrap,
     correlations,
     distributions,
     effects,
@@ -17,47 +18,47 @@ from chatmood.operators import (
     timeline,
 )
 from chatmood.operators.reshape import stack_tables
-from chatmood.plans.dataset import Dataset
+from chatmood.plans.dataset import Dataset, Source
 from chatmood.scratch import materialize
 
 
-def channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's mean sentiment, message count and number of distinct chatters."""
-    return Dataset(spark, data_dir).channels
+    return Dataset(spark, source).channels
 
 
-def channel_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_leaderboards(spark: SparkSession, source: Source) -> DataFrame:
     """The ten most positive and the ten most negative channels."""
-    return ranking.sentiment_leaderboards(channel_stats(spark, data_dir).drop("total_messages"), "channel")
+    return ranking.sentiment_leaderboards(channel_stats(spark, source).drop("total_messages"), "channel")
 
 
-def channel_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """How the channels' mean sentiments are spread around neutral."""
-    return distributions.histogram(channel_stats(spark, data_dir))
+    return distributions.histogram(channel_stats(spark, source))
 
 
-def channel_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_coverage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which channels the joins to the side tables silently drop or multiply."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return audits.channel_coverage(data.messages, data.metadata, data.table("emote_lists"))
 
 
-def channel_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_audience_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's sentiment beside its audience figures and the size of its emote set."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return audience.audience_profile(data.channels, data.metadata, data.vocabulary.lists)
 
 
-def audience_sentiment_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_sentiment_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Whether channels' sentiment goes with their average viewers or their watch time."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     described = audience.with_metadata(data.channels, data.metadata)
     return correlations.sentiment_correlations(described, correlations.CHANNEL_MEASURES)
 
 
-def corr_emote_count_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def corr_emote_count_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Whether larger emote sets go with more positive chat, among channels with metadata and among all."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     listed = audience.with_emote_count(data.channels, data.vocabulary.lists)
     listed = materialize(listed.select("channel", "avg_sentiment", "emote_count"))
     populations = {"with_metadata": audience.with_metadata(listed, data.metadata), "all_listed": listed}
@@ -65,72 +66,91 @@ def corr_emote_count_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables("population", results).drop("measure")
 
 
-def channel_sentiment_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_study_correlations(spark: SparkSession, source: Source) -> DataFrame:
+    """Resampling intervals for the study's five correlations, to tell which of them could be chance."""
+    data = Dataset(spark, source, store_scores=True)
+    users, described = materialize(data.users), materialize(audience.with_metadata(data.channels, data.metadata))
+    tables = dict.fromkeys(correlations.USER_MEASURES, users) | dict.fromkeys(correlations.CHANNEL_MEASURES, described)
+    tables["emote_count"] = materialize(audience.with_emote_count(described, data.vocabulary.lists))
+    return bootstrap.correlation_intervals(tables)
+
+
+def channel_sentiment_regression(spark: SparkSession, source: Source) -> DataFrame:
     """Channel sentiment fitted on viewers, watch time and emote-set size together."""
     predictors = [*correlations.CHANNEL_MEASURES, "emote_count"]
-    return correlations.sentiment_log_regression(channel_audience_profile(spark, data_dir), predictors)
+    return correlations.sentiment_log_regression(channel_audience_profile(spark, source), predictors)
 
 
-def sentiment_by_audience_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_audience_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Chat sentiment by the channels' language, maturity rating and audience size."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return audience.sentiment_by_segment(data.scored, data.metadata)
 
 
-def channel_sentiment_weightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_sentiment_weightings(spark: SparkSession, source: Source) -> DataFrame:
     """How far heavy posters and repeated texts sway each channel's sentiment."""
-    return profiles.sentiment_weightings(Dataset(spark, data_dir).scored)
+    return profiles.sentiment_weightings(Dataset(spark, source).scored)
 
 
-def channel_sentiment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_sentiment_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """A 95% interval for each channel's sentiment, to tell which leaderboard places are more than noise."""
-    return profiles.channel_intervals(Dataset(spark, data_dir).scored)
+    return profiles.channel_intervals(Dataset(spark, source).scored)
 
 
-def first_word_channel_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_word_channel_bias(spark: SparkSession, source: Source) -> DataFrame:
     """How far each channel's sentiment moves if only the first word of each message is scored."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return profiles.first_word_bias(data.scored, data.scorer)
 
 
-def channel_sentiment_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_sentiment_vs_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """The ranking of channels under the model beside the ranking that meaningless scores give."""
-    return profiles.compare_with_baseline(Dataset(spark, data_dir).scored, baseline_scorer())
+    return profiles.compare_with_baseline(Dataset(spark, source).scored, baseline_scorer())
 
 
-def channel_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_daily_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's volume, chatters and sentiment by day, with a trailing weekly mean."""
-    return timeline.daily_sentiment(Dataset(spark, data_dir).scored)
+    return timeline.daily_sentiment(Dataset(spark, source).scored)
 
 
-def chat_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def chat_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """The minutes in which a channel's chat erupts, with their mood and leading emote."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return timeline.chat_bursts(data.scored, data.vocabulary)
 
 
-def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def chatter_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Each channel's new chatters week by week, to see whether those who start out negative come back less."""
+    return timeline.retention(Dataset(spark, source).scored)
+
+
+def sentiment_contagion(spark: SparkSession, source: Source) -> DataFrame:
+    """How closely a message's sentiment follows what others wrote in its channel in the minute before."""
+    return timeline.contagion(Dataset(spark, source).scored)
+
+
+def channel_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The pairs of channels that share at least five chatters, and how far their sentiments differ."""
-    return overlap.audience_overlap(Dataset(spark, data_dir).scored)
+    return overlap.audience_overlap(Dataset(spark, source).scored)
 
 
-def channel_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_communities(spark: SparkSession, source: Source) -> DataFrame:
     """Communities of channels linked by shared chatters, with each community's sentiment."""
-    return overlap.channel_communities(Dataset(spark, data_dir).scored)
+    return overlap.channel_communities(Dataset(spark, source).scored)
 
 
-def channel_and_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_and_user_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's own effect on sentiment, apart from the temperament of its users."""
-    return effects.channel_and_user_effects(Dataset(spark, data_dir).scored)
+    return effects.channel_and_user_effects(Dataset(spark, source).scored)
 
 
-def approx_channel_chatters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_channel_chatters(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct chatters per channel, per day and overall, estimated from stored daily sketches."""
-    stored = materialize(sketches.daily_chatter_sketches(Dataset(spark, data_dir).messages))
+    stored = materialize(sketches.daily_chatter_sketches(Dataset(spark, source).messages))
     return sketches.chatter_estimates(stored)
 
 
-def estimate_channel_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_channel_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's sentiment, with the model run on at most a thousand of its messages."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return sampling.estimate_channel_sentiment(data.messages, data.scorer)

@@ -1,51 +1,96 @@
-"""The inputs of a dataset folder and the tables that many queries derive from them."""
+"""The inputs of the ready-made queries, and the tables that many of them derive."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatmood.jobs.ingest import read_messages
 from chatmood.models.linear import word_weight_classifier
-from chatmood.models.scoring import Classifier, Scorer, as_scorer, with_sentiment
+from chatmood.models.scoring import Classifier, Scorer, as_scorer, ensure_sentiment
 from chatmood.operators import emotes, parsing, profiles
 from chatmood.operators.vocabulary import Vocabulary
 from chatmood.scratch import materialize
+from chatmood.sources.logs import LogFolder
+from chatmood.sources.side_files import read_channel_metadata, read_emote_lists
 from chatmood.sources.tables import read_table
 
 
+class MissingInputError(ValueError):
+    """A query needs an input that it was not given."""
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """Where a query finds its data. Whatever is given replaces the matching table of ``data_dir``.
+
+    The messages of a ``message_table``, as ``ingest_chat_logs`` wrote it, are neither parsed nor scored
+    again. Other texts, such as the names of emotes, go to the ``scorer``, or else the ``classifier``.
+    """
+
+    data_dir: str | None = None
+    log_dir: str | None = None
+    message_table: str | None = None
+    metadata_path: str | None = None
+    emote_lists_path: str | None = None
+    classifier: Classifier | None = None
+    scorer: Scorer | None = None
+    escaped_names: bool = False
+    multi_line: bool = True
+
+
+# A query reads a folder of Parquet tables, or any other inputs.
+Source = str | Inputs
+
+
 class Dataset:
-    """Lazy views of the tables in ``data_dir``. A query reads only those that it uses.
+    """Lazy views of a source. A query reads only those that it uses.
 
     With ``store_scores`` the scored messages are stored on first use, for jobs with several outputs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_scores: bool = False):
+    def __init__(self, spark: SparkSession, source: Source, store_scores: bool = False):
         self._spark = spark
-        self._data_dir = data_dir
-        self._store_scores = store_scores
+        self._inputs = source if isinstance(source, Inputs) else Inputs(source)
+        self._store_scores = store_scores and not self._inputs.message_table
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables, as it is stored."""
-        return read_table(self._spark, self._data_dir, name)
+        spark, inputs = self._spark, self._inputs
+        if name in ("chat_lines", "log_files") and inputs.log_dir:
+            folder = LogFolder(spark, inputs.log_dir, escaped_names=inputs.escaped_names)
+            return folder.lines() if name == "chat_lines" else folder.files()
+        if name == "channel_metadata" and inputs.metadata_path:
+            return read_channel_metadata(spark, inputs.metadata_path, inputs.multi_line)
+        if name == "emote_lists" and inputs.emote_lists_path:
+            return read_emote_lists(spark, inputs.emote_lists_path, inputs.multi_line)
+        if not inputs.data_dir:
+            raise MissingInputError(f"This query needs the table {name}, or an input that takes its place.")
+        return read_table(spark, inputs.data_dir, name)
 
     @cached_property
     def messages(self) -> DataFrame:
-        """The valid lines of all log files, parsed and pseudonymized."""
+        """The valid lines of all log files, parsed and pseudonymized; stored ones come with their sentiment."""
+        if self._inputs.message_table:
+            return read_messages(self._spark, self._inputs.message_table, with_line_key=True)
         return parsing.extract_messages(self.table("chat_lines"))
 
     @cached_property
     def classifier(self) -> Classifier:
-        """The dataset's own word-weight model."""
-        return word_weight_classifier(self.table("model_weights"))
+        """The given classifier, or else the dataset's own word-weight model."""
+        if self._inputs.scorer and not self._inputs.classifier:
+            raise MissingInputError("This query needs a model that gives labels, not only a scorer.")
+        return self._inputs.classifier or word_weight_classifier(self.table("model_weights"))
 
     @cached_property
     def scorer(self) -> Scorer:
-        """The signed confidence of ``classifier``."""
-        return as_scorer(self.classifier)
+        """The given scorer, or else the signed confidence of ``classifier``, which is loaded on first use."""
+        return self._inputs.scorer or as_scorer(lambda text: self.classifier(text))
 
     @cached_property
     def scored(self) -> DataFrame:
         """``messages`` with their sentiment."""
-        scored = with_sentiment(self.messages, self.scorer)
+        scored = ensure_sentiment(self.messages, self.scorer)
         return materialize(scored) if self._store_scores else scored
 
     @cached_property
@@ -71,4 +116,5 @@ class Dataset:
     @cached_property
     def emotes(self) -> DataFrame:
         """One profile per emote."""
-        return emotes.emote_sentiment(self.scored, self.vocabulary, self.scorer)
+        messages = self.scored if self._store_scores else self.messages
+        return emotes.emote_sentiment(messages, self.vocabulary, self.scorer)

@@ -2,88 +2,94 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatmood.models import embeddings
+from chatmood.models import embeddings, training
 from chatmood.operators import distributions, emote_graph, emotes, ranking
-from chatmood.plans.dataset import Dataset
+from chatmood.plans.dataset import Dataset, Source
 
 
-def emote_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def emote_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Each emote's sentiment, inferred from the messages that contain it, beside the score of its name."""
-    return Dataset(spark, data_dir).emotes
+    return Dataset(spark, source).emotes
 
 
-def emote_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def emote_leaderboards(spark: SparkSession, source: Source) -> DataFrame:
     """The ten emotes used in the most positive messages and the ten used in the most negative."""
-    return ranking.sentiment_leaderboards(emote_sentiment(spark, data_dir), "emote")
+    return ranking.sentiment_leaderboards(emote_sentiment(spark, source), "emote")
 
 
-def emote_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def emote_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """How the emotes' mean sentiments are spread around neutral."""
-    return distributions.histogram(emote_sentiment(spark, data_dir))
+    return distributions.histogram(emote_sentiment(spark, source))
 
 
-def emote_name_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def emote_name_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """How well the score of an emote's name agrees with the messages it appears in."""
-    return emotes.name_agreement(emote_sentiment(spark, data_dir))
+    return emotes.name_agreement(emote_sentiment(spark, source))
 
 
-def emote_sentiment_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_emote_sentiment(spark: SparkSession, source: Source) -> DataFrame:
+    """Each emote's inferred sentiment beside human verdicts on the texts that contain it."""
+    data = Dataset(spark, source)
+    return emotes.compare_with_verdicts(data.emotes, training.usable_examples(data.table("labeled_messages")))
+
+
+def emote_sentiment_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """A 95% interval for each emote's sentiment, to tell real leanings from the noise of rare emotes."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return emotes.sentiment_intervals(data.scored, data.vocabulary)
 
 
-def emote_sentiment_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def emote_sentiment_by_channel(spark: SparkSession, source: Source) -> DataFrame:
     """How an emote's sentiment differs between channels and from each channel's own mood."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return emotes.sentiment_by_channel(data.scored, data.vocabulary)
 
 
-def top_emotes_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_emotes_per_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's five most used emotes, with their reach and sentiment."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return emotes.top_emotes_per_channel(data.scored, data.vocabulary)
 
 
-def channel_emote_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_emote_usage(spark: SparkSession, source: Source) -> DataFrame:
     """How much of its emote set each channel uses, and whether messages with emotes differ in sentiment."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return emotes.channel_usage(data.scored, data.vocabulary)
 
 
-def unlisted_emote_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlisted_emote_uses(spark: SparkSession, source: Source) -> DataFrame:
     """The emote uses that are missed because the message's channel does not list the emote."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return emotes.unlisted_uses(data.scored, data.vocabulary)
 
 
-def rescore_emote_only_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_emote_only_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Messages made only of emotes, scored by the sentiment that those emotes have beside words."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return emotes.rescore_emote_only(data.scored, data.vocabulary)
 
 
-def emote_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def emote_cooccurrence(spark: SparkSession, source: Source) -> DataFrame:
     """Which emotes are used together, how much more often than by chance, and with what sentiment."""
-    return emote_graph.cooccurrence(_emote_sets(spark, data_dir))
+    return emote_graph.cooccurrence(_emote_sets(spark, source))
 
 
-def propagate_emote_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def propagate_emote_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """The sentiment of rare emotes, steadied by that of the emotes they are used with."""
-    return emote_graph.propagate_sentiment(_emote_sets(spark, data_dir))
+    return emote_graph.propagate_sentiment(_emote_sets(spark, source))
 
 
-def emote_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def emote_effect_regression(spark: SparkSession, source: Source) -> DataFrame:
     """Each emote's own contribution to sentiment, apart from the emotes it appears with."""
-    return emote_graph.effect_regression(_emote_sets(spark, data_dir))
+    return emote_graph.effect_regression(_emote_sets(spark, source))
 
 
-def emote_embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def emote_embedding_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     """The ten words whose contexts in chat are most like each emote's, to explain what it means."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return embeddings.emote_neighbours(embeddings.term_vectors(data.messages, data.vocabulary))
 
 
-def _emote_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
+def _emote_sets(spark: SparkSession, source: Source) -> DataFrame:
+    data = Dataset(spark, source)
     return emote_graph.emote_sets(data.scored, data.vocabulary)

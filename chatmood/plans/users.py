@@ -7,6 +7,7 @@ from chatmood.operators import (
     clustering,
     correlations,
     distributions,
+    mentions,
     parsing,
     profiles,
     ranking,
@@ -14,87 +15,93 @@ from chatmood.operators import (
     sketches,
 )
 from chatmood.operators.correlations import USER_MEASURES
-from chatmood.plans.dataset import Dataset
+from chatmood.plans.dataset import Dataset, Source
 
 
-def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's mean sentiment, activity and repetitiveness over all channels."""
-    return Dataset(spark, data_dir).users
+    return Dataset(spark, source).users
 
 
-def first_word_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_word_user_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The user profiles that result if only the first word of each message is kept."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     return profiles.user_stats(with_sentiment(parsing.keep_first_word(data.messages), data.scorer))
 
 
-def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """The twenty users with the most messages."""
-    return ranking.top(user_stats(spark, data_dir), ranking.highest_first("total_messages", "user_hash"), 20)
+    return ranking.top(user_stats(spark, source), ranking.highest_first("total_messages", "user_hash"), 20)
 
 
-def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_users(spark: SparkSession, source: Source) -> DataFrame:
     """A repeatable sample of a tenth of the user profiles, for plots and fits."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, source)
     # Sampling the users' messages rather than their profiles spares the model nine tenths of its work.
     return profiles.user_stats(with_sentiment(sampling.sample_users(data.messages), data.scorer))
 
 
-def drop_last_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_last_users(spark: SparkSession, source: Source) -> DataFrame:
     """The users that remain without the million, and without the hundred, least active ones."""
-    counts = profiles.user_message_counts(Dataset(spark, data_dir).messages)
+    counts = profiles.user_message_counts(Dataset(spark, source).messages)
     return ranking.drop_last_rows(counts, ranking.highest_first("total_messages", "user_hash"), [1_000_000, 100])
 
 
-def user_home_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_home_channels(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's main channel, and their sentiment there and elsewhere."""
-    return profiles.home_channels(Dataset(spark, data_dir).scored)
+    return profiles.home_channels(Dataset(spark, source).scored)
 
 
-def user_sentiment_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_mention_network(spark: SparkSession, source: Source) -> DataFrame:
+    """Whom chatters address by name, in what tone, and who is most central in that network."""
+    data = Dataset(spark, source)
+    return mentions.mention_network(data.messages, data.scorer)
+
+
+def user_sentiment_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Whether users' sentiment goes with their repetitiveness or their activity."""
-    return correlations.sentiment_correlations(user_stats(spark, data_dir), USER_MEASURES)
+    return correlations.sentiment_correlations(user_stats(spark, source), USER_MEASURES)
 
 
-def user_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rank_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """The user correlations on ranks, which a few bots with huge counts cannot dominate."""
-    return correlations.sentiment_rank_correlations(user_stats(spark, data_dir), USER_MEASURES)
+    return correlations.sentiment_rank_correlations(user_stats(spark, source), USER_MEASURES)
 
 
-def user_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_trend_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Trend lines of uniqueness and activity on sentiment, for the user sample and for everyone."""
-    users = user_stats(spark, data_dir)
+    users = user_stats(spark, source)
     return sampling.for_sample_and_all(users, lambda some: correlations.sentiment_trends(some, USER_MEASURES))
 
 
-def activity_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_box_stats(spark: SparkSession, source: Source) -> DataFrame:
     """The box plot of messages per user, for the user sample and for everyone."""
-    users = profiles.user_message_counts(Dataset(spark, data_dir).messages)
+    users = profiles.user_message_counts(Dataset(spark, source).messages)
     return sampling.for_sample_and_all(users, lambda some: distributions.box_stats(some, "total_messages"))
 
 
-def activity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The users beyond the fences of those box plots, with their repetitiveness."""
-    users = profiles.user_activity(Dataset(spark, data_dir).messages).drop("uniq_messages")
+    users = profiles.user_activity(Dataset(spark, source).messages).drop("uniq_messages")
     outliers = sampling.for_sample_and_all(users, lambda some: distributions.box_outliers(some, "total_messages"))
     return outliers.select("population", "user_hash", "side", "total_messages", "uniqueness")
 
 
-def user_scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_scatter_density(spark: SparkSession, source: Source) -> DataFrame:
     """The scatter of sentiment against uniqueness for all users, as counts on a grid."""
-    return distributions.scatter_density(user_stats(spark, data_dir))
+    return distributions.scatter_density(user_stats(spark, source))
 
 
-def cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_users(spark: SparkSession, source: Source) -> DataFrame:
     """Five types of user, by sentiment, repetitiveness and activity."""
-    return clustering.cluster_users(user_stats(spark, data_dir))
+    return clustering.cluster_users(user_stats(spark, source))
 
 
-def approx_user_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_user_uniqueness(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's repetitiveness, estimated without keeping their distinct texts."""
-    return sketches.approx_uniqueness(Dataset(spark, data_dir).messages)
+    return sketches.approx_uniqueness(Dataset(spark, source).messages)
 
 
-def approx_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_user_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate percentiles of activity, uniqueness and sentiment over all users."""
-    return sketches.approx_quantiles(user_stats(spark, data_dir), [*USER_MEASURES, "avg_sentiment"])
+    return sketches.approx_quantiles(user_stats(spark, source), [*USER_MEASURES, "avg_sentiment"])

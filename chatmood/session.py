@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Log files are many and tiny, and parsing costs far more than opening one.
     "spark.sql.files.openCostInBytes": "512k",
+    # Looking up the files of a batch is quick, and not worth a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # A join on a hot channel or emote is split even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system that Hadoop supports."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -24,10 +25,24 @@ def folder_uri_path(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob_escape(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, pattern: str, files_only: bool = False) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     store, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in store.globStatus(location) or ()]
+    found = store.globStatus(location) or ()
+    return [status.getPath().toString() for status in found if not files_only or status.isFile()]
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, even an empty one. No name enters Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

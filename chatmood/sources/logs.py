@@ -1,21 +1,32 @@
 """Folders of chat logs: UTF-8 text files in which only a line feed ends a line.
 
 A carriage return inside a message must not cut it in two, so every reader here names its line
-separator. Spark cannot open a file whose name starts with ``_`` or ``.`` or holds a colon; store
-such a name percent-escaped (``%5Fname.txt``) and the readers report it unescaped.
+separator. Spark skips a file whose name starts with ``_`` or ``.`` without a word, so the readers
+refuse a folder that has one. Rename it, or store all names percent-escaped (``%5Fname.txt``) and
+pass ``escaped_names``; only then is a ``%`` in a name anything but itself.
 """
 
-from collections.abc import Collection
+import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from chatmood.functions.text import BYTE_ORDER_MARK
 from chatmood.sources import filesystem
 
 LOG_SUFFIX = ".txt"
 
+# The marker and checksum files that Hadoop itself leaves in a folder.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..+\.crc")
+_NAMES_SHOWN = 20
+
+
+class HiddenLogFilesError(OSError):
+    """A log folder has files that Spark would skip."""
+
 
 class LogFolder:
     """The files directly inside ``path`` whose names end in ``suffix``; an empty suffix takes all.
@@ -24,43 +35,58 @@ class LogFolder:
     that listing, so files that are not asked for are never opened.
     """
 
-    def __init__(self, spark: SparkSession, path: str, suffix: str = LOG_SUFFIX):
+    def __init__(self, spark: SparkSession, path: str, suffix: str = LOG_SUFFIX, escaped_names: bool = False):
+        self._spark = spark
         self._folder = filesystem.folder_uri_path(spark, path)
+        _refuse_hidden_files(spark, path, suffix)
         # Without recursion, a subfolder named like "year=2022" would be read instead of the files beside it.
-        self._text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        self._text = spark.read.text(filesystem.glob_escape(path), lineSep="\n", recursiveFileLookup=True)
         self._suffix = suffix
+        self._escaped_names = escaped_names
 
-    def file_names(self) -> list[str]:
-        """The names of the files, empty ones included, in code-point order."""
-        uris = (uri.rpartition("/") for uri in self._text.inputFiles())
-        names = (unquote(unquote(name)) for parent, _, name in uris if f"{parent}/".endswith(self._folder))
-        return sorted(name for name in names if name.endswith(self._suffix))
+    def files(self) -> DataFrame:
+        """``file_name, uri`` for each file, empty ones included."""
+        uri_name = F.substring_index("uri", "/", -1)
+        return self._own_rows(filesystem.input_files(self._text), F.col("uri"), uri_name).select("file_name", "uri")
 
-    def lines(self, only: Collection[str] | None = None) -> DataFrame:
-        """``file_name, line_no, raw_line`` for each line of all files, or of those named in ``only``.
+    def first_files(self, count: int) -> list[str]:
+        """The ``uri`` of the first files in code-point order of name."""
+        return [file.uri for file in self.files().orderBy("file_name").limit(count).collect()]
+
+    def lines(self, uris: Iterable[str] | None = None) -> DataFrame:
+        """``file_name, line_no, raw_line`` for each line of all files, or of just the given ones.
 
         Large files are read in parallel blocks, so ``line_no`` is no count from the top: it is a
         value that identifies a line within its file and sorts in the file's order.
         """
-        in_folder = F.col("_metadata.file_path").endswith(F.concat(F.lit(self._folder), "_metadata.file_name"))
-        text = self._text.withColumn("file_name", _file_name())
-        text = text.where(in_folder & F.col("file_name").endswith(self._suffix))
-        if only is not None:
-            # One SQL text is far quicker to build than thousands of literal columns, and hex needs no quoting.
-            listed = ", ".join(f"'{name.encode().hex().upper()}'" for name in only)
-            text = text.where(f"hex(file_name) IN ({listed or 'NULL'})")
+        text = self._text
+        if uris is not None:
+            text = self._spark.read.text([filesystem.glob_escape(unquote(uri)) for uri in uris], lineSep="\n")
+        text = self._own_rows(text, F.col("_metadata.file_path"), F.col("_metadata.file_name"))
         return text.select("file_name", _line_order().alias("line_no"), F.col("value").alias("raw_line"))
 
+    def _own_rows(self, rows: DataFrame, uri: Column, uri_name: Column) -> DataFrame:
+        named = rows.withColumn("file_name", _file_name(uri_name, self._escaped_names))
+        in_folder = uri.endswith(F.concat(F.lit(self._folder), uri_name))
+        return named.where(in_folder & F.col("file_name").endswith(self._suffix))
+
 
 def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of new files. By default Spark would skip those a week older than the newest it has seen."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def stream_log_folder(spark: SparkSession, path: str, files_per_batch: int, suffix: str = LOG_SUFFIX) -> DataFrame:
-    """A stream of ``file_name, raw_line`` from the finished log files that are moved into ``path``."""
+def stream_log_folder(
+    spark: SparkSession, path: str, files_per_batch: int, suffix: str = LOG_SUFFIX, escaped_names: bool = False
+) -> DataFrame:
+    """A stream of ``file_name, raw_line`` from the finished log files that are moved into ``path``.
+
+    Hidden files are looked for each time the stream is set up, not while it runs.
+    """
+    _refuse_hidden_files(spark, path, suffix)
     text = arriving_files(spark, files_per_batch).text(path, lineSep="\n", pathGlobFilter=f"*{suffix}")
-    return text.select(_file_name().alias("file_name"), F.col("value").alias("raw_line"))
+    file_name = _file_name(F.col("_metadata.file_name"), escaped_names)
+    return text.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
 
 
 def read_merged_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -81,19 +107,35 @@ def read_merged_logs(spark: SparkSession, path: str) -> DataFrame:
         F.split_part(part_name, F.lit("-"), F.lit(2)).cast("int").alias("part"),
         _line_order().alias("line_no"),
         F.col("value").alias("log_line"),
+        "_metadata.file_size",
     )
+    # The text reader drops a U+FEFF at the start of a file. Here it is text, and the file's size shows the loss.
+    lost_mark = F.max("file_size") - F.sum(F.octet_length("log_line") + 1) == len(BYTE_ORDER_MARK.encode())
+    parts = lines.groupBy("channel", "part").agg(F.count("*").alias("count"), lost_mark.alias("lost_mark"))
     so_far = F.sum("count").over(Window.partitionBy("channel").orderBy("part"))
-    parts = lines.groupBy("channel", "part").count().withColumn("lines_before", so_far - F.col("count"))
+    parts = parts.withColumn("lines_before", so_far - F.col("count"))
     in_part = F.row_number().over(Window.partitionBy("channel", "part").orderBy("line_no"))
-    return lines.join(parts, ["channel", "part"], "left").select(
-        "channel", (F.col("lines_before") + in_part).alias("line_position"), "log_line"
+    numbered = lines.join(parts, ["channel", "part"], "left").withColumn("in_part", in_part)
+    mark = F.when(F.col("lost_mark") & (F.col("in_part") == 1), BYTE_ORDER_MARK).otherwise("")
+    return numbered.select(
+        "channel", F.expr("lines_before + in_part AS line_position"), F.concat(mark, "log_line").alias("log_line")
     )
 
 
-def _file_name() -> Column:
-    """The scanned file's name, without the URI escapes that Spark adds or those it is stored with."""
-    name = F.col("_metadata.file_name")
-    return F.when(name.contains("%"), _unescape(_unescape(name))).otherwise(name)
+def _refuse_hidden_files(spark: SparkSession, path: str, suffix: str) -> None:
+    pattern = f"{filesystem.glob_escape(path.rstrip('/'))}/[_.]*"
+    names = (found.rpartition("/")[2] for found in filesystem.glob(spark, pattern, files_only=True))
+    if hidden := sorted(name for name in names if name.endswith(suffix) and not _BOOKKEEPING.fullmatch(name)):
+        raise HiddenLogFilesError(
+            f"Spark cannot read {len(hidden)} log files in {path}, as their names start with '_' or '.': "
+            f"{', '.join(hidden[:_NAMES_SHOWN])}. Rename them, or store all names percent-escaped."
+        )
+
+
+def _file_name(uri_name: Column, escaped_names: bool) -> Column:
+    """A file's name without the URI escapes that Spark adds, and on request without those it is stored with."""
+    on_disk = _unescape(uri_name)
+    return F.when(uri_name.contains("%"), _unescape(on_disk) if escaped_names else on_disk).otherwise(uri_name)
 
 
 def _unescape(name: Column) -> Column:

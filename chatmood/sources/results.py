@@ -1,11 +1,16 @@
-"""Result tables as CSV and JSON Lines folders that read back exactly as they were written."""
+"""Result tables as CSV and JSON Lines that read back exactly as they were written.
+
+Files with names for their columns are read by those names, whichever tool wrote them in whatever order.
+"""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from chatmood.functions.text import BYTE_ORDER_MARK
 from chatmood.sources import filesystem
 
 # RFC 4180: a quote is escaped by doubling it, and no other character has a special meaning.
@@ -20,6 +25,18 @@ _CSV_DIALECT = {
 }
 INDEX_COLUMN = "index"
 
+# Spark tells "" from an empty field only if its null marker is a text that never occurs.
+_NULL_MARKER = uuid.uuid4().hex
+
+
+class MissingColumnsError(ValueError):
+    """A source lacks columns that its reader needs."""
+
+    def __init__(self, path: str, columns: Sequence[str]):
+        super().__init__(f"{path} lacks the columns {', '.join(columns)}.")
+        self.path = path
+        self.columns = list(columns)
+
 
 def write_csv(table: DataFrame, path: str, header: bool = True, index: bool = False, sep: str = ",") -> None:
     """Replace ``path`` with a CSV folder.
@@ -33,22 +50,23 @@ def write_csv(table: DataFrame, path: str, header: bool = True, index: bool = Fa
     ]
     leading = [F.monotonically_increasing_id().alias(INDEX_COLUMN)] if index else []
     writer = filesystem.replacing(table.select(*leading, *columns), path)
-    writer.options(**_CSV_DIALECT).csv(path, header=header, sep=sep)
+    # Readers drop a U+FEFF that starts a file. As the comment character, it gets its field quoted.
+    writer.options(**_CSV_DIALECT, comment=BYTE_ORDER_MARK).csv(path, header=header, sep=sep)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, header: bool = True, index: bool = False
-) -> DataFrame:
-    """Read what ``write_csv`` wrote. A row that does not fit ``schema`` is an error.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
+    """Read the columns of ``schema`` from a file, or from a folder of files with one layout.
 
-    With ``index``, the files have one more column in front, which is discarded.
+    With a header they are found by name: others, such as an index, are ignored, and a missing one
+    raises ``MissingColumnsError``. A row that does not fit, or a file with another header, is an error.
     """
-    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    leading = [StructField(INDEX_COLUMN, StringType())] if index else []
-    stored = [StructField(field.name, StringType()) if _is_list(field) else field for field in fields]
-    # Spark tells "" from an empty field only if its null marker is a text that never occurs.
-    reader = spark.read.options(**_CSV_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True, mode="FAILFAST")
-    rows = reader.csv(path, schema=StructType(leading + stored), header=header)
+    fields = _as_struct(schema).fields
+    stored = {field.name: StringType() if _is_list(field) else field.dataType for field in fields}
+    headings = (header and _headings(spark, path)) or list(stored)
+    if missing := [name for name in stored if name not in headings]:
+        raise MissingColumnsError(path, missing)
+    layout = StructType([StructField(name, stored.get(name, StringType())) for name in headings])
+    rows = _csv_reader(spark, header).csv(path, schema=layout, header=header, enforceSchema=False)
     return rows.select(
         *(
             F.from_json(_column(field), field.dataType).alias(field.name) if _is_list(field) else _column(field)
@@ -58,13 +76,49 @@ def read_csv(
 
 
 def write_json_lines(table: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder of JSON Lines files, one per partition."""
-    filesystem.replacing(table, path).json(path)
+    """Replace ``path`` with a folder of JSON Lines files, one per partition. Nulls are spelled out."""
+    filesystem.replacing(table, path).json(path, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read any number of JSON Lines files or folders as one table. Repeated rows stay."""
-    return spark.read.json(paths, schema=schema, mode="FAILFAST")
+    """Read any number of JSON Lines files or folders as one table. Repeated rows stay.
+
+    A field may be null, but a line that lacks one or is no JSON object fails the job, naming its file.
+    """
+    schema = _as_struct(schema)
+    lines = _json_lines(spark, paths, schema.names)
+    complaint = F.format_string("A line of %s lacks the fields %s.", "file_path", F.array_join("missing", ", "))
+    checked = F.when(F.size("missing") == 0, F.col("value")).otherwise(F.raise_error(complaint))
+    return lines.select(F.inline(F.array(F.from_json(checked, schema, {"mode": "FAILFAST"}))))
+
+
+def require_json_fields(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    """Scan a JSON Lines source now, and raise ``MissingColumnsError`` if any line lacks one of the fields."""
+    missing = _json_lines(spark, path, names).select(F.explode("missing").alias("name")).distinct().collect()
+    if missing:
+        raise MissingColumnsError(path, sorted(row.name for row in missing))
+
+
+def _json_lines(spark: SparkSession, paths: str | list[str], names: Sequence[str]) -> DataFrame:
+    missing = F.array_except(F.lit(list(names)), F.coalesce(F.json_object_keys("value"), F.array()))
+    lines = spark.read.text(paths).where(F.trim("value") != "")
+    return lines.select("value", "_metadata.file_path", missing.alias("missing"))
+
+
+def _csv_reader(spark: SparkSession, header: bool) -> DataFrameReader:
+    """A header shows how the lines of its file end, so Spark is then left to detect that."""
+    dialect = {option: value for option, value in _CSV_DIALECT.items() if not (header and option == "lineSep")}
+    return spark.read.options(**dialect, nullValue=_NULL_MARKER, multiLine=True, mode="FAILFAST")
+
+
+def _headings(spark: SparkSession, path: str) -> list[str]:
+    """The first record of a source, with a blank heading as the parser reports it."""
+    first = _csv_reader(spark, header=True).csv(path).first()
+    return [_NULL_MARKER if name is None else name for name in first or ()]
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def _is_list(field: StructField) -> bool:

@@ -1,6 +1,6 @@
 """Exact distinct rows and distinct counts over a stream, kept in Spark's state store."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,11 +25,25 @@ def first_seen(rows: DataFrame) -> DataFrame:
     return thinned.withColumn("seen", fingerprint(*rows.columns)).dropDuplicates(["seen"]).drop("seen")
 
 
-def with_first_sightings(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """The rows, and one more for each new pair of key and value, which alone has ``is_sighting`` true.
+def totals_and_distinct(rows: DataFrame, key: str, value: str, summed: Sequence[str] = ()) -> DataFrame:
+    """Per key of a stream: ``n_rows``, the sums of the columns ``summed`` and ``n_distinct`` values.
 
-    Streams have no distinct count, but counting the sightings of a key gives the same number. Only
-    the key and the value are filled in on a sighting.
+    Streams have no distinct count, but counting each pair of key and value when it is first seen
+    gives the same number. The pairs are summed within Arrow batches and shuffled once. Totals and
+    first sightings both read that shuffle, so a batch is scanned, parsed and scored a single time.
     """
-    sightings = first_seen(rows.select(key, value)).withColumn("is_sighting", F.lit(True))
-    return rows.withColumn("is_sighting", F.lit(False)).unionByName(sightings, allowMissingColumns=True)
+    measures = ["n_rows", *summed]
+
+    def sum_nearby_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by([key, "pair"], use_threads=False)
+            sums = groups.aggregate([(name, "sum") for name in measures])
+            yield from sums.rename_columns(batch.schema.names).to_batches()
+
+    figures = [F.lit(1).cast("bigint").alias("n_rows"), *(F.col(name).cast("double") for name in summed)]
+    pairs = rows.select(key, fingerprint(key, value).alias("pair"), *figures)
+    pairs = pairs.mapInArrow(sum_nearby_pairs, pairs.schema.toNullable()).repartition("pair")
+    sightings = pairs.dropDuplicates(["pair"]).withColumn("is_sighting", F.lit(True))
+    events = pairs.withColumn("is_sighting", F.lit(False)).union(sightings)
+    totals = (F.sum(F.when(~F.col("is_sighting"), F.col(name))).alias(name) for name in measures)
+    return events.groupBy(key).agg(*totals, F.count_if("is_sighting").alias("n_distinct"))

@@ -1,14 +1,16 @@
 """Visits: runs of one user's messages in one channel without a long pause.
 
 Spark's own session windows need a watermark and would drop late lines. Here the stored sessions are
-the state, and each batch extends, joins or adds to those of the users that it mentions.
+the state, and each batch extends, joins or adds to those of the users that it mentions. They are
+stored cut at midnight UTC and joined again on reading, so a batch reads and writes only the days of
+its own lines, however old a line or however long a session is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chatmood.functions.times import MINUTE, period_number
+from chatmood.functions.times import DAY, MINUTE, period_number
 from chatmood.models.scoring import Scorer, with_sentiment
 from chatmood.operators.parsing import extract_messages
 from chatmood.operators.profiles import mean_sentiment, message_totals, summed_totals
@@ -27,14 +29,14 @@ class ChatSessions(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, scorer: Scorer, gap_minutes: int = 30):
         super().__init__(spark, path)
-        self._table = UpsertTable(spark, self._table_path, self.SCHEMA, key=[*_VISITOR, "first"])
+        self._table = UpsertTable(spark, self._table_path, self.SCHEMA, key=[*_VISITOR, "first"], day=_day())
         self._scorer = scorer
         self._gap = gap_minutes * MINUTE
 
     def read(self) -> DataFrame:
-        return self._table.read().select(
+        return self._joined(self._table.read(), _VISITOR).select(
             *_VISITOR,
-            F.timestamp_seconds("first").alias("first_at"),
+            F.timestamp_seconds("start").alias("first_at"),
             F.timestamp_seconds("last").alias("last_at"),
             "n_messages",
             mean_sentiment().alias("avg_sentiment"),
@@ -58,32 +60,35 @@ class ChatSessions(LiveTable):
         """
         messages = with_sentiment(timed(extract_messages(lines)), self._scorer)
         second = F.unix_seconds("sent_at")
-        slots = messages.groupBy(*_VISITOR, period_number("sent_at", self._gap).alias("slot"))
+        slot = F.struct(period_number("sent_at", DAY), period_number("sent_at", self._gap)).alias("slot")
+        slots = messages.groupBy(*_VISITOR, slot)
         return slots.agg(F.min(second).alias("first"), F.max(second).alias("last"), *message_totals()).drop("slot")
 
     def _stored_near(self, spans: DataFrame, batch: int) -> DataFrame:
-        """The stored sessions of these visitors that lie close enough in time to be affected."""
-        earliest, latest = spans.agg(F.min("first") - self._gap, F.max("last") + self._gap).first()
-        # A newer version of a session never ends earlier, so this keeps the newest if it keeps any.
-        near = (F.col("last") >= earliest) & (F.col("first") <= latest)
-        return self._table.read(batch, lambda versions: versions.where(near).join(spans, _VISITOR, "left_semi"))
+        """The stored sessions of these visitors on these days."""
+        days = {day for (day,) in spans.select(_day()).distinct().collect()}
+        return self._table.read(batch, lambda versions: versions.join(spans, _VISITOR, "left_semi"), days)
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """The sessions that take in a new span, and deletions for the stored ones that they swallow."""
-        in_order = Window.partitionBy(*_VISITOR).orderBy("first", "last", "was_stored")
+        unchanged = F.bool_and("was_stored").alias("unchanged")
+        stored_starts = F.collect_list(F.when(F.col("was_stored"), F.col("first"))).alias("stored_starts")
+        sessions = self._joined(spans.withColumn("day", _day()), [*_VISITOR, "day"], unchanged, stored_starts)
+        starts = F.explode(F.array_union(F.array("start"), "stored_starts"))
+        keys = sessions.where("NOT unchanged").withColumn("first", starts)
+        return keys.withColumn("deleted", F.col("first") != F.col("start"))
+
+    def _joined(self, spans: DataFrame, within: list[str], *more: Column) -> DataFrame:
+        """One row, with its ``start``, for each run of spans without a long pause."""
+        in_order = Window.partitionBy(*within).orderBy("first", "last")
         reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        sessions = (
+        return (
             spans.withColumn("after_pause", F.col("first") - reached > self._gap)
             .withColumn("session", F.count_if("after_pause").over(in_order))
-            .groupBy(*_VISITOR, "session")
-            .agg(
-                F.min("first").alias("start"),
-                F.max("last").alias("last"),
-                *summed_totals(),
-                F.bool_and("was_stored").alias("unchanged"),
-                F.collect_list(F.when(F.col("was_stored"), F.col("first"))).alias("stored_starts"),
-            )
-            .where("NOT unchanged")
+            .groupBy(*within, "session")
+            .agg(F.min("first").alias("start"), F.max("last").alias("last"), *summed_totals(), *more)
         )
-        keys = sessions.withColumn("first", F.explode(F.array_union(F.array("start"), "stored_starts")))
-        return keys.withColumn("deleted", F.col("first") != F.col("start"))
+
+
+def _day() -> Column:
+    return F.floor(F.col("first") / DAY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chatmood.functions.times import MINUTE, period_start
+from chatmood.functions.times import DAY, MINUTE, period_number, period_start
 from chatmood.models.scoring import Scorer, with_sentiment
 from chatmood.operators.emotes import match_totals
 from chatmood.operators.parsing import extract_messages
@@ -15,7 +15,7 @@ from chatmood.operators.timeline import timed
 from chatmood.operators.vocabulary import Vocabulary
 from chatmood.sources.stored import UpsertTable
 from chatmood.streaming.base import LiveTable
-from chatmood.streaming.distinct import with_first_sightings
+from chatmood.streaming.distinct import totals_and_distinct
 
 
 class ChannelStats(LiveTable):
@@ -30,11 +30,9 @@ class ChannelStats(LiveTable):
         return self._table.read()
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        events = with_first_sightings(with_sentiment(extract_messages(lines), self._scorer), "channel", "user_hash")
-        channels = events.groupBy("channel").agg(
-            F.avg("sentiment").alias("avg_sentiment"),
-            F.count_if(~F.col("is_sighting")).alias("total_messages"),
-            F.count_if("is_sighting").alias("total_chatters"),
+        messages = with_sentiment(extract_messages(lines), self._scorer)
+        channels = totals_and_distinct(messages, "channel", "user_hash", ["sentiment"]).selectExpr(
+            "channel", "sentiment / n_rows AS avg_sentiment", "n_rows AS total_messages", "n_distinct AS total_chatters"
         )
         return _upsert_changes(channels, self._table)
 
@@ -46,7 +44,8 @@ class ChannelWindows(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, scorer: Scorer, minutes: int = 10):
         super().__init__(spark, path)
-        self._table = UpsertTable(spark, self._table_path, self.SCHEMA, key=["channel", "window_start"])
+        day = period_number("window_start", DAY)
+        self._table = UpsertTable(spark, self._table_path, self.SCHEMA, key=["channel", "window_start"], day=day)
         self._scorer = scorer
         self._seconds = minutes * MINUTE
 
@@ -78,11 +77,8 @@ class RepetitiveUsers(LiveTable):
         return self._table.read()
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        events = with_first_sightings(extract_messages(lines), "user_hash", "message")
-        users = events.groupBy("user_hash").agg(
-            F.count_if(~F.col("is_sighting")).alias("total_messages"),
-            F.count_if("is_sighting").alias("uniq_messages"),
-        )
+        users = totals_and_distinct(extract_messages(lines), "user_hash", "message")
+        users = users.toDF("user_hash", "total_messages", "uniq_messages")
         # Message counts only grow, so a user below the minimum was never listed and needs no deletion.
         active = with_uniqueness(users.where(F.col("total_messages") >= self._min_messages))
         return _upsert_changes(active.withColumn("deleted", F.col("uniqueness") > self._max_uniqueness), self._table)
@@ -110,7 +106,8 @@ class EmoteSentiment(LiveTable):
         return lines.select("raw_line").writeStream.foreachBatch(self._add_batch)
 
     def _add_batch(self, lines: DataFrame, batch: int) -> None:
-        totals = match_totals(with_sentiment(extract_messages(lines), self._scorer), self._vocabulary)
+        numbered = lines.withColumns({"file_name": F.lit(""), "line_no": F.monotonically_increasing_id()})
+        totals = match_totals(extract_messages(numbered), self._vocabulary, self._scorer)
         self._table.accumulate(batch, totals, {"n_messages": add, "sentiment_sum": add})
 
 

@@ -41,3 +41,9 @@ def test_five_descriptions_fill_five_segments_even_if_four_nearly_coincide(spark
 def test_equal_users_share_a_segment(spark, descriptions):
     found = segments_by_description(spark, descriptions * 49)
     assert sorted(segment for _, segment in found) == list(range(len(descriptions)))
+
+
+def test_segments_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("chatmood.operators.clustering._MAX_REFINEMENTS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments_by_description(spark, [(number / 10, 1.0, number + 1) for number in range(10)])

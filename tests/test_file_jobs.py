@@ -40,6 +40,14 @@ def test_a_large_channel_is_read_and_written_by_many_tasks_in_order(spark, tmp_p
     assert "".join(part.read_text() for part in parts).splitlines() == lines
 
 
+def test_a_byte_order_mark_inside_a_log_survives_at_the_start_of_every_part(spark, tmp_path):
+    lines = ["first", *(f"\ufeff{number}" for number in range(50)), "\ufeff"]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merge_channel_logs(spark, write_files(tmp_path / "logs", {"a-1.txt": "\n".join(lines)}), str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/channel=a/part-*"))) > 1
+    assert_rows(read_merged_logs(spark, str(tmp_path / "out")), [("a", *row) for row in enumerate(lines, 1)])
+
+
 def test_merging_never_overwrites_the_logs(spark, tmp_path):
     logs = write_files(tmp_path / "logs", {"foo-1.txt": "a\n"})
     with pytest.raises(ValueError, match="would overwrite"):

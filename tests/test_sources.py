@@ -4,18 +4,23 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatmood import scratch
 from chatmood.sources import filesystem, results, side_files, stored
-from chatmood.sources.logs import LogFolder
+from chatmood.sources.logs import HiddenLogFilesError, LogFolder, stream_log_folder
 from tests.helpers import assert_rows, frame, rows_of, write_files
 
 
+def file_names(folder):
+    return [name for name, _ in rows_of(folder.files())]
+
+
 def test_a_log_folder_is_its_own_txt_files(spark, tmp_path):
     write_files(tmp_path, {"b.txt": "x\ry\r\n\nz", "a +%25.txt": "1\n", "%5Fc.txt": "", "d.log": "no", "e.TXT": "no"})
     write_files(tmp_path / "old", {"f.txt": "no"})
-    folder = LogFolder(spark, str(tmp_path))
-    assert folder.file_names() == ["_c.txt", "a +%.txt", "b.txt"]
+    folder = LogFolder(spark, str(tmp_path), escaped_names=True)
+    assert file_names(folder) == ["_c.txt", "a +%.txt", "b.txt"]
     assert_rows(
         folder.lines().drop("line_no"), [("b.txt", "x\ry\r"), ("b.txt", ""), ("b.txt", "z"), ("a +%.txt", "1")]
     )
@@ -24,14 +29,32 @@ def test_a_log_folder_is_its_own_txt_files(spark, tmp_path):
 def test_subfolders_named_like_partitions_are_ignored_too(spark, tmp_path):
     write_files(tmp_path / "my logs" / "year=2022", {"b.txt": "no"})
     folder = LogFolder(spark, write_files(tmp_path / "my logs", {"a.txt": "yes"}))
-    assert folder.file_names() == ["a.txt"]
+    assert file_names(folder) == ["a.txt"]
     assert_rows(folder.lines().select("raw_line"), [("yes",)])
 
 
 def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     write_files(tmp_path, {"a.txt": "kept", "b.gz": "opening this would fail, as it is not compressed"})
-    assert_rows(LogFolder(spark, str(tmp_path), suffix="").lines(only=["a.txt"]).select("raw_line"), [("kept",)])
-    assert_rows(LogFolder(spark, str(tmp_path), suffix="").lines(only=[]).select("raw_line"), [])
+    folder = LogFolder(spark, str(tmp_path), suffix="")
+    assert_rows(folder.lines(folder.first_files(1)).select("raw_line"), [("kept",)])
+    assert_rows(folder.lines([]).select("raw_line"), [])
+
+
+def test_names_are_taken_as_they_stand(spark, tmp_path):
+    names = ["p%41-1.txt", "pA-1.txt", "q[a]*{b,c}?\\ +é.txt", "qa.txt"]
+    folder = LogFolder(spark, write_files(tmp_path / "logs [new]", {name: name for name in names}))
+    for lines in (folder.lines(), folder.lines(folder.first_files(4))):
+        assert_rows(lines.drop("line_no"), zip(names, names, strict=True))
+
+
+def test_files_that_spark_would_skip_are_refused_by_name(spark, tmp_path):
+    write_files(tmp_path / "_folder.txt", {})
+    logs = write_files(tmp_path, {"a-1.txt": "read", "_SUCCESS": "", "_notes.md": "no log"})
+    assert file_names(LogFolder(spark, logs)) == ["a-1.txt"]
+    write_files(tmp_path, {"_x-1.txt": "lost", ".y-1.txt": "lost"})
+    for open_folder in (lambda: LogFolder(spark, logs), lambda: stream_log_folder(spark, logs, 1)):
+        with pytest.raises(HiddenLogFilesError, match=r"\.y-1\.txt, _x-1\.txt\."):
+            open_folder()
 
 
 def test_the_audience_file_is_read_by_its_header(spark, tmp_path):
@@ -56,12 +79,37 @@ def test_csv_gives_back_every_short_text_of_awkward_characters(spark, tmp_path,
     schema = "text string, entries array<string>, figure double, `last.one` string"
     table = frame(spark, schema, [*rows, (None, None, None, None), ("", [], None, "")])
     results.write_csv(table, str(tmp_path / "out"), header, index)
-    assert rows_of(results.read_csv(spark, str(tmp_path / "out"), schema, header, index)) == rows_of(table)
+    assert rows_of(results.read_csv(spark, str(tmp_path / "out"), schema, header)) == rows_of(table)
+
+
+def test_a_byte_order_mark_that_starts_a_part_file_is_text(spark, tmp_path):
+    table = frame(spark, "message string, n int", [("\ufeffhi Pog", 1), ("\ufeff", None), ("\ufeff\ufeff", 3)])
+    results.write_csv(table.repartition(3), str(tmp_path), header=False)
+    assert rows_of(results.read_csv(spark, str(tmp_path), table.schema, header=False)) == rows_of(table)
+
 
+@pytest.mark.parametrize(
+    "content", [",emote,n\n1,Pog,3\n", 'n,"",emote\n3,x,Pog\n', "\ufeffn,note,emote\r\n3,,Pog\r\n"]
+)
+def test_csv_columns_are_found_by_name(spark, tmp_path, content):
+    path = write_files(tmp_path, {"r.csv": content})
+    assert_rows(results.read_csv(spark, path, "emote string, n int"), [("Pog", 3)])
+    with pytest.raises(results.MissingColumnsError, match="lacks the columns mean"):
+        results.read_csv(spark, path, "emote string, mean double")
 
-def test_a_blank_index_heading_is_accepted(spark, tmp_path):
-    write_files(tmp_path, {"r.csv": ",emote,n\n1,Pog,3\n"})
-    assert_rows(results.read_csv(spark, str(tmp_path), "emote string, n int", index=True), [("Pog", 3)])
+
+def test_a_folder_of_csv_files_with_different_layouts_is_an_error(spark, tmp_path):
+    path = write_files(tmp_path, {"a.csv": "x,y\n1,2\n", "b.csv": "y,x\n2,1\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        results.read_csv(spark, path, "x int, y int").collect()
+
+
+def test_a_json_field_may_be_null_but_not_missing(spark, tmp_path):
+    write_files(tmp_path, {"a.json": '{"emote": "x", "mean": null}\n\n', "b.json": '{"emote": "y", "avg": 0.5}\n'})
+    schema = "emote string, mean double"
+    assert_rows(results.read_json_lines(spark, str(tmp_path / "a.json"), schema), [("x", None)])
+    with pytest.raises(Exception, match="b.json lacks the fields mean"):
+        results.read_json_lines(spark, str(tmp_path), schema).select("emote").collect()
 
 
 def test_json_shards_are_combined_and_a_broken_one_is_an_error(spark, tmp_path):
@@ -104,6 +152,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert paths and all(filesystem.qualified(spark, path).startswith(shared) for path in paths)
 
 
+def test_only_intermediate_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, intermediate = spark.read.parquet(str(tmp_path / "own")), scratch.materialize(spark.range(3))
+    [path, *_] = intermediate.inputFiles()
+    scratch.release(own, intermediate.where("id > 0"))
+    assert own.count() == intermediate.count() == 3
+    scratch.release(intermediate)
+    assert not filesystem.glob(spark, path)
+
+
 def test_a_repeated_batch_replaces_itself_and_an_unfinished_one_is_invisible(spark, tmp_path):
     table = stored.AppendTable(spark, str(tmp_path), "id bigint")
     assert_rows(table.read(), [])
@@ -126,3 +184,18 @@ def test_upserts_and_deletions_carry_across_snapshots(spark, tmp_path, monkeypat
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=batch), before.items())
     assert not any("batch=0" in path for path in table.read().inputFiles())
+
+
+def test_a_snapshot_rewrites_only_the_days_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "SNAPSHOT_INTERVAL", 2)
+    table = stored.UpsertTable(spark, str(tmp_path), "hour int, value int", ["hour"], day=F.floor(F.col("hour") / 24))
+    expected = {}
+    for batch, changes in enumerate([{-1: 1, 30: 2, 31: 3, 50: 4}, {30: 5}, {50: None}, {}, {99: 6}, {}]):
+        rows = [(hour, value, value is None) for hour, value in changes.items()]
+        table.apply(batch, frame(spark, "hour int, value int, deleted boolean", rows))
+        expected = {hour: value for hour, value in (expected | changes).items() if value is not None}
+        assert_rows(table.read(), expected.items())
+    written = [[day.name for day in sorted(batch.glob("day=*"))] for batch in sorted(tmp_path.iterdir())]
+    assert written == [["day=-1", "day=1", "day=2"], ["day=1"], ["day=1", "day=2"], [], ["day=4"], []]
+    assert all("batch=2/day=1" in path for path in table.read(days={1}).inputFiles())
+    assert [path.partition("batch=")[2] for path in table.superseded_folders()] == ["0/day=1", "0/day=2", "1/day=1"]
