@@ -10,9 +10,14 @@ All arcs with one label have one target, so the transition table only says which
 
 from collections import deque
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
+# Fewer unfinished words than this, such as one endless run of letters, are quicker to walk one by one.
+_FEW_WORDS = 8
+_REMEMBERED_STEPS = 2**16
+
 
 class SharedPageTable:
     """A large table whose rows are edited copies of earlier rows, and share their unchanged pages."""
@@ -64,10 +69,16 @@ class TokenAutomaton:
         one has an arc from the state in which the word stood where that label began.
         """
         lengths = np.diff(offsets)
-        starts = offsets[:-1][np.argsort(-lengths)]
+        longest_first = np.argsort(-lengths)
+        starts = offsets[longest_first]
         last_label, state = np.zeros((2, len(symbols) + 1), np.int32)
         node = np.zeros(len(starts), np.int32)
         for depth, n_words in enumerate(len(starts) - np.bincount(lengths).cumsum()[:-1], start=1):
+            if n_words < _FEW_WORDS:
+                for word, own_node in zip(longest_first[:n_words], node[:n_words], strict=True):
+                    start, end = offsets[word : word + 2]
+                    self._finish_alone(symbols[start:end], depth, own_node, last_label[start : end + 1])
+                break
             ends = starts[:n_words] + depth
             node = self._next_node[node[:n_words], symbols[ends - 1]]
             label = self._longest_label[node]
@@ -85,6 +96,26 @@ class TokenAutomaton:
             ends = ends - self._length[last_label[ends]]
         return last_label[is_end], is_end.cumsum()[offsets]
 
+    def _finish_alone(self, word: np.ndarray, depth: int, node: int, last_label: np.ndarray) -> None:
+        """Make the same transitions for one word, from its symbol ``depth`` on, without the cost of array calls."""
+
+        @lru_cache(_REMEMBERED_STEPS)
+        def advance(source: int, symbol: int) -> tuple[int, int]:
+            reached = self._next_node[source, symbol]
+            return int(reached), int(self._longest_label[reached])
+
+        @lru_cache(_REMEMBERED_STEPS)
+        def is_blocked(previous: int, label: int) -> bool:
+            return bool(self._blocked[self._target[previous], self._column[label]])
+
+        found = last_label[:depth].tolist()
+        for symbol in word[depth - 1 :].tolist():
+            node, label = advance(node, symbol)
+            while (begin := len(found) - self._length.item(label)) and is_blocked(found[begin], label):
+                label = self._shorter_label.item(label)
+            found.append(label)
+        last_label[depth:] = found[depth:]
+
     def _apply_gadgets(self, n_symbols: int, parts: dict[int, tuple[int, int]]) -> dict[int, tuple[int, ...]]:
         """Build the transition table, and return the symbols of every label that has arcs.
 

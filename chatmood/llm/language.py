@@ -29,6 +29,7 @@ MAX_LANGUAGES = 8192
 # An n-gram is its code points in one integer, the first in the highest bits.
 _BITS = 21
 _BLANK = ord(" ")
+_STRETCH = 2**18
 
 
 @dataclass(frozen=True)
@@ -112,8 +113,19 @@ def _word_characters() -> np.ndarray:
 
 
 def _count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text, and how often it has each."""
-    letters = _word_characters()[np.frombuffer(f" {text.lower()}  ".encode("utf-32-le"), "<u4")]
+    """The distinct n-grams of a text, and how often it has each. A long text is counted a stretch at a time."""
+    padded = f" {text.lower()}  "
+    ngrams, counts = _count_stretch(padded[: _STRETCH + 2])
+    for start in range(_STRETCH, len(padded) - 2, _STRETCH):
+        more_ngrams, more_counts = _count_stretch(padded[start : start + _STRETCH + 2])
+        ngrams, places = np.unique(np.append(ngrams, more_ngrams), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+    return ngrams, counts
+
+
+def _count_stretch(stretch: str) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of the n-grams that start before the last two characters."""
+    letters = _word_characters()[np.frombuffer(stretch.encode("utf-32-le"), "<u4")]
     windows = letters[:-2] << 2 * _BITS | letters[1:-1] << _BITS | letters[2:]
     windows.sort()
     ngrams, counts = map(np.concatenate, zip(*_prefix_counts(windows), strict=True))
