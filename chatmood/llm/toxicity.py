@@ -169,9 +169,9 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarra
 def _design_matrix(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     def compute(part: pa.RecordBatch) -> dict:
         present = _known_features(texts_of(part), features)
-        return {"present": list_array(present.values, present.offsets), "toxic": part["toxic"]}
+        return {"present": list_array(present.values, present.offsets)}
 
-    rows = map_slices(examples, compute, "present array<int>, toxic double").toArrow()
+    rows = _in_fixed_order(annotate(examples, compute, "present array<int>", drop=["text"]))
     return SparseRows.of_ones(rows["present"], len(features)), rows["toxic"].to_numpy()
 
 
@@ -188,7 +188,12 @@ def _counterfactual_changes(
     sides = annotate(pairs, compute, "text array<int>, swapped array<int>")
     changes = sides.select("draw", F.array_except("swapped", "text"), F.array_except("text", "swapped"))
     sample = changes.toDF("draw", "gained", "lost").orderBy("draw").limit(training.max_pairs)
-    counted = sample.groupBy("gained", "lost").count().toArrow()
+    counted = _in_fixed_order(sample.groupBy("gained", "lost").count())
     gained, lost = (SparseRows.of_ones(counted[name], len(features)) for name in ("gained", "lost"))
     counts = counted["count"].to_numpy()
     return gained - lost, counts / max(counts.sum(), 1)
+
+
+def _in_fixed_order(sample: DataFrame) -> pa.Table:
+    """Collect a bounded sample in an order that its content decides, which makes the fit exactly repeatable."""
+    return sample.withColumn("order", F.xxhash64(F.to_json(F.struct("*")))).toArrow().sort_by("order")

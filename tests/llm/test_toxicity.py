@@ -46,6 +46,11 @@ def test_pairing_stops_neutral_mentions_from_being_flagged(biased, model):
     assert abs(paired[0] - paired[1]) < 0.2 * abs(plain[0] - plain[1])
 
 
+def test_the_fit_does_not_depend_on_the_partitioning(biased, model):
+    again = toxicity.train_toxicity(*(table.repartition(5) for table in biased))
+    assert (again.weights.tolist(), again.bias) == (model.weights.tolist(), model.bias)
+
+
 def test_only_whole_identity_terms_are_swapped(spark):
     examples = frame(spark, "text string", [("A man, a mango, a MAN. No one! Woman",), (None,)])
     expected = [("a man, a mango, a man", "a woman, a mango, a woman"), (" woman", " man")]
