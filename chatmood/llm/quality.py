@@ -23,7 +23,6 @@ from chatmood.scratch import materialize, release
 SYMBOLS = b"#*$%&|<>"
 
 _WHITE_SPACE = b" \t\n\v\f\r"
-_DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _VERDICTS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, n_removed_lines bigint, n_clean_words bigint, clean_text string"
@@ -51,8 +50,8 @@ class QualityLimits:
 def boilerplate_lines(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
     """``host, line_hash, n_documents`` for the lines above the limits, counted over all documents.
 
-    Lines are compared without regard to case, spacing and the values of digits. Copies of a
-    document count once: a page that was fetched a thousand times is a duplicate, not boilerplate.
+    Lines are compared without regard to case and spacing. Documents with the same set of lines
+    count once: a page that was fetched a thousand times is a duplicate, not boilerplate.
     A null host is a host of its own. Every count is combined within tasks before it is shuffled.
     """
 
@@ -110,7 +109,7 @@ def drop_low_quality(docs: DataFrame, host: str = "source", limits: QualityLimit
 
 def _line_hash(line: str) -> int | None:
     """A signed 64-bit hash of the normalised line, or None for a blank one."""
-    normalised = b" ".join(line.lower().encode().translate(_DIGITS_TO_ZERO).split())
+    normalised = b" ".join(line.lower().encode().split())
     return xxhash.xxh3_64_intdigest(normalised) - 2**63 if normalised else None
 
 
