@@ -8,6 +8,7 @@ The classifier is a sparse logistic regression on which words and word pairs a t
 passage therefore counts as much in a long text as in a short one.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,6 +52,7 @@ class Training:
     a sample by hash, and weighs the ``max_features`` features that go with toxicity most clearly.
     Together they bound what the fitting process holds. ``pairing`` weighs the mean squared change of
     the logit over the pairs against the mean log loss; ``lasso`` and ``ridge`` are per unit of total loss.
+    A missed toxic text counts as ``miss_cost`` false alarms, which raises the odds of every text by that factor.
     """
 
     max_examples: int = 20_000
@@ -58,7 +60,8 @@ class Training:
     max_features: int = 4096
     pairing: float = 1.0
     lasso: float = 0.5
-    ridge: float = 0.02
+    ridge: float = 0.15
+    miss_cost: float = 6.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -101,6 +104,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     release(distinct)
     pair_weights = training.pairing * len(toxic) * shares
     weights, bias = fit_paired_logistic(rows, toxic, changes, pair_weights, training.lasso / evidence, training.ridge)
+    # The raise is held back where it would flag a text that has no telling feature at all.
+    bias = min(bias + math.log(training.miss_cost), max(bias, bias / 2))
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
 
