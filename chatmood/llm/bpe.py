@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatmood.llm.automaton import TokenAutomaton
 from chatmood.llm.batches import annotate, concatenate_lists, list_array, offsets_of, texts_of
-from chatmood.llm.tokens import REMEMBERED_BYTES, SLICE_BYTES, TextEncoder
+from chatmood.llm.tokens import CONTEXT_OPTIONS, REMEMBERED_BYTES, SLICE_BYTES, TextEncoder
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 class BpeCodec:
@@ -71,7 +70,7 @@ class AutomatonEncoder(TextEncoder):
         config = json.loads(self._definition)
         model, added = config["model"], config["added_tokens"]
         unsupported = [option for option in _UNSUPPORTED_MODEL_OPTIONS if model.get(option)]
-        unsupported += [option for option in _UNSUPPORTED_TOKEN_OPTIONS if any(token[option] for token in added)]
+        unsupported += [option for option in CONTEXT_OPTIONS if any(token[option] for token in added)]
         if model["type"] != "BPE" or unsupported:
             raise ValueError(f"{path} is not a plain BPE tokenizer: {unsupported or model['type']}.")
 

@@ -6,6 +6,7 @@ and remembering their ids gives the tokenizer's exact output for a fraction of i
 
 import json
 import os
+import string
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -29,12 +30,17 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 SLICE_BYTES = 4 * 2**20
 REMEMBERED_BYTES = 24 * 2**20
 
+# Options that make a special token depend on the text around it.
+CONTEXT_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+
 _CHUNKS_PER_CALL = 128
 
 # The word pattern of lower-casing tokenizers that mark word ends. Like the byte-level one, it never looks past a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# The first UTF-8 bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
+# White space in UTF-8, and for each pair of bytes whether a white space character beyond ASCII may end in it.
+_SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
+_ENDS_WIDE_SPACE = np.isin(np.arange(2**16), [int.from_bytes(space[-2:]) for space in _SPACES if len(space) > 1])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -77,19 +83,16 @@ class TextEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._remembered_bytes = remembered_bytes
         config = json.loads(self._definition)
-        self._by_word = _treats_words_alone(config)
-        special_leads = [added["content"].encode()[0] for added in config["added_tokens"]]
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[[*_WIDE_SPACE_LEADS, *special_leads]] = False
+        special_tokens = [added["content"].encode() for added in config["added_tokens"]]
+        self._cuts = _word_boundaries(special_tokens) & _treats_words_alone(config)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each non-null text."""
         data, offsets = bytes_and_offsets(texts)
         is_bound = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data):
-            # A chunk starts at a space before a word, or at a line feed after a printable ASCII character.
-            is_bound[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
-            is_bound[1:-1] |= (data[1:] == ord("\n")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        is_bound[1:-1] = self._cuts.ravel()[byte_pairs]
+        is_bound[2:-1] &= ~_ENDS_WIDE_SPACE[byte_pairs[:-1]]
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound).astype(np.int32)
         chunks = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
@@ -126,8 +129,23 @@ def count_tokens(docs: DataFrame, tokenizer_path: Path | str) -> DataFrame:
     return annotate(docs, compute, "n_tokens bigint", drop=["text"], size=SLICE_BYTES)
 
 
+def _word_boundaries(special_tokens: list[bytes]) -> np.ndarray:
+    """For each pair of bytes, whether a word ends between them, unless the first ends a wide space.
+
+    That holds where white space follows anything else, and where punctuation follows a letter or digit.
+    """
+    ends_no_space = [byte for byte in range(256) if bytes([byte]) not in _SPACES]
+    alphanumeric = (string.ascii_letters + string.digits).encode()
+    cuts = np.zeros((256, 256), bool)
+    for before, after in ((ends_no_space, b" \t\r\n"), (alphanumeric, string.punctuation.encode())):
+        cuts[np.ix_(list(before), list(after))] = True
+    for token in special_tokens:
+        cuts[list(token[:-1]), list(token[1:])] = False
+    return cuts
+
+
 def _treats_words_alone(config: dict) -> bool:
-    """Whether cutting a text before white space is known to leave its ids unchanged. If not, texts go whole."""
+    """Whether cutting a text between words is known to leave its ids unchanged. If not, texts go whole."""
     normalizer, splitter = config["normalizer"] or {"normalizers": []}, config["pre_tokenizer"] or {}
     first, *later = splitter.get("pretokenizers") or [splitter]
     squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -139,7 +157,7 @@ def _treats_words_alone(config: dict) -> bool:
 
     def is_plain(added: dict) -> bool:
         has_space = any(map(str.isspace, added["content"]))
-        return not (has_space or added["lstrip"] or added["rstrip"] or added["normalized"])
+        return not (has_space or any(added[option] for option in CONTEXT_OPTIONS))
 
     return (
         (drops_space or (is_byte_level(first) and first.get("use_regex", True)))
