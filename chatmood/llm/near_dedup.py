@@ -4,7 +4,7 @@
 2. Nodes that agree in a whole band of registers share a bucket. Each is compared with the bucket's
    hub only, the member with the most bucket mates overall, so a bucket costs its size, not its square.
 3. Buckets whose other members did not all join the same hub are searched exactly for the links
-   that are still missing, by prefix and position bounds on their shingles. Nothing is capped.
+   that are still missing, by prefix, position and parity bounds on their shingles. Nothing is capped.
 4. Every candidate pair is first estimated from its sketches by joint likelihood. Only pairs that
    may reach the threshold fetch their full sets, which decide.
 
@@ -29,6 +29,7 @@ from chatmood.operators.joins import as_lookup, key_filter, splittable
 from chatmood.scratch import materialize, release
 
 _ESTIMATE_MISS_CHANCE = 1e-7
+_PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
         "row_key", "n_shingles", F.coalesce("component", "node").alias("group")
     )
     grouped = materialize(grouped)
-    release(sketches, same_set, links)
+    release(sketches, same_set, links, components)
 
     smallest = grouped.groupBy("group").agg(F.min("row_key.doc_id").alias("component_id"))
     kept = F.col("component_id").eqNullSafe(F.col("row_key.doc_id"))
@@ -116,9 +117,10 @@ def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     # Nodes of one camp are connected already: they are its leader or are linked to it.
     joined = hub_links.join(standings.withColumnRenamed("node", "other"), "other").select("node", "standing")
     camps = standings.union(joined).groupBy("node").agg(F.max("standing").alias("camp"))
-    unsettled = materialize(_in_divided_buckets(spokes.join(camps, "node")))
-    prefixes = materialize(_prefixes(sets.join(unsettled, "node"), similarity.percent))
-    links = materialize(hub_links.union(_confirm(_pairs_across_camps(prefixes), nodes, sets, similarity)))
+    unsettled = materialize(sets.join(_in_divided_buckets(spokes.join(camps, "node")), "node"))
+    prefixes = materialize(_prefixes(unsettled, similarity.percent))
+    other_links = _confirm(_pairs_across_camps(prefixes, similarity.percent), nodes, sets, similarity)
+    links = materialize(hub_links.union(other_links))
     release(members, nodes, sets, spokes, hub_links, unsettled, prefixes)
     return links
 
@@ -136,15 +138,21 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, shingles``. Texts without bucket mates are discarded in the scan."""
+    """``node, size, shingles, parity``. Texts without bucket mates are discarded in the scan.
+
+    Every shingle flips one bit of ``parity``, so two sets differ in at least as many shingles as bits.
+    """
 
     def compute(part: pa.RecordBatch) -> dict:
-        sets = shingle_sets(texts_of(part), similarity.shingle_words)
-        return {"node": part["node"], "shingles": list_array(sets.values.view(np.int64), sets.offsets)}
+        sets, n_bits = shingle_sets(texts_of(part), similarity.shingle_words), 64 * _PARITY_WORDS
+        shingles = sets.values.view(np.int64)
+        flips = np.bincount(sets.owners * n_bits + shingles % n_bits, minlength=len(part) * n_bits)
+        parity = np.packbits(flips % 2).view(np.int64).reshape(len(part), -1)
+        return {"size": sets.counts, "shingles": list_array(shingles, sets.offsets), "parity": list(parity)}
 
     wanted = key_filter(nodes, ["row_key"])(texts).dropDuplicates(["row_key"])
     numbered = wanted.join(nodes.select("row_key", "node"), "row_key").select("node", "text")
-    return map_slices(numbered, compute, "node bigint, shingles array<bigint>")
+    return annotate(numbered, compute, "size bigint, shingles array<bigint>, parity array<bigint>", drop=["text"])
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -165,8 +173,7 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity:
     likely = map_slices(comparable, plausible, "node bigint, other bigint", by="registers")
 
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
-    total = F.size("shingles").cast("bigint") + F.size("other_shingles")
-    similar = (100 + similarity.percent) * common >= similarity.percent * total
+    similar = (100 + similarity.percent) * common >= similarity.percent * (F.col("size") + F.col("other_size"))
     return _with_both_ends(likely, sets).where(similar).select("node", "other")
 
 
@@ -188,20 +195,19 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ``largest_partner`` that the node could be similar to. Shingles that only one camp has count
     for nothing, which leaves a heavily edited copy with no prefix at all.
     """
-    postings = sets.select("node", "camp", F.size("shingles").alias("size"), "shingles")
-    postings = postings.select("node", "camp", "size", F.explode("shingles").alias("shingle"))
+    postings = sets.select("node", F.col("camp.node").alias("leader"), F.explode("shingles").alias("shingle"))
     spread = postings.groupBy("shingle").agg(
-        F.count("*").alias("frequency"), (F.min("camp.node") != F.max("camp.node")).alias("crosses")
+        F.count("*").alias("frequency"), (F.min("leader") != F.max("leader")).alias("crosses")
     )
     overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")).cast("bigint")
     bounded = postings.join(splittable(spread.where("crosses")), "shingle").withColumn("overlap", overlap)
     largest_partner = F.expr(f"overlap * {100 + percent} div {percent} - size").alias("largest_partner")
-    prefixes = bounded.where(f"100 * overlap >= {percent}L * size")
-    return prefixes.select("shingle", "node", "camp", "size", largest_partner)
+    prefixes = bounded.join(sets.drop("shingles"), "node").where(f"100 * overlap >= {percent} * size")
+    return prefixes.select("shingle", "node", "camp", "size", largest_partner, "parity")
 
 
-def _pairs_across_camps(prefixes: DataFrame) -> DataFrame:
-    """Pairs from different camps whose prefixes meet within both size bounds.
+def _pairs_across_camps(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different camps whose prefixes meet within both size bounds, and whose parities are close.
 
     A node looks only towards camps of higher standing, and first at the sizes on offer there. The
     members of a large camp therefore never meet each other, nor outsiders that are out of reach.
@@ -212,6 +218,8 @@ def _pairs_across_camps(prefixes: DataFrame) -> DataFrame:
     probes = prefixes.join(splittable(offers), "shingle").where(
         "camp < best_camp AND other_size <= largest_partner AND size <= best_bound"
     )
-    others = prefixes.toDF("shingle", "other", "other_camp", "other_size", "other_bound")
-    pairs = probes.join(others, ["shingle", "other_size"]).where("camp < other_camp AND size <= other_bound")
-    return pairs.select("node", "other")
+    others = prefixes.toDF("shingle", "other", "other_camp", "other_size", "other_bound", "other_parity")
+    differing = " + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(_PARITY_WORDS))
+    close = f"{100 + percent} * ({differing}) <= {100 - percent} * (size + other_size)"
+    pairs = probes.join(others, ["shingle", "other_size"])
+    return pairs.where(f"camp < other_camp AND size <= other_bound AND {close}").select("node", "other")
