@@ -32,9 +32,9 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, "
         "are permitted provided that the following conditions are met.",
     ),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+    ("cc-by-nc", "Licensed under CC BY-NC."),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial License"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("cc-by-sa", "Licensed under CC BY-SA."),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike License"),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
     ("gpl", "Licensed under the GNU General Public License."),
