@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmood.llm.batches import annotate, as_objects, map_slices, texts_of
+from chatmood.llm.batches import annotate, as_objects, texts_of
 from chatmood.llm.columns import pack_rows, unpack_rows
 from chatmood.llm.words import Fingerprints, words_of
 from chatmood.operators.joins import as_lookup, splittable
