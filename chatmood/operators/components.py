@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmood.operators.joins import splittable
+from chatmood.operators.joins import HotKeys
 from chatmood.scratch import materialize, release
 
 
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node, component``, the component being its smallest node. That node has no row of its own."""
     links = materialize(_contract_batches(edges.select(left, right).toDF("node", "parent")))
     while not _all_stars(links):
-        superseded, links = links, materialize(_small_star(_large_star(links)))
+        hot_parents, hot_nodes = HotKeys(links, "parent"), HotKeys(links, "node")
+        superseded, links = links, materialize(_small_star(_large_star(links, hot_parents), hot_nodes))
         release(superseded)
     return links.withColumnRenamed("parent", "component")
 
@@ -46,19 +47,20 @@ def _contract_batches(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
-    return splittable(links.groupBy("node").agg(F.min("parent").alias("smallest")))
+    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hot_parents: HotKeys) -> DataFrame:
     """Move each link on to the smallest neighbour of its parent."""
-    onward = links.join(_smallest_parents(links).withColumnRenamed("node", "parent"), "parent", "left")
+    onward = hot_parents.join(links, _smallest_parents(links).withColumnRenamed("node", "parent"), "node", "left")
     return onward.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot_nodes: HotKeys) -> DataFrame:
     """Link each node, and all its other parents, to its smallest parent."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_smallest_parents(links), "node").select(child, "smallest").toDF("node", "parent").distinct()
+    relinked = hot_nodes.join(links, _smallest_parents(links), "parent").select(child, "smallest")
+    return relinked.toDF("node", "parent").distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:

@@ -2,7 +2,8 @@
 
 Such a table is broadcast only after it has been measured. Beyond the limit it is joined by a
 shuffle, in which adaptive execution splits the partitions of hot keys. Where most rows have no
-partner, a Bloom filter of bounded size keeps them out of that shuffle.
+partner, a Bloom filter of bounded size keeps them out of that shuffle. Where hot keys are the
+normal case, ``HotKeys`` salts them, which works whatever their bytes and the session's settings.
 """
 
 import math
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from chatmood.session import shuffle_partitions
+
 BROADCAST_LIMIT_SETTING = "spark.chatmood.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 
@@ -24,6 +27,12 @@ _FILTER_WORDS = 16
 _KEYS_PER_WORD = 4
 _FILTER_ROW_BYTES = _ROW_BYTES + (2 + _FILTER_WORDS) * _VALUE_BYTES
 
+# A task's share of a table is one shuffle partition of its rows, but never fewer than this.
+_MIN_SHARE_ROWS = 500
+_SAMPLES_PER_SHARE = 50
+# Salts land in partitions by chance, so they are made smaller than a share.
+_SALTS_PER_SHARE = 4
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that one table may broadcast; none if the session has turned broadcasts off."""
@@ -71,6 +80,37 @@ def splittable(table: DataFrame) -> DataFrame:
     return table.hint("rebalance")
 
 
+class HotKeys:
+    """The values of ``key`` that have more than one task's share of ``rows``, and joins that spread them.
+
+    They are found in a sample, which decides only where rows are joined and never whether. There is
+    at most one for each shuffle partition, which bounds their broadcast. ``rows`` is read twice.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._key, self._salts = key, None
+        n_rows, width = rows.count(), shuffle_partitions(rows.sparkSession)
+        share = max(n_rows / width, _MIN_SHARE_ROWS)
+        if n_rows > share:
+            sample = rows.select(key).sample(_SAMPLES_PER_SHARE / share, seed=0)
+            shares = sample.groupBy(key).agg((F.count("*") / _SAMPLES_PER_SHARE).alias("_shares")).where("_shares > 1")
+            hot = shares.select(key, F.ceil(F.col("_shares") * _SALTS_PER_SHARE).alias("_salts")).limit(width).toArrow()
+            self._salts = F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
+
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """The inner, left, semi or anti join of ``rows`` to a ``lookup`` that has few rows for each key.
+
+        A row of a hot key takes its salt from ``spread_by``, and its partners are repeated for each salt.
+        """
+        if self._salts is None:
+            return rows.join(lookup, self._key, how)
+        rows, lookup = (side.join(self._salts, self._key, "left") for side in (rows, lookup))
+        n_salts = F.coalesce("_salts", F.lit(1))
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts)).drop("_salts")
+        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_salts")
+        return salted.join(repeated, [self._key, "_salt"], how).drop("_salt")
+
+
 def key_filter(
     lookup: DataFrame, key: Sequence[str], also: Column | None = None
 ) -> Callable[[DataFrame], DataFrame]:

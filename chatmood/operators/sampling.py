@@ -1,7 +1,7 @@
 """Repeatable samples. Hashes take the place of random numbers, so partitioning and retries change nothing."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,17 @@ def sample_users(users: DataFrame, fraction: float = 0.1, seed: int = 7) -> Data
     return users.where(uniform_hash("user_hash", seed) < fraction)
 
 
+def hash_sample(table: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """The ``size`` rows with the lowest hashes of ``key``, which must be unique. ``table`` is read twice.
+
+    A plain top list would have every task send ``size`` rows to one place. Here hashes too high to
+    stand a chance are discarded during the scan, so all tasks together send little more than that.
+    """
+    hashed, share = F.xxhash64(*key), _enough_for(size) / max(table.count(), 1)
+    contenders = table.where(hashed < int(share * 2**64) - 2**63) if share < 1 else table
+    return contenders.orderBy(hashed, *key).limit(size)
+
+
 def for_sample_and_all(users: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A report on ``sample_users`` and the same on everyone, told apart by ``population``."""
     stored = materialize(users)
@@ -39,7 +50,7 @@ def estimate_channel_sentiment(
     Sampling and Stratified Sampling", 2013); the odds of discarding a winner are below 1e-20.
     """
     totals = materialize(messages.groupBy("channel").agg(F.count("*").alias("total_messages")))
-    enough = sample_size + 10 * math.sqrt(sample_size) + 100
+    enough = _enough_for(sample_size)
     busy_from = totals.agg(F.sum("total_messages") * _BUSY_CHANNEL_SHARE).scalar()
     cutoffs = totals.where(F.col("total_messages") > F.greatest(busy_from, F.lit(enough))).select(
         "channel", (enough / F.col("total_messages")).alias("cutoff")
@@ -53,3 +64,8 @@ def estimate_channel_sentiment(
     drawn = ensure_sentiment(top_per_group(candidates, "channel", ["ticket", *LINE_KEY], sample_size), scorer)
     means = drawn.groupBy("channel").agg(F.count("*").alias("n_scored"), F.avg("sentiment").alias("est_sentiment"))
     return totals.join(means, "channel")
+
+
+def _enough_for(size: int) -> float:
+    """How many rows a random thinning must keep on average, to fall short of ``size`` with odds below 1e-20."""
+    return size + 10 * math.sqrt(size) + 100
