@@ -3,13 +3,15 @@
 import random
 
 import numpy as np
+import pytest
 
 from chatmood.models import embeddings
 from chatmood.operators import neighbours
+from chatmood.operators.joins import BROADCAST_LIMIT_SETTING
 from chatmood.operators.vocabulary import Vocabulary
 from chatmood.plans import emotes
 from chatmood.plans.dataset import Dataset
-from tests.helpers import assert_rows, frame, rows_of, sql_rows
+from tests.helpers import assert_rows, frame, rows_of, settings, sql_rows
 
 VECTORS = "name string, vector array<float>"
 MESSAGES = "channel string, message string"
@@ -32,7 +34,23 @@ def brute_force(queries, candidates, k):
             yield query, place, candidates[best][0], similarity[best]
 
 
-def test_the_search_is_exact_however_the_cells_are_tiled(spark, monkeypatch):
+@pytest.fixture(params=["1", "100000000"], ids=["cells", "broadcast"])
+def either_search(spark, request):
+    with settings(spark, {BROADCAST_LIMIT_SETTING: request.param}):
+        yield
+
+
+def test_ties_go_to_the_smaller_name_and_few_candidates_give_few_rows(spark, either_search):
+    query = frame(spark, VECTORS, [("q", [1.0, 0.0])])
+    words = frame(spark, VECTORS, [*((name, [0.5, 0.5]) for name in "édcba"), ("z", [1.0, 0.0])])
+    expected = [("q", 1, "z", 1.0), *(("q", place, name, 0.5) for place, name in enumerate("abcdé", 2))]
+    for k in (3, 10):
+        assert_rows(neighbours.nearest_neighbours(query, words, k), expected[:k])
+    assert_rows(neighbours.nearest_neighbours(query, words.limit(0), 3), [])
+
+
+def test_the_search_is_exact_however_the_work_is_cut(spark, monkeypatch, either_search):
+    monkeypatch.setattr(neighbours, "_BLOCK_PRODUCTS", 1)
     monkeypatch.setattr(neighbours, "_TILE_ROWS", 6)
     monkeypatch.setattr(neighbours, "_FIRST_CELLS", 1)
     queries, candidates = clustered_vectors("query", 12, 1), clustered_vectors("word", 150, 2)
@@ -43,7 +61,11 @@ def test_the_search_is_exact_however_the_cells_are_tiled(spark, monkeypatch):
 def test_every_used_emote_of_a_large_chat_gets_its_true_neighbours(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.1"))
     vectors = embeddings.term_vectors(data.messages, data.vocabulary)
-    found = embeddings.emote_neighbours(vectors).toPandas().sort_values("place").groupby("emote").similarity.agg(list)
+    pairs = embeddings.emote_neighbours(vectors).toPandas().sort_values(["emote", "place"])
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1"}):
+        from_cells = embeddings.emote_neighbours(vectors).toPandas().sort_values(["emote", "place"])
+    assert np.allclose(pairs.similarity, from_cells.similarity, rtol=0, atol=1e-9, equal_nan=True)
+    found = pairs.groupby("emote").similarity.agg(list)
     assert set(found.index) == {emote for (emote,) in rows_of(data.emotes.select("emote"))}
     terms = vectors.toArrow().drop_null().to_pandas()
     words = np.stack(terms.vector[~terms.is_emote])
