@@ -23,6 +23,7 @@ from chatmood.llm.columns import literal_table, pack_rows, unpack_rows
 from chatmood.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
 from chatmood.llm.words import Fingerprints, words_of
 from chatmood.operators.joins import as_lookup
+from chatmood.operators.sampling import hash_sample
 from chatmood.scratch import materialize, release
 
 # Names of groups of people. Those of one line can stand for each other in a sentence.
@@ -82,7 +83,7 @@ class ToxicityModel:
 def sample_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text, toxic`` for at most ``max_examples`` labelled ids, found without shuffling the other texts."""
     judged = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
-    chosen = materialize(judged.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    chosen = materialize(hash_sample(judged, ["doc_id"], max_examples))
     return docs.select("doc_id", "text").join(as_lookup(chosen), "doc_id").select("text", "toxic")
 
 
@@ -96,7 +97,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     distinct = materialize(labelled.groupBy("text").agg(F.avg("toxic").alias("toxic")))
     # Only repeated ids can make more texts than ids were chosen.
     too_many = distinct.count() > training.max_examples
-    examples = distinct.orderBy(F.xxhash64("text")).limit(training.max_examples) if too_many else distinct
+    examples = hash_sample(distinct, ["text"], training.max_examples) if too_many else distinct
 
     features, evidence = _telling_features(examples, training.max_features)
     rows, toxic = _design_matrix(examples, features)

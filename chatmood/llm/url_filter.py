@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatmood.llm.columns import ascii_lower
+from chatmood.operators.sampling import hash_sample
 from chatmood.scratch import materialize, release
 from chatmood.session import shuffle_partitions
 
@@ -100,7 +101,7 @@ def _sweep(points: DataFrame, intervals: DataFrame) -> DataFrame:
 def _range_bounds(positions: DataFrame) -> list[str]:
     """SQL literals that cut ``key, row`` into one range per shuffle partition, from a sample of bounded size."""
     size = _SAMPLES_PER_RANGE * shuffle_partitions(positions.sparkSession)
-    sample = sorted(positions.orderBy(F.xxhash64("key", "row")).limit(size).collect())
+    sample = sorted(hash_sample(positions, ["key", "row"], size).collect())
     return [f"named_struct('key', X'{key.hex()}', 'row', {row}L)" for key, row in sample[::_SAMPLES_PER_RANGE][1:]]
 
 
