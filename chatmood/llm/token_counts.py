@@ -2,7 +2,8 @@
 
 The ledger is a journal of signed entries and a table of totals. A batch of changes retracts what
 the journal holds for the documents it names, adds their new counts, and moves the totals by the
-sum of those entries. No other document is counted again.
+sum of those entries. No other document is counted again. Now and then a commit also stores each
+document's balance, so that a batch reads the entries since then instead of the whole history.
 """
 
 import uuid
@@ -11,11 +12,14 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from chatmood.operators.joins import key_filter
 from chatmood.scratch import materialize, release
 from chatmood.sources import filesystem
 
+BALANCE_EVERY = 32
+
 _GROUP = ("source", "lang", "tokenizer")
 _TOTALS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bigint"
 _ENTRIES = f"doc_id bigint, {_TOTALS}"
@@ -44,11 +48,13 @@ class TokenLedger:
 
     Every attempt at a batch writes to a new folder, and takes effect only by creating one empty
     file under ``commits``. A failed attempt changes nothing, and nothing is ever overwritten.
+    Balances are stored once ``balance_every`` commits have piled up; the setting may change at any time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, balance_every: int = BALANCE_EVERY):
         self._spark = spark
         self._path = path.rstrip("/")
+        self._balance_every = balance_every
 
     def batch_ids(self) -> list[str]:
         """The batches committed so far, oldest first."""
@@ -70,39 +76,62 @@ class TokenLedger:
             return False
         attempt = _Commit(len(commits), uuid.uuid4().hex, batch_id)
         changes = materialize(changes.select(F.col("doc_id").cast("bigint"), *_GROUP, "n_tokens", "deleted"))
-        self._deltas(changes, commits).write.parquet(self._folder("entries", attempt))
+        balanced, since = self._split_at_balances(commits)
+        journal = self._read("balances", _ENTRIES, balanced[-1:]).union(self._read("entries", _ENTRIES, since))
+        _deltas(changes, journal if commits else None).write.parquet(self._folder("entries", attempt))
         release(changes)
 
-        deltas = self._read("entries", _ENTRIES, [attempt]).drop("doc_id")
-        totals = _net(self._read("totals", _TOTALS, commits[-1:]).unionByName(deltas), *_GROUP)
+        deltas = self._read("entries", _ENTRIES, [attempt])
+        totals = _net(self._read("totals", _TOTALS, commits[-1:]).unionByName(deltas.drop("doc_id")), *_GROUP)
         totals.write.parquet(self._folder("totals", attempt))
+        if len(since) + 1 >= self._balance_every:
+            _net(journal.union(deltas), "doc_id", *_GROUP).write.parquet(self._folder("balances", attempt))
         if self._commits() != commits:
             raise RuntimeError(f"Another writer has changed the ledger {self._path}; commit {batch_id} again.")
         name = f"{attempt.number}-{attempt.attempt}-{quote(batch_id, safe='')}"
         filesystem.create_file(self._spark, f"{self._path}/commits/{name}")
         return True
 
-    def _deltas(self, changes: DataFrame, commits: list[_Commit]) -> DataFrame:
-        live = changes.where("deleted IS NOT TRUE")
-        signed = live.select("doc_id", *_GROUP, F.lit(1).alias("n_docs"), F.zeroifnull("n_tokens").alias("n_tokens"))
-        if commits:
-            key = F.struct("doc_id", "tokenizer").alias("key")
-            named = changes.select(key)
-            journal = key_filter(named, ["key"])(self._read("entries", _ENTRIES, commits).select("*", key))
-            standing = journal.join(named.distinct(), "key", "semi")
-            signed = signed.union(standing.select("doc_id", *_GROUP, -F.col("n_docs"), -F.col("n_tokens")))
-        return _net(signed, "doc_id", *_GROUP)
+    def writer(self, stream_name: str, changes: DataFrame) -> DataStreamWriter:
+        """A writer that commits each micro-batch of a stream of changes once, however often Spark repeats it.
+
+        The stream's progress lies in the ledger's folder, so starting it again under its name resumes it.
+        """
+        sink = changes.writeStream.foreachBatch(lambda batch, number: self.commit(f"{stream_name}/{number}", batch))
+        return sink.option("checkpointLocation", f"{self._path}/streams/{quote(stream_name, safe='')}")
+
+    def _split_at_balances(self, commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
+        """The commits up to the last one that stored balances, and those after it."""
+        attempts = set(self._names("balances/*"))
+        cut = max((place for place, commit in enumerate(commits, 1) if commit.attempt in attempts), default=0)
+        return commits[:cut], commits[cut:]
+
+    def _names(self, pattern: str) -> list[str]:
+        paths = filesystem.glob(self._spark, f"{filesystem.glob_escape(self._path)}/{pattern}")
+        return [path.rpartition("/")[2] for path in paths]
 
     def _commits(self) -> list[_Commit]:
-        names = (path.rpartition("/")[2] for path in filesystem.glob(self._spark, f"{self._path}/commits/[0-9]*"))
-        fields = (name.split("-", 2) for name in names)
+        fields = (name.split("-", 2) for name in self._names("commits/[0-9]*"))
         return sorted(_Commit(int(number), attempt, unquote(batch_id)) for number, attempt, batch_id in fields)
 
     def _folder(self, table: str, commit: _Commit) -> str:
         return f"{self._path}/{table}/{commit.attempt}"
 
     def _read(self, table: str, schema: str, commits: list[_Commit]) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(self._folder(table, commit) for commit in commits))
+        folders = (filesystem.glob_escape(self._folder(table, commit)) for commit in commits)
+        return self._spark.read.schema(schema).parquet(*folders)
+
+
+def _deltas(changes: DataFrame, journal: DataFrame | None) -> DataFrame:
+    """The signed entries that take the documents which ``changes`` names from the ``journal`` to their new state."""
+    live = changes.where("deleted IS NOT TRUE")
+    signed = live.select("doc_id", *_GROUP, F.lit(1).alias("n_docs"), F.zeroifnull("n_tokens").alias("n_tokens"))
+    if journal is not None:
+        key = F.struct("doc_id", "tokenizer").alias("key")
+        named = changes.select(key)
+        standing = key_filter(named, ["key"])(journal.select("*", key)).join(named.distinct(), "key", "semi")
+        signed = signed.union(standing.select("doc_id", *_GROUP, -F.col("n_docs"), -F.col("n_tokens")))
+    return _net(signed, "doc_id", *_GROUP)
 
 
 def _net(entries: DataFrame, *key: str) -> DataFrame:

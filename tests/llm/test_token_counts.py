@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -11,7 +12,7 @@ from chatmood.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from chatmood.llm.token_counts import TokenLedger, deletes, upserts
 from chatmood.llm.tokens import count_tokens, tokenizer_file
 from chatmood.sources import filesystem
-from tests.helpers import assert_rows, file_states, frame
+from tests.helpers import arrow_table, assert_rows, file_states, frame
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 
 COUNTED = "doc_id bigint, source string, lang string, n_tokens bigint"
@@ -25,8 +26,10 @@ def recount(rows):
     return [(*group, n_docs[group], n_tokens[group]) for group in n_docs]
 
 
-def test_totals_follow_random_inserts_revisions_and_deletes(spark, tmp_path):
-    draw, ledger, state = random.Random(1), TokenLedger(spark, str(tmp_path)), {"v1": [], "v2": []}
+@pytest.mark.parametrize("balance_every", [2, 32])
+def test_totals_follow_random_inserts_revisions_and_deletes(spark, tmp_path, balance_every):
+    draw, state = random.Random(1), {"v1": [], "v2": []}
+    ledger = TokenLedger(spark, str(tmp_path / "tokens [new]"), balance_every)
     choices = [None, *range(25)], ["web", "books", None], ["en", None], [None, 0, 7, 10**12]
     assert_rows(ledger.totals(), [])
     for batch, version in enumerate(["v1", "v2", "v1", "v1"]):
@@ -53,6 +56,39 @@ def test_a_batch_counts_once_despite_failures_and_replays(spark, tmp_path):
     assert_rows(ledger.totals(), [("web", "de", "v1", 1, 8)])
 
 
+def test_a_batch_reads_the_last_committed_balances_and_no_older_entries(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path), balance_every=2)
+    versions = [upserts(frame(spark, COUNTED, [(1, "web", "en", count)]), "v1") for count in (1, 20, 300, 4000)]
+    ledger.commit("first", versions[0])
+    with patch.object(filesystem, "create_file", side_effect=OSError("made up for the test")), pytest.raises(OSError):
+        ledger.commit("lost", versions[1])
+    ledger.commit("second", versions[2])
+    for old_entries in tmp_path.glob("entries/*/*.parquet"):
+        old_entries.write_text("corrupted on purpose for the test")
+    ledger.commit("third", versions[3])
+    assert_rows(ledger.totals(), [("web", "en", "v1", 1, 4000)])
+
+
+def test_a_stream_resumes_without_counting_a_repeated_batch_twice(spark, tmp_path):
+    ledger, arrivals = TokenLedger(spark, str(tmp_path / "ledger")), tmp_path / "arrivals"
+    arrivals.mkdir()
+    changes, commit = upserts(spark.readStream.schema(COUNTED).parquet(str(arrivals)), "v1"), ledger.commit
+
+    def deliver(name, rows):
+        pq.write_table(arrow_table(COUNTED, rows), arrivals / name)
+        ledger.writer("crawl", changes).trigger(availableNow=True).start().awaitTermination()
+
+    def commit_and_crash(*batch):
+        commit(*batch)
+        raise OSError("made up for the test")
+
+    with patch.object(ledger, "commit", commit_and_crash), pytest.raises(Exception, match="made up for the test"):
+        deliver("a.parquet", [(1, "web", "en", 5), (2, "web", "en", 7)])
+    deliver("b.parquet", [(1, "web", "de", 8)])
+    assert ledger.batch_ids() == ["crawl/0", "crawl/1"]
+    assert_rows(ledger.totals(), [("web", "en", "v1", 1, 7), ("web", "de", "v1", 1, 8)])
+
+
 def test_odd_texts_are_counted_under_each_tokenizer(spark, tmp_path):
     rows = [(number, f"source{number % 2}", "en", text) for number, text in enumerate([*ODD_TEXTS, "long " * 200_000])]
     docs = with_clashes(frame(spark, "doc_id bigint, source string, lang string, text string", rows))
