@@ -16,6 +16,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
+PADDING = 0
 TOXIC_SCORE = 0.5
 
 URL_RULES = (
@@ -50,6 +51,12 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.place_pieces(summed, SEQUENCE_TOKENS)
 
 
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The sequences of ``packing_plan`` with their padded ids: ``sequence_id, doc_ids, lengths, input_ids``."""
+    pieces = packing.cut_pieces(documents, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.assemble(packing.place_pieces(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS, PADDING)
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
