@@ -4,13 +4,21 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that its predecessor kept. The filters come first, so that deduplication and tokenization
 see less text. All stages but the last return the columns that they were given, whatever their names,
 and every stage turns an empty table into an empty one.
+
+``run`` returns the packing plan. ``build``, or this file as a script, keeps the documents after each
+stage and the sequences themselves, and resumes after a stop.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmood.llm import exact_dedup, near_dedup, quality, queries, toxicity
 from chatmood.scratch import materialize, release
+from chatmood.session import build_session
+from chatmood.sources import filesystem
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +63,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
+    """Store each filter's documents and the padded ``sequences`` below ``output_dir``, and return their folders.
+
+    Every attempt at a stage writes a new folder, and nothing is overwritten or removed. A stage that
+    has a finished one is skipped, so give each input an ``output_dir`` of its own.
+    """
+    steps = [*STAGES[:-1], ("sequences", lambda spark, docs, sf_dir: queries.training_sequences(docs))]
+    docs, folders = queries.read_table(spark, sf_dir, "documents"), {}
+    for name, step in steps:
+        parent = f"{output_dir.rstrip('/')}/{name}"
+        if finished := filesystem.glob(spark, f"{filesystem.glob_escape(parent)}/*.finished"):
+            folders[name] = f"{parent}/{min(finished).rpartition('/')[2].removesuffix('.finished')}"
+        else:
+            folders[name] = f"{parent}/{uuid.uuid4().hex}"
+            step(spark, docs, sf_dir).write.parquet(folders[name])
+            filesystem.create_file(spark, f"{folders[name]}.finished")
+        docs = spark.read.parquet(filesystem.glob_escape(folders[name]))
+    return folders
+
+
+def main() -> None:
+    """Run ``build`` from the command line, and print each stage's row count and folder."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="folder for the results; name it again to resume")
+    arguments = parser.parse_args()
+    spark = build_session()
+    for name, folder in build(spark, arguments.data_dir, arguments.output_dir).items():
+        print(name, spark.read.parquet(filesystem.glob_escape(folder)).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
