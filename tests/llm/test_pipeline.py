@@ -1,9 +1,14 @@
 """The stages of the corpus pipeline, on a corpus with a planted case for each. All texts are made up for the tests."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from chatmood.llm import near_dedup, quality, queries
+from chatmood.llm.tokens import tokenizer_file
 from chatmood.scratch import materialize
 from tests.helpers import arrow_table, frame, rows_of
 from tests.llm.corpus import prose, with_clashes
@@ -56,6 +61,26 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, data_dir, monkeypa
     assert [doc_id for doc_id, start, *_ in pieces if start == 0] == list(CLEAN)
 
 
+def test_a_stopped_build_resumes_and_its_sequences_hold_the_clean_texts(spark, data_dir, tmp_path):
+    output_dir, stop = str(tmp_path / "corpus [v1]"), OSError("made up for the test")
+    with patch.object(near_dedup, "drop_near_copies", side_effect=stop), pytest.raises(OSError):
+        corpus_pipeline.build(spark, data_dir, output_dir)
+    with patch.object(quality, "drop_low_quality", side_effect=stop):
+        folders = corpus_pipeline.build(spark, data_dir, output_dir)
+
+    tokenizer, pieces = Tokenizer.from_file(str(tokenizer_file(queries.BYTE_TOKENIZER))), {}
+    for _, doc_ids, lengths, ids in rows_of(pq.read_table(folders["sequences"])):
+        assert len(ids) == 2048 or len(ids).bit_count() == 1
+        for doc_id, length in zip(doc_ids, lengths, strict=True):
+            pieces.setdefault(doc_id, []).append(list(ids[:length]))
+            ids = ids[length:]
+        assert set(ids) <= {queries.PADDING}
+    assert set(pieces) == set(CLEAN)
+    for doc_id, text in CLEAN.items():
+        ids = [*tokenizer.encode(text.removesuffix(FOOTER), add_special_tokens=False).ids, queries.END_OF_DOCUMENT]
+        assert sorted(pieces[doc_id]) == sorted(ids[start : start + 2048] for start in range(0, len(ids), 2048))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_without_documents(spark, data_dir, name, stage):
     assert materialize(stage(spark, frame(spark, DOCUMENTS, []), data_dir)).isEmpty(), name
