@@ -8,7 +8,8 @@
 4. Every candidate pair is first estimated from its sketches by joint likelihood. Only pairs that
    may reach the threshold fetch their full sets, which decide.
 
-Groups are the connected components of the confirmed links.
+Groups are the connected components of the confirmed links. A large group makes its set, buckets,
+hub and shingles hot keys, so the joins on those are salted.
 """
 
 import hashlib
@@ -25,7 +26,7 @@ from chatmood.llm.batches import annotate, bytes_and_offsets, list_array, map_sl
 from chatmood.llm.survivors import row_key, survivors
 from chatmood.llm.words import shingle_sets
 from chatmood.operators.components import connected_components
-from chatmood.operators.joins import as_lookup, key_filter, splittable
+from chatmood.operators.joins import HotKeys, as_lookup, fits_broadcast, key_filter
 from chatmood.scratch import materialize, release
 
 _ESTIMATE_MISS_CHANCE = 1e-7
@@ -74,14 +75,14 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     components = connected_components(links.union(same_set), "node", "other")
     grouped = sketches.join(as_lookup(components), "node", "left").select(
-        "row_key", "n_shingles", F.coalesce("component", "node").alias("group")
+        "node", "row_key", "n_shingles", F.coalesce("component", "node").alias("group")
     )
     grouped = materialize(grouped)
     release(sketches, same_set, links, components)
 
     smallest = grouped.groupBy("group").agg(F.min("row_key.doc_id").alias("component_id"))
     kept = F.col("component_id").eqNullSafe(F.col("row_key.doc_id"))
-    return grouped.join(splittable(smallest), "group").withColumn("kept", kept)
+    return HotKeys(grouped, "group").join(grouped, smallest, "node").withColumn("kept", kept)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -98,7 +99,7 @@ def _same_set_links(sketches: DataFrame) -> DataFrame:
     """A link from each node to the first ``other`` with the same non-empty set."""
     nodes = sketches.where("n_shingles > 0").select("node", "set_digest")
     sets = nodes.groupBy("set_digest").agg(F.min("node").alias("other"), F.count("*").alias("n_nodes"))
-    links = nodes.join(splittable(sets.where("n_nodes > 1")), "set_digest")
+    links = HotKeys(nodes, "set_digest").join(nodes, sets.where("n_nodes > 1"), "node")
     return links.where("node != other").select("node", "other")
 
 
@@ -111,17 +112,18 @@ def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     standings = nodes.select("node", "standing")
 
     hubs = members.join(standings, "node").groupBy("bucket").agg(F.max("standing")["node"].alias("other"))
-    spokes = materialize(members.join(splittable(hubs), "bucket").where("node != other").drop("n_members"))
-    hub_links = materialize(_confirm(spokes.select("node", "other"), nodes, sets, similarity))
+    hot_buckets = HotKeys(members, "bucket")
+    spokes = materialize(hot_buckets.join(members, hubs, "node").where("node != other").drop("n_members"))
+    hub_links = _confirm(spokes.select("node", "other"), nodes, sets, similarity)
 
     # Nodes of one camp are connected already: they are its leader or are linked to it.
-    joined = hub_links.join(standings.withColumnRenamed("node", "other"), "other").select("node", "standing")
+    joined = hub_links.select("node", "other_standing")
     camps = standings.union(joined).groupBy("node").agg(F.max("standing").alias("camp"))
-    unsettled = materialize(sets.join(_in_divided_buckets(spokes.join(camps, "node")), "node"))
+    unsettled = materialize(sets.join(_in_divided_buckets(spokes.join(camps, "node"), hot_buckets), "node"))
     prefixes = materialize(_prefixes(unsettled, similarity.percent))
     other_links = _confirm(_pairs_across_camps(prefixes, similarity.percent), nodes, sets, similarity)
-    links = materialize(hub_links.union(other_links))
-    release(members, nodes, sets, spokes, hub_links, unsettled, prefixes)
+    links = materialize(hub_links.union(other_links).select("node", "other"))
+    release(members, nodes, sets, spokes, hub_links, unsettled, prefixes, other_links)
     return links
 
 
@@ -132,7 +134,10 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
     entries = bands.select("node", bucket.alias("bucket"))
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
-    members = materialize(entries.join(as_lookup(shared), "bucket"))
+    if fits_broadcast(shared):
+        members = materialize(entries.join(F.broadcast(shared), "bucket"))
+    else:
+        members = materialize(HotKeys(entries, "bucket").join(entries, shared, "node"))
     release(shared)
     return members
 
@@ -156,8 +161,11 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct ``pairs`` that pass the estimate from their sketches and then the test on their full sets."""
-    sizes = ("n_shingles", "other_n_shingles")
+    """A stored table of ``node, other, other_standing`` for the distinct ``pairs`` that are similar.
+
+    A pair must pass the estimate from its sketches, and then the test on its full sets.
+    """
+    link, sizes = ("node", "other", "other_standing"), ("n_shingles", "other_n_shingles")
 
     def plausible(part: pa.RecordBatch) -> dict:
         registers = (
@@ -166,26 +174,29 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity:
         )
         joint = setsketch.JointLikelihood(*registers, *(part[name].to_numpy() for name in sizes))
         passed = joint.may_reach(similarity.percent / 100, _ESTIMATE_MISS_CHANCE)
-        return {name: part[name].filter(passed) for name in ("node", "other")}
+        return {name: part[name].filter(passed) for name in link}
+
+    def with_both_ends(ends: DataFrame, facts: DataFrame) -> DataFrame:
+        others = facts.toDF("other", *(f"other_{name}" for name in facts.columns[1:]))
+        return hot_others.join(ends.join(facts, "node"), others, "node")
 
-    sketched = _with_both_ends(pairs.distinct(), sketches.select("node", "n_shingles", "registers"))
+    pairs = materialize(pairs.distinct())
+    hot_others = HotKeys(pairs, "other")
+    sketched = with_both_ends(pairs, sketches.select("node", "standing", "n_shingles", "registers"))
     comparable = sketched.where(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
-    likely = map_slices(comparable, plausible, "node bigint, other bigint", by="registers")
+    likely = map_slices(comparable, plausible, comparable.select(*link).schema, by="registers")
 
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
     similar = (100 + similarity.percent) * common >= similarity.percent * (F.col("size") + F.col("other_size"))
-    return _with_both_ends(likely, sets).where(similar).select("node", "other")
-
-
-def _with_both_ends(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    others = facts.toDF("other", *(f"other_{name}" for name in facts.columns[1:]))
-    return pairs.join(facts, "node").join(others, "other")
+    confirmed = materialize(with_both_ends(likely, sets).where(similar).select(*link))
+    release(pairs)
+    return confirmed
 
 
-def _in_divided_buckets(spokes: DataFrame) -> DataFrame:
+def _in_divided_buckets(spokes: DataFrame, hot_buckets: HotKeys) -> DataFrame:
     """``node, camp`` of the spokes that share a bucket with a spoke of another camp."""
     camps = spokes.groupBy("bucket").agg((F.min("camp.node") != F.max("camp.node")).alias("divided"))
-    return spokes.join(splittable(camps.where("divided")), "bucket", "semi").select("node", "camp").distinct()
+    return hot_buckets.join(spokes, camps.where("divided"), "node", "semi").select("node", "camp").distinct()
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -200,7 +211,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("frequency"), (F.min("leader") != F.max("leader")).alias("crosses")
     )
     overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")).cast("bigint")
-    bounded = postings.join(splittable(spread.where("crosses")), "shingle").withColumn("overlap", overlap)
+    crossing = HotKeys(postings, "shingle").join(postings, spread.where("crosses"), "node")
+    bounded = crossing.withColumn("overlap", overlap)
     largest_partner = F.expr(f"overlap * {100 + percent} div {percent} - size").alias("largest_partner")
     prefixes = bounded.join(sets.drop("shingles"), "node").where(f"100 * overlap >= {percent} * size")
     return prefixes.select("shingle", "node", "camp", "size", largest_partner, "parity")
@@ -215,7 +227,7 @@ def _pairs_across_camps(prefixes: DataFrame, percent: int) -> DataFrame:
     offers = prefixes.groupBy("shingle", F.col("size").alias("other_size")).agg(
         F.max("camp").alias("best_camp"), F.max("largest_partner").alias("best_bound")
     )
-    probes = prefixes.join(splittable(offers), "shingle").where(
+    probes = HotKeys(prefixes, "shingle").join(prefixes, offers, "node").where(
         "camp < best_camp AND other_size <= largest_partner AND size <= best_bound"
     )
     others = prefixes.toDF("shingle", "other", "other_camp", "other_size", "other_bound", "other_parity")
