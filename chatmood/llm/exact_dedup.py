@@ -3,8 +3,8 @@
 Texts are equal if they are identical once each run of ASCII white space is one space; a null text
 is empty. A text whose digest occurs once is unique and never leaves its scan. The others are
 combined three times, each time on their full content: within each task, within salted digest
-groups, and across the salts. A text with a third of all rows thus reaches its last task as at most
-``salts`` rows, and two texts that share a digest are still told apart.
+groups, and across the salts. A text with a third of all rows thus leaves each task once and reaches
+its last task as at most ``salts`` rows, and two texts that share a digest are still told apart.
 """
 
 from collections.abc import Callable
@@ -71,14 +71,18 @@ def _with_content(texts: DataFrame, digest: Digest) -> DataFrame:
     return texts.select("row_key", content.alias("content")).withColumn("digest", digest(F.col("content")))
 
 
+def _salt_winners(contents: DataFrame, salts: int) -> DataFrame:
+    """One row per content and salt. The map side is the local deduplication, and the reduce side the salted merge.
+
+    All rows of a task share a salt. One drawn per row would keep the task's own copies from meeting.
+    """
+    salted = contents.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "salt", "content")
+    return salted.agg(F.min("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+
+
 def _combine(contents: DataFrame, salts: int) -> DataFrame:
     """One row per distinct content. The content itself is kept only where its digest has several variants."""
-    salt = F.pmod(F.xxhash64("row_key"), F.lit(salts)).alias("salt")
-    # The map side of this aggregation is the local deduplication, and its reduce side the salted merge.
-    salt_winners = contents.groupBy("digest", salt, "content").agg(
-        F.min("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    groups = salt_winners.repartition("digest").groupBy("digest", "content").agg(
+    groups = _salt_winners(contents, salts).repartition("digest").groupBy("digest", "content").agg(
         F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
     )
     same_digest = Window.partitionBy("digest")

@@ -48,6 +48,12 @@ def test_contents_are_combined_before_the_salted_and_the_global_shuffle(spark):
     assert re.search(r"(?s)hashpartitioning\(digest#\d+, \d.*hashpartitioning\(digest[^\n]*content.*partial_min", plan)
 
 
+@pytest.mark.parametrize(("salts", "winners"), [(64, [(0, 100), (100, 100), (200, 100)]), (2, [(0, 200), (100, 100)])])
+def test_a_hot_text_leaves_each_task_once(spark, salts, winners):
+    rows = spark.range(300, numPartitions=3).selectExpr("struct(id AS doc_id) AS row_key", "'d' digest", "'c' content")
+    assert_rows(exact_dedup._salt_winners(rows, salts).select("keep_id", "group_size"), winners)
+
+
 def test_exactly_one_row_of_each_text_survives(spark):
     rows = [(3, "a  b"), (2, "a b"), (2, "a b"), (2, "a b"), (3, "c"), (None, "d"), (None, "d"), (5, None), (6, "")]
     kept = exact_dedup.drop_copies(with_clashes(documents(spark, rows)))
