@@ -4,6 +4,7 @@ Such a table is broadcast only after it has been measured. Beyond the limit it i
 shuffle, in which adaptive execution splits the partitions of hot keys. Where most rows have no
 partner, a Bloom filter of bounded size keeps them out of that shuffle. Where hot keys are the
 normal case, ``HotKeys`` salts them, which works whatever their bytes and the session's settings.
+``join_lookup`` chooses between the broadcast and the salted join.
 """
 
 import math
@@ -97,18 +98,31 @@ class HotKeys:
             hot = shares.select(key, F.ceil(F.col("_shares") * _SALTS_PER_SHARE).alias("_salts")).limit(width).toArrow()
             self._salts = F.broadcast(rows.sparkSession.createDataFrame(hot)) if len(hot) else None
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner", hint: str | None = None
+    ) -> DataFrame:
         """The inner, left, semi or anti join of ``rows`` to a ``lookup`` that has few rows for each key.
 
         A row of a hot key takes its salt from ``spread_by``, and its partners are repeated for each salt.
         """
-        if self._salts is None:
-            return rows.join(lookup, self._key, how)
-        rows, lookup = (side.join(self._salts, self._key, "left") for side in (rows, lookup))
-        n_salts = F.coalesce("_salts", F.lit(1))
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts)).drop("_salts")
-        repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_salts")
-        return salted.join(repeated, [self._key, "_salt"], how).drop("_salt")
+        key = [self._key]
+        if self._salts is not None:
+            rows, lookup = (side.join(self._salts, self._key, "left") for side in (rows, lookup))
+            n_salts = F.coalesce("_salts", F.lit(1))
+            rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), n_salts)).drop("_salts")
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_salts")
+            key.append("_salt")
+        return rows.join(lookup.hint(hint) if hint else lookup, key, how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a stored ``lookup`` with few rows for each ``key``: by broadcast if it fits, else with hot keys salted.
+
+    The salt comes from the number of the task that holds a row, so even identical rows are spread.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return HotKeys(rows, key).join(rows, lookup, F.spark_partition_id(), how, hint="merge")
 
 
 def key_filter(
