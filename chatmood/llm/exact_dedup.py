@@ -5,6 +5,7 @@ is empty. A text whose digest occurs once is unique and never leaves its scan. T
 combined three times, each time on their full content: within each task, within salted digest
 groups, and across the salts. A text with a third of all rows thus leaves each task once and reaches
 its last task as at most ``salts`` rows, and two texts that share a digest are still told apart.
+The verdicts return to the rows by a broadcast where they fit one, and by a salted join beyond.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatmood.llm.survivors import row_key, survivors
-from chatmood.operators.joins import as_lookup, key_filter
+from chatmood.operators.joins import join_lookup, key_filter
 from chatmood.scratch import materialize, release
 
 SALTS = 64
@@ -49,13 +50,13 @@ def _verdicts(docs: DataFrame, salts: int, digest: Digest) -> DataFrame:
     texts = docs.select(row_key(docs).alias("row_key"), "text")
     digests = materialize(_with_content(texts, digest).drop("content"))
     repeated = materialize(digests.groupBy("digest").count().where("count > 1").select("digest"))
-    suspects = materialize(digests.join(as_lookup(repeated), "digest", "semi").select("row_key"))
+    suspects = materialize(join_lookup(digests, repeated, "digest", "semi").select("row_key"))
     contents = _with_content(key_filter(suspects, ["row_key"])(texts), digest)
     groups = materialize(_combine(contents, salts))
     release(repeated)
 
     # A digest that has proved to stand for one content can assign its rows on its own.
-    assigned = digests.join(as_lookup(groups.where("content IS NULL").drop("content")), "digest", "left")
+    assigned = join_lookup(digests, groups.where("content IS NULL").drop("content"), "digest", "left")
     collided = groups.where("content IS NOT NULL")
     if not collided.isEmpty():
         by_content = contents.join(collided, ["digest", "content"]).drop("content")

@@ -26,7 +26,7 @@ from chatmood.llm.batches import annotate, bytes_and_offsets, list_array, map_sl
 from chatmood.llm.survivors import row_key, survivors
 from chatmood.llm.words import shingle_sets
 from chatmood.operators.components import connected_components
-from chatmood.operators.joins import HotKeys, as_lookup, fits_broadcast, key_filter
+from chatmood.operators.joins import HotKeys, as_lookup, join_lookup, key_filter
 from chatmood.scratch import materialize, release
 
 _ESTIMATE_MISS_CHANCE = 1e-7
@@ -121,9 +121,10 @@ def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     camps = standings.union(joined).groupBy("node").agg(F.max("standing").alias("camp"))
     unsettled = materialize(sets.join(_in_divided_buckets(spokes.join(camps, "node"), hot_buckets), "node"))
     prefixes = materialize(_prefixes(unsettled, similarity.percent))
-    other_links = _confirm(_pairs_across_camps(prefixes, similarity.percent), nodes, sets, similarity)
+    probes = materialize(_probes(prefixes))
+    other_links = _confirm(_pairs_across_camps(probes, prefixes, similarity.percent), nodes, sets, similarity)
     links = materialize(hub_links.union(other_links).select("node", "other"))
-    release(members, nodes, sets, spokes, hub_links, unsettled, prefixes, other_links)
+    release(members, nodes, sets, spokes, hub_links, unsettled, prefixes, probes, other_links)
     return links
 
 
@@ -134,10 +135,7 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
     entries = bands.select("node", bucket.alias("bucket"))
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
-    if fits_broadcast(shared):
-        members = materialize(entries.join(F.broadcast(shared), "bucket"))
-    else:
-        members = materialize(HotKeys(entries, "bucket").join(entries, shared, "node"))
+    members = materialize(join_lookup(entries, shared, "bucket"))
     release(shared)
     return members
 
@@ -218,8 +216,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return prefixes.select("shingle", "node", "camp", "size", largest_partner, "parity")
 
 
-def _pairs_across_camps(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different camps whose prefixes meet within both size bounds, and whose parities are close.
+def _probes(prefixes: DataFrame) -> DataFrame:
+    """Where each node must look for partners: every ``offer`` of one of its prefix shingles at a size within reach.
 
     A node looks only towards camps of higher standing, and first at the sizes on offer there. The
     members of a large camp therefore never meet each other, nor outsiders that are out of reach.
@@ -230,8 +228,14 @@ def _pairs_across_camps(prefixes: DataFrame, percent: int) -> DataFrame:
     probes = HotKeys(prefixes, "shingle").join(prefixes, offers, "node").where(
         "camp < best_camp AND other_size <= largest_partner AND size <= best_bound"
     )
+    return probes.select(F.struct("shingle", "other_size").alias("offer"), "node", "camp", "size", "parity")
+
+
+def _pairs_across_camps(probes: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different camps whose prefixes meet within both size bounds, and whose parities are close."""
     others = prefixes.toDF("shingle", "other", "other_camp", "other_size", "other_bound", "other_parity")
+    others = others.withColumn("offer", F.struct("shingle", "other_size"))
     differing = " + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(_PARITY_WORDS))
     close = f"{100 + percent} * ({differing}) <= {100 - percent} * (size + other_size)"
-    pairs = probes.join(others, ["shingle", "other_size"])
+    pairs = HotKeys(probes, "offer").join(probes, others, "node")
     return pairs.where(f"camp < other_camp AND size <= other_bound AND {close}").select("node", "other")

@@ -2,7 +2,8 @@
 
 Menus, footers and notices are lines that many documents of one host share. A first scan counts the
 distinct documents per host and line, shuffling only hashes. A second one removes the lines that
-are above the limits, and rejects the documents that have too little left.
+are above the limits, and rejects the documents that have too little left. No text is shuffled while
+the hosts' lists of such lines fit a broadcast; beyond that, a large host is spread over many tasks.
 """
 
 from dataclasses import dataclass
@@ -11,13 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatmood.llm.batches import annotate, as_objects, texts_of
 from chatmood.llm.columns import pack_rows, unpack_rows
 from chatmood.llm.words import Fingerprints, words_of
-from chatmood.operators.joins import as_lookup, splittable
+from chatmood.operators.joins import join_lookup
 from chatmood.scratch import materialize, release
 
 SYMBOLS = b"#*$%&|<>"
@@ -59,16 +60,17 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", limits: QualityLimi
         lines = (text.split("\n") for text in as_objects(texts_of(part)))
         return {"line_hashes": [sorted(set(map(_line_hash, own)) - {None}) for own in lines]}
 
-    texts = docs.select(docs[host].alias("host"), "text")
+    texts = docs.select(_host_key(docs[host]), "text")
     documents = materialize(annotate(texts, compute, "line_hashes array<bigint>", drop=["text"]).distinct())
-    hosts = documents.groupBy(F.col("host").alias("counted_host")).agg(F.count("*").alias("host_documents"))
-    postings = documents.select("host", F.explode("line_hashes").alias("line_hash"))
-    counts = postings.groupBy("host", "line_hash").agg(F.count("*").alias("n_documents"))
-    common = counts.where(F.col("n_documents") > limits.line_documents)
-    common = common.join(splittable(hosts), F.col("host").eqNullSafe(F.col("counted_host")))
+    hosts = documents.groupBy("host_key").agg(F.count("*").alias("host_documents"))
+    hosts = materialize(hosts.where(F.col("host_documents") > limits.line_documents))
+    postings = documents.select("host_key", F.explode("line_hashes").alias("line_hash"))
+    counts = postings.groupBy("host_key", "line_hash").agg(F.count("*").alias("n_documents"))
+    common = materialize(counts.where(F.col("n_documents") > limits.line_documents))
     is_widespread = F.col("n_documents") > limits.line_share * F.col("host_documents")
-    above = materialize(common.where(is_widespread).select(*counts.columns))
-    release(documents)
+    above = join_lookup(common, hosts, "host_key").where(is_widespread)
+    above = materialize(above.select("host_key.host", "line_hash", "n_documents"))
+    release(documents, hosts, common)
     return above
 
 
@@ -95,9 +97,12 @@ def judge_quality(docs: DataFrame, host: str = "source", limits: QualityLimits =
         return stats | verdicts | {"n_removed_lines": n_removed_lines, "n_clean_words": n_clean_words}
 
     # However large a host is, its list has at most the lines of 1 / line_share of its average documents.
-    by_host = boilerplate_lines(docs, host, limits).groupBy("host")
-    lists = as_lookup(materialize(by_host.agg(F.sort_array(F.collect_list("line_hash")).alias(lines_column))))
-    joined = docs.join(lists, docs[host].eqNullSafe(lists["host"]), "left").drop(lists["host"])
+    lines = boilerplate_lines(docs, host, limits)
+    by_host = lines.groupBy(_host_key(lines["host"]))
+    lists = materialize(by_host.agg(F.sort_array(F.collect_list("line_hash")).alias(lines_column)))
+    release(lines)
+    keyed = docs.select(_host_key(docs[host]), F.struct("*").alias("row"))
+    joined = join_lookup(keyed, lists, "host_key", "left").select("row.*", lines_column)
     return annotate(joined, compute, _VERDICTS, drop=["text", lines_column])
 
 
@@ -107,6 +112,11 @@ def drop_low_quality(docs: DataFrame, host: str = "source", limits: QualityLimit
     return unpack_rows(kept, "clean_text")
 
 
+def _host_key(host: Column) -> Column:
+    """The host in a struct, which joins on a null host too."""
+    return F.struct(host.alias("host")).alias("host_key")
+
+
 def _line_hash(line: str) -> int | None:
     """A signed 64-bit hash of the normalised line, or None for a blank one."""
     normalised = b" ".join(line.lower().encode().split())
