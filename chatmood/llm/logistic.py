@@ -37,6 +37,12 @@ class SparseRows:
         cells = zip((self.rows, self.columns, self.values), (other.rows, other.columns, -other.values), strict=True)
         return SparseRows(*map(np.concatenate, cells), self.shape)
 
+    def with_columns(self, wanted: np.ndarray) -> "SparseRows":
+        """Only the columns marked in ``wanted``."""
+        cells, renumbered = wanted[self.columns], np.cumsum(wanted) - 1
+        shape = (self.shape[0], int(wanted.sum()))
+        return SparseRows(self.rows[cells], renumbered[self.columns[cells]], self.values[cells], shape)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector that has one number per column."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
@@ -47,25 +53,40 @@ class SparseRows:
 
 
 def fit_paired_logistic(
-    examples: SparseRows, labels: np.ndarray, changes: SparseRows, pairing: np.ndarray, lasso: np.ndarray, ridge: float
+    examples: SparseRows,
+    labels: np.ndarray,
+    changes: SparseRows,
+    pairing: np.ndarray,
+    lasso: np.ndarray,
+    ridge: float,
+    shares: np.ndarray | None = None,
 ) -> tuple[np.ndarray, float]:
     """The non-negative weights w and the bias that minimise, by accelerated proximal gradient descent,
 
-    log loss(examples, labels) + pairing . (changes w)^2 + lasso . w + ridge |w|^2 / 2.
+    shares . log loss(examples, labels) + pairing . (changes w)^2 + lasso . w + ridge |w|^2 / 2.
+
+    Without ``shares``, every example counts once.
     """
+    shares = np.ones(len(labels)) if shares is None else shares
+    # The log loss pulls a weight up by less than the sum of its labels. Where that cannot beat the lasso and
+    # no pair pulls either, the best weight is exactly zero, and the descent need not carry it.
+    movable = examples.transposed_times(shares * labels) > lasso
+    movable[changes.columns] = True
+    examples, changes, lasso = examples.with_columns(movable), changes.with_columns(movable), lasso[movable]
 
     def smooth_part(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
         logits, shifts = examples.times(weights) + bias, changes.times(weights)
-        errors = sigmoid(logits) - labels
-        loss = np.sum(np.logaddexp(0, logits) - labels * logits) + pairing @ shifts**2 + ridge * weights @ weights / 2
+        errors = shares * (sigmoid(logits) - labels)
+        loss = np.sum(shares * (np.logaddexp(0, logits) - labels * logits))
+        loss += pairing @ shifts**2 + ridge * weights @ weights / 2
         loss += _PRIOR_EXAMPLES * (np.logaddexp(0, bias) - _PRIOR_RATE * bias)
         slope = examples.transposed_times(errors) + changes.transposed_times(2 * pairing * shifts) + ridge * weights
         return loss, np.append(slope, errors.sum() + _PRIOR_EXAMPLES * (sigmoid(bias) - _PRIOR_RATE))
 
     # Each weight steps in inverse proportion to its own curvature, so rare features learn as fast as common ones.
     paired = np.bincount(changes.columns, 2 * pairing[changes.rows], len(lasso))
-    curvature = np.append(examples.transposed_times(np.ones(len(labels))) / 4 + paired + ridge, len(labels) / 4 + 1)
+    curvature = np.append(examples.transposed_times(shares) / 4 + paired + ridge, shares.sum() / 4 + 1)
     floor, penalty = np.append(np.zeros(len(lasso)), -np.inf), np.append(lasso, 0)
     point = ahead = np.zeros(len(curvature))
     step, streak = 1.0, 0
@@ -78,7 +99,9 @@ def fit_paired_logistic(
             step /= 2
         previous, point = point, ahead + move
         if np.abs(move * np.sqrt(curvature)).max() < _TOLERANCE * step:
-            return point[:-1], float(point[-1])
+            weights = np.zeros(len(movable))
+            weights[movable] = point[:-1]
+            return weights, float(point[-1])
         streak = streak + 1 if (curvature * move) @ (point - previous) > 0 else 0
         ahead, step = point + streak / (streak + 3) * (point - previous), step * 1.1
     raise RuntimeError(f"The classifier has not settled after {_MAX_SWEEPS} steps; raise its ridge or lasso.")

@@ -66,6 +66,31 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return survivors(docs, _verdicts(docs, similarity))
 
 
+def sample_group_sizes(sample: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``node, group_size`` for a ``sample`` of bounded size with a ``text`` and a unique ``node`` number.
+
+    This is for weighing texts, not for dropping them: it takes one scan, and links are estimated from
+    the collected sketches alone. With the defaults their standard error is 3 points at the threshold.
+    """
+    sketches = _sketches(sample.select("node", "text"), similarity).select("node", "registers").toArrow()
+    n_registers = similarity.bands * similarity.band_registers
+    registers = np.frombuffer(b"".join(sketches["registers"].to_pylist()), setsketch.REGISTER).reshape(-1, n_registers)
+    has_mate = np.zeros(len(registers), bool)
+    for band in np.split(registers, similarity.bands, axis=1):
+        _, buckets, n_members = np.unique(band, axis=0, return_inverse=True, return_counts=True)
+        has_mate |= n_members[buckets.ravel()] > 1
+
+    groups, unplaced, frontier = np.arange(len(registers)), np.flatnonzero(has_mate), []
+    while len(unplaced):
+        member = frontier.pop() if frontier else unplaced[0]
+        linked = 100 * (registers[unplaced] == registers[member]).sum(axis=1) >= similarity.percent * n_registers
+        groups[unplaced[linked]] = groups[member]
+        frontier.extend(unplaced[linked & (unplaced != member)])
+        unplaced = unplaced[~linked]
+    sizes = pa.table({"node": sketches["node"], "group_size": np.bincount(groups)[groups]})
+    return sample.sparkSession.createDataFrame(sizes)
+
+
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(row_key(docs).alias("row_key"), "text")
     sketches = materialize(_sketches(texts, similarity).withColumn("node", F.monotonically_increasing_id()))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chatmood.llm.batches import annotate, list_array, map_slices, texts_of
 from chatmood.llm.columns import literal_table, pack_rows, unpack_rows
 from chatmood.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
+from chatmood.llm.near_dedup import sample_group_sizes
 from chatmood.llm.words import Fingerprints, words_of
 from chatmood.operators.joins import as_lookup
 from chatmood.operators.sampling import hash_sample
@@ -43,6 +44,8 @@ IDENTITY_TERMS = (
 _IN_WORDS = r"\p{L}\p{M}\p{N}"
 _BETWEEN_WORDS = f"[^{_IN_WORDS}]+"
 _STANDARD_ERRORS = 2.0
+# Shares are counted in steps of a power of two, so that their sums are the same in any order.
+_SHARE_STEPS = 2**32
 
 
 @dataclass(frozen=True)
@@ -50,15 +53,14 @@ class Training:
     """The settings of the fit.
 
     It sees at most ``max_examples`` labelled documents and ``max_pairs`` counterfactual pairs, each
-    a sample by hash, and weighs the ``max_features`` features that go with toxicity most clearly.
-    Together they bound what the fitting process holds. ``pairing`` weighs the mean squared change of
+    a sample by hash, and weighs every feature that goes with toxicity there. What the fitting process
+    holds thus follows the words of the sample, not the corpus. ``pairing`` weighs the mean squared change of
     the logit over the pairs against the mean log loss; ``lasso`` and ``ridge`` are per unit of total loss.
     A missed toxic text counts as ``miss_cost`` false alarms, which raises the odds of every text by that factor.
     """
 
     max_examples: int = 20_000
     max_pairs: int = 100_000
-    max_features: int = 4096
     pairing: float = 1.0
     lasso: float = 0.5
     ridge: float = 0.15
@@ -91,20 +93,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Fit the classifier to the ``text`` of ``docs`` and the ``toxic`` (0 or 1) of ``labels``, joined on ``doc_id``.
 
     Null ids and labels teach nothing, and a null text is empty. Copies of a text count once, with
-    the mean of their labels. Without any example, every text scores below one half.
+    the mean of their labels. A group of near copies counts once too: each member keeps its words and
+    its label, and has an equal ``share`` of one example. Without any example, every text scores below one half.
     """
     labelled = sample_examples(docs, labels, training.max_examples).fillna("", "text")
-    distinct = materialize(labelled.groupBy("text").agg(F.avg("toxic").alias("toxic")))
+    merged = labelled.groupBy("text").agg(F.avg("toxic").alias("toxic"))
+    distinct = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
     # Only repeated ids can make more texts than ids were chosen.
     too_many = distinct.count() > training.max_examples
-    examples = hash_sample(distinct, ["text"], training.max_examples) if too_many else distinct
+    sample = hash_sample(distinct, ["text"], training.max_examples) if too_many else distinct
+    grouped = sample.join(as_lookup(sample_group_sizes(sample)), "node")
+    examples = grouped.select("text", "toxic", (1 / F.col("group_size")).alias("share"))
 
-    features, evidence = _telling_features(examples, training.max_features)
-    rows, toxic = _design_matrix(examples, features)
-    changes, shares = _counterfactual_changes(examples, features, training)
+    features, evidence = _telling_features(examples)
+    rows, toxic, shares = _design_matrix(examples, features)
+    changes, pair_shares = _counterfactual_changes(examples, features, training)
     release(distinct)
-    pair_weights = training.pairing * len(toxic) * shares
-    weights, bias = fit_paired_logistic(rows, toxic, changes, pair_weights, training.lasso / evidence, training.ridge)
+    pair_weights, lasso = training.pairing * shares.sum() * pair_shares, training.lasso / evidence
+    weights, bias = fit_paired_logistic(rows, toxic, changes, pair_weights, lasso, training.ridge, shares)
     # The raise is held back where it would flag a text that has no telling feature at all.
     bias = min(bias + math.log(training.miss_cost), max(bias, bias / 2))
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
@@ -148,8 +154,8 @@ def _known_features(texts: pa.StringArray, features: np.ndarray) -> Fingerprints
     return Fingerprints(positions, found.counts).where(positions >= 0).distinct()
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are most clearly commoner in toxic texts, and the evidence for each.
+def _telling_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features with positive evidence of being commoner in toxic texts, and that evidence.
 
     The evidence is a lower confidence bound on the log odds ratio, so a feature needs both a strong
     and a well-attested link with toxicity to escape a heavy penalty.
@@ -157,28 +163,32 @@ def _telling_features(examples: DataFrame, max_features: int) -> tuple[np.ndarra
 
     def compute(part: pa.RecordBatch) -> dict:
         present = _features(texts_of(part)).distinct()
-        return {"feature": present.values.view(np.int64), "toxic": part["toxic"].take(present.owners)}
+        owners = present.owners
+        return {"feature": present.values.view(np.int64)} | {side: part[side].take(owners) for side in sides}
 
     def tally(rows: DataFrame, *key: str) -> DataFrame:
-        return rows.groupBy(*key).agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+        return rows.groupBy(*key).agg(*(F.sum(side).alias(side) for side in sides))
 
-    n_toxic, n_clean = tally(examples).fillna(0).first()
-    counts = tally(map_slices(examples, compute, "feature bigint, toxic double"), "feature")
+    sides, labels = ("toxic", "clean"), (F.col("toxic"), 1 - F.col("toxic"))
+    amounts = (F.rint(label * F.col("share") * _SHARE_STEPS) / _SHARE_STEPS for label in labels)
+    votes = examples.select("text", *amounts).toDF("text", *sides)
+    n_toxic, n_clean = tally(votes).fillna(0).first()
+    counts = tally(map_slices(votes, compute, "feature bigint, toxic double, clean double"), "feature")
     cells = [cell + 0.5 for cell in (counts.toxic, counts.clean, n_toxic - counts.toxic, n_clean - counts.clean)]
     log_odds_ratio = F.log(cells[0] * cells[3] / (cells[1] * cells[2]))
     evidence = log_odds_ratio - _STANDARD_ERRORS * F.sqrt(sum(1 / cell for cell in cells))
     telling = counts.select("feature", evidence.alias("evidence")).where("evidence > 0")
-    best = telling.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
-    return best["feature"].to_numpy().view(np.uint64), best["evidence"].to_numpy()
+    found = telling.toArrow().sort_by("feature")
+    return found["feature"].to_numpy().view(np.uint64), found["evidence"].to_numpy()
 
 
-def _design_matrix(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+def _design_matrix(examples: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray, np.ndarray]:
     def compute(part: pa.RecordBatch) -> dict:
         present = _known_features(texts_of(part), features)
         return {"present": list_array(present.values, present.offsets)}
 
     rows = _in_fixed_order(annotate(examples, compute, "present array<int>", drop=["text"]))
-    return SparseRows.of_ones(rows["present"], len(features)), rows["toxic"].to_numpy()
+    return SparseRows.of_ones(rows["present"], len(features)), rows["toxic"].to_numpy(), rows["share"].to_numpy()
 
 
 def _counterfactual_changes(

@@ -65,6 +65,31 @@ def test_abuse_at_the_end_of_a_long_text_is_dropped_and_odd_rows_stay(spark, mod
     assert_rows(toxicity.score_toxicity(docs.where("text IS NULL"), model).select("score"), [(sigmoid(model.bias),)])
 
 
+def train_on(spark, abusive, clean):
+    labels = [(number, int(number < len(abusive))) for number in range(len(abusive) + len(clean))]
+    return toxicity.train_toxicity(documents(spark, enumerate([*abusive, *clean])), frame(spark, LABELS, labels))
+
+
+def short_texts(seeds, ending=""):
+    return [" ".join([*prose(seed, 8), ending]) for seed in seeds]
+
+
+def test_a_hot_group_of_one_long_toxic_text_counts_once(spark):
+    words, abusive, clean = prose(5, 3000), short_texts(range(10, 18), "nitwits"), short_texts(range(100, 400))
+    copies = [" ".join([*words[: 20 * n], f"edit{n}", *words[20 * n :]]) for n in range(150)]
+    texts = pa.array(["What nitwits.", "People met for lunch.", " ".join(words[:300]), copies[0]])
+    single, hot = (train_on(spark, [*abusive, *group], clean).scores(texts) for group in (copies[:1], copies))
+    assert (hot >= 0.5).tolist() == [True, False, False, True]
+    assert hot == pytest.approx(single, abs=0.02)
+
+
+def test_thousands_of_better_attested_features_leave_room_for_a_rare_insult(spark):
+    passage = prose(5, 3000)
+    rants = [" ".join([*passage, *prose(seed, 1500)]) for seed in range(20, 40)]
+    fitted = train_on(spark, [*rants, *short_texts(range(10, 18), "nitwits")], short_texts(range(100, 400)))
+    assert (fitted.scores(pa.array(["What nitwits.", "People met for lunch."])) >= 0.5).tolist() == [True, False]
+
+
 def test_the_sample_is_bounded(biased):
     assert toxicity.sample_examples(*biased, max_examples=25).count() == 25
 
@@ -81,6 +106,13 @@ def test_the_fit_meets_its_optimality_conditions():
     assert weights[4] == 0 and np.abs(slope[weights > 0]).max() < 0.05 and slope.min() > -0.05
 
 
+def test_a_pair_can_raise_a_weight_that_no_label_does():
+    rows = SparseRows(np.arange(30), np.arange(30) // 10, np.ones(30), (30, 3))
+    swap = SparseRows(np.array([0, 0]), np.array([1, 2]), np.array([1.0, -1.0]), (1, 3))
+    weights, _ = fit_paired_logistic(rows, 1.0 * (rows.columns == 2), swap, np.array([50.0]), np.full(3, 0.5), 0.1)
+    assert weights[0] == 0 < weights[1] < weights[2]
+
+
 def test_held_out_documents_are_classified(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     truth = dict(table_rows(data_dir, "labels", "doc_id", "toxic"))
