@@ -1,7 +1,7 @@
 """Turning raw logs into a stored table of parsed, pseudonymized and scored messages."""
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +65,7 @@ class MessageArchive:
         for files in batched(unfinished.toLocalIterator(prefetchPartitions=True), files_per_batch):
             names, uris = zip(*files, strict=True)
             batch = self._finished.next_batch()
-            counter = LineCounter(folder.lines(uris).drop("line_no"))
+            counter = LineCounter(folder.lines(chain.from_iterable(uris)).drop("line_no"))
             self._messages.write(batch, with_sentiment(extract_messages(counter.lines), scorer))
             finished = self._spark.createDataFrame(pa.table({"file_name": names}))
             self._finished.write(batch, finished.withColumn("load_run", F.lit(run)))

@@ -4,6 +4,10 @@ A carriage return inside a message must not cut it in two, so every reader here
 separator. Spark skips a file whose name starts with ``_`` or ``.`` without a word, so the readers
 refuse a folder that has one. Rename it, or store all names percent-escaped (``%5Fname.txt``) and
 pass ``escaped_names``; only then is a ``%`` in a name anything but itself.
+
+Among escaped names, a large log may be stored in parts, so that many tasks can write it. The files
+named by ``part_name`` follow the one with the plain name, if any, in the order of their numbers, and
+together they read as one file. All parts of a log must be there before the folder is read.
 """
 
 import re
@@ -22,6 +26,9 @@ LOG_SUFFIX = ".txt"
 # The marker and checksum files that Hadoop itself leaves in a folder.
 _BOOKKEEPING = re.compile(r"_SUCCESS|\..+\.crc")
 _NAMES_SHOWN = 20
+# "%pa" is no valid escape, so no escaped name starts like a part.
+_PART_MARK = "%part"
+_PART_PREFIX = f"^{_PART_MARK}([0-9]+)-"
 
 
 class HiddenLogFilesError(OSError):
@@ -45,13 +52,16 @@ class LogFolder:
         self._escaped_names = escaped_names
 
     def files(self) -> DataFrame:
-        """``file_name, uri`` for each file, empty ones included."""
+        """``file_name, uris`` for each file, empty ones included. Only a file stored in parts has several."""
         uri_name = F.substring_index("uri", "/", -1)
-        return self._own_rows(filesystem.input_files(self._text), F.col("uri"), uri_name).select("file_name", "uri")
+        stored = self._own_rows(filesystem.input_files(self._text), F.col("uri"), uri_name)
+        if not self._escaped_names:
+            return stored.select("file_name", F.array("uri").alias("uris"))
+        return stored.groupBy("file_name").agg(F.sort_array(F.collect_list("uri")).alias("uris"))
 
     def first_files(self, count: int) -> list[str]:
-        """The ``uri`` of the first files in code-point order of name."""
-        return [file.uri for file in self.files().orderBy("file_name").limit(count).collect()]
+        """All ``uris`` of the first files in code-point order of name."""
+        return [uri for file in self.files().orderBy("file_name").limit(count).collect() for uri in file.uris]
 
     def lines(self, uris: Iterable[str] | None = None) -> DataFrame:
         """``file_name, line_no, raw_line`` for each line of all files, or of just the given ones.
@@ -63,7 +73,8 @@ class LogFolder:
         if uris is not None:
             text = self._spark.read.text([filesystem.glob_escape(unquote(uri)) for uri in uris], lineSep="\n")
         text = self._own_rows(text, F.col("_metadata.file_path"), F.col("_metadata.file_name"))
-        return text.select("file_name", _line_order().alias("line_no"), F.col("value").alias("raw_line"))
+        line_no = _line_order(_part_number()) if self._escaped_names else _line_order()
+        return text.select("file_name", line_no.alias("line_no"), F.col("value").alias("raw_line"))
 
     def _own_rows(self, rows: DataFrame, uri: Column, uri_name: Column) -> DataFrame:
         named = rows.withColumn("file_name", _file_name(uri_name, self._escaped_names))
@@ -71,6 +82,11 @@ class LogFolder:
         return named.where(in_folder & F.col("file_name").endswith(self._suffix))
 
 
+def part_name(escaped_name: str, number: int) -> str:
+    """The name to store a part of a log under. Numbers may have gaps, and part 0 has the log's own name."""
+    return f"{_PART_MARK}{number}-{escaped_name}" if number else escaped_name
+
+
 def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader of new files. By default Spark would skip those a week older than the newest it has seen."""
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -100,11 +116,10 @@ def read_merged_logs(spark: SparkSession, path: str) -> DataFrame:
         nothing = spark.read.text(path).limit(0)
         return nothing.selectExpr("value AS channel", "0L AS line_position", "value AS log_line")
     stored = spark.read.schema("value string, channel string").text(path, lineSep="\n")
-    part_name = F.col("_metadata.file_name")
     lines = stored.select(
         # Spark reads an empty partition value back as null.
         F.coalesce("channel", F.lit("")).alias("channel"),
-        F.split_part(part_name, F.lit("-"), F.lit(2)).cast("int").alias("part"),
+        F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int").alias("part"),
         _line_order().alias("line_no"),
         F.col("value").alias("log_line"),
         "_metadata.file_size",
@@ -135,14 +150,21 @@ def _refuse_hidden_files(spark: SparkSession, path: str, suffix: str) -> None:
 def _file_name(uri_name: Column, escaped_names: bool) -> Column:
     """A file's name without the URI escapes that Spark adds, and on request without those it is stored with."""
     on_disk = _unescape(uri_name)
-    return F.when(uri_name.contains("%"), _unescape(on_disk) if escaped_names else on_disk).otherwise(uri_name)
+    name = _unescape(F.regexp_replace(on_disk, _PART_PREFIX, "")) if escaped_names else on_disk
+    return F.when(uri_name.contains("%"), name).otherwise(uri_name)
 
 
 def _unescape(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def _line_order() -> Column:
+def _part_number() -> Column:
+    uri_name = F.col("_metadata.file_name")
+    digits = F.when(uri_name.startswith("%"), F.regexp_extract(_unescape(uri_name), _PART_PREFIX, 1))
+    return F.zeroifnull(digits.try_cast("bigint")).alias("part")
+
+
+def _line_order(*leading: Column) -> Column:
     return F.struct(
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+        *leading, F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chatmood import scratch
 from chatmood.sources import filesystem, results, side_files, stored
-from chatmood.sources.logs import HiddenLogFilesError, LogFolder, stream_log_folder
+from chatmood.sources.logs import HiddenLogFilesError, LogFolder, part_name, stream_log_folder
 from tests.helpers import assert_rows, frame, rows_of, write_files
 
 
@@ -47,6 +47,16 @@ def test_names_are_taken_as_they_stand(spark, tmp_path):
         assert_rows(lines.drop("line_no"), zip(names, names, strict=True))
 
 
+def test_a_log_stored_in_parts_reads_as_one_file(spark, tmp_path):
+    parts = {part_name("%5Fa.txt", number): f"{number}a\n{number}b\n" for number in (0, 2, 10)}
+    logs = write_files(tmp_path, parts | {"%25part1-b.txt": "no part", "b.txt": "last"})
+    folder = LogFolder(spark, logs, escaped_names=True)
+    assert file_names(folder) == ["%part1-b.txt", "_a.txt", "b.txt"]
+    lines = folder.lines(folder.first_files(2)).orderBy("file_name", "line_no").collect()
+    assert [line.raw_line for line in lines] == ["no part", "0a", "0b", "2a", "2b", "10a", "10b"]
+    assert len(set(file_names(LogFolder(spark, logs)))) == 5
+
+
 def test_files_that_spark_would_skip_are_refused_by_name(spark, tmp_path):
     write_files(tmp_path / "_folder.txt", {})
     logs = write_files(tmp_path, {"a-1.txt": "read", "_SUCCESS": "", "_notes.md": "no log"})
