@@ -107,3 +107,48 @@ def test_neighbours_share_the_mood_of_their_emote(spark, medium_dir):
     found = rows_of(emotes.emote_embedding_neighbours(spark, medium_dir))
     explained = [np.mean([weights.get(row[2], 0) for row in found if row[0] == emote]) for emote in moods]
     assert np.corrcoef(explained, list(moods.values()))[0, 1] >= 0.4
+
+
+def test_no_stored_table_has_a_row_for_each_word_of_each_text(spark, monkeypatch):
+    sizes, materialize = [], embeddings.materialize
+
+    def counted(*arguments):
+        stored = materialize(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(embeddings, "materialize", counted)
+    draw = random.Random(1)
+    messages = frame(spark, MESSAGES, [("a", " ".join(draw.sample("abcdefghijklmnop", 10))) for _ in range(40)])
+    embeddings.term_vectors(messages, Vocabulary(frame(spark, LISTS, [("a", ["p"])])), dimensions=2, iterations=0)
+    assert max(sizes) == 40
+
+
+def test_vectors_do_not_depend_on_how_many_words_are_broadcast(spark):
+    draw = random.Random(2)
+    tokens = [*"abcdefghijklmn", "A!", "Pog", "Sad", "x" * 100]
+    texts = [(draw.choice("ab"), " ".join(draw.choices(tokens, k=draw.randrange(6)))) for _ in range(200)]
+    messages, products = frame(spark, MESSAGES, texts), []
+    for limit in ("600", "100000000"):
+        with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+            vocabulary = Vocabulary(frame(spark, LISTS, [("a", ["Pog", "Sad"]), ("c", list(map(str, range(50))))]))
+            vectors = np.array([row[2] for row in rows_of(embeddings.term_vectors(messages, vocabulary, dimensions=4))])
+        products.append(vectors @ vectors.T)
+    assert np.allclose(*products, atol=1e-6)
+
+
+def test_a_query_is_not_sent_to_cells_too_short_to_matter(spark, monkeypatch):
+    probes, search_tiles = [], neighbours._search_tiles
+
+    def counted(queries, *arguments):
+        probes.extend(len(row.cells) for row in queries.collect())
+        return search_tiles(queries, *arguments)
+
+    monkeypatch.setattr(neighbours, "_search_tiles", counted)
+    monkeypatch.setattr(neighbours, "_TILE_ROWS", 400)
+    queries, candidates = clustered_vectors("query", 12, 1), clustered_vectors("word", 300, 2)
+    candidates += [(name, [x / 8 for x in vector]) for name, vector in clustered_vectors("rare", 1200, 3)]
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1"}):
+        found = neighbours.nearest_neighbours(frame(spark, VECTORS, queries), frame(spark, VECTORS, candidates), 4)
+    assert_rows(found, brute_force(queries, candidates, 4))
+    assert sum(probes) == len(queries)
