@@ -3,23 +3,32 @@
 Spark's own session windows need a watermark and would drop late lines. Here the stored sessions are
 the state, and each batch extends, joins or adds to those of the users that it mentions. They are
 stored cut at midnight UTC and joined again on reading, so a batch reads and writes only the days of
-its own lines, however old a line or however long a session is.
+its own lines, however old a line or however long a session is. A batch and a reading each shuffle
+the sessions once: every step works on rows that lie together by visitor.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chatmood.functions.hashing import packed, unpacked
 from chatmood.functions.times import DAY, MINUTE, period_number
 from chatmood.models.scoring import Scorer, with_sentiment
+from chatmood.operators.joins import key_filter
 from chatmood.operators.parsing import extract_messages
-from chatmood.operators.profiles import mean_sentiment, message_totals, summed_totals
+from chatmood.operators.profiles import mean_sentiment, summed_totals
 from chatmood.operators.timeline import timed
 from chatmood.sources.stored import UpsertTable
 from chatmood.streaming.base import LiveTable
 
 _VISITOR = ["channel", "user_hash"]
 
+# Of stored days this many times the size of a batch, only the rows likely to match are shuffled.
+_LONG_HISTORY = 4
+
 
 class ChatSessions(LiveTable):
     """Every session so far, open ones included. A pause of more than ``gap_minutes`` starts a new one."""
@@ -34,8 +43,10 @@ class ChatSessions(LiveTable):
         self._gap = gap_minutes * MINUTE
 
     def read(self) -> DataFrame:
-        return self._joined(self._table.read(), _VISITOR).select(
-            *_VISITOR,
+        versions = self._table.versions().drop("day").withColumn("user_hash", packed("user_hash"))
+        return self._joined(_current(versions.repartition(*_VISITOR), _VISITOR), _VISITOR).select(
+            "channel",
+            unpacked("user_hash").alias("user_hash"),
             F.timestamp_seconds("start").alias("first_at"),
             F.timestamp_seconds("last").alias("last_at"),
             "n_messages",
@@ -48,39 +59,57 @@ class ChatSessions(LiveTable):
     def _add_batch(self, lines: DataFrame, batch: int) -> None:
         spans = self._spans(lines).persist()
         try:
-            stored = self._stored_near(spans, batch).withColumn("was_stored", F.lit(True))
-            self._table.apply(batch, self._changes(stored.unionByName(spans.withColumn("was_stored", F.lit(False)))))
+            rows = self._stored_near(spans, batch).unionByName(spans, allowMissingColumns=True)
+            self._table.apply(batch, self._changes(rows.repartitionByRange("day", *_VISITOR)), in_day_order=True)
         finally:
             spans.unpersist()
 
     def _spans(self, lines: DataFrame) -> DataFrame:
         """Pieces of sessions. Messages in the same slot of the gap's length always belong together.
 
-        Summing them first leaves even a flooding bot with only one row per slot.
+        Summing them within Arrow batches leaves even a flooding bot with few rows per slot.
         """
-        messages = with_sentiment(timed(extract_messages(lines)), self._scorer)
-        second = F.unix_seconds("sent_at")
-        slot = F.struct(period_number("sent_at", DAY), period_number("sent_at", self._gap)).alias("slot")
-        slots = messages.groupBy(*_VISITOR, slot)
-        return slots.agg(F.min(second).alias("first"), F.max(second).alias("last"), *message_totals()).drop("slot")
+        key = [*_VISITOR, "day", "slot"]
+        figures = [("second", "min"), ("second", "max"), ("second", "count"), ("sentiment", "sum")]
+
+        def sum_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slots = pa.table(batch).group_by(key, use_threads=False).aggregate(figures)
+                named = slots.rename_columns([*key, "first", "last", "n_messages", "sentiment_sum"])
+                yield from named.drop_columns("slot").sort_by([(name, "ascending") for name in _VISITOR]).to_batches()
+
+        messages = with_sentiment(timed(extract_messages(lines)), self._scorer).select(
+            "channel",
+            packed("user_hash").alias("user_hash"),
+            period_number("sent_at", DAY).cast("bigint").alias("day"),
+            period_number("sent_at", self._gap).alias("slot"),
+            F.unix_seconds("sent_at").alias("second"),
+            F.col("sentiment").cast("double"),
+        )
+        totals = "first bigint, last bigint, n_messages bigint, sentiment_sum double"
+        return messages.mapInArrow(sum_slots, f"channel string, user_hash binary, day bigint, {totals}")
 
     def _stored_near(self, spans: DataFrame, batch: int) -> DataFrame:
-        """The stored sessions of these visitors on these days."""
-        days = {day for (day,) in spans.select(_day()).distinct().collect()}
-        return self._table.read(batch, lambda versions: versions.join(spans, _VISITOR, "left_semi"), days)
+        """All versions of the stored sessions of these visitors on these days, and perhaps of other visitors."""
+        sizes = dict(spans.groupBy("day").count().collect())
+        stored = self._table.versions(batch, sizes).withColumn("user_hash", packed("user_hash"))
+        if stored.count() > _LONG_HISTORY * sum(sizes.values()):
+            return key_filter(spans, _VISITOR)(stored)
+        return stored
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """The sessions that take in a new span, and deletions for the stored ones that they swallow."""
-        unchanged = F.bool_and("was_stored").alias("unchanged")
-        stored_starts = F.collect_list(F.when(F.col("was_stored"), F.col("first"))).alias("stored_starts")
-        sessions = self._joined(spans.withColumn("day", _day()), [*_VISITOR, "day"], unchanged, stored_starts)
+        was_stored, within = F.col("batch").isNotNull(), ["day", *_VISITOR]
+        unchanged = F.bool_and(was_stored).alias("unchanged")
+        stored_starts = F.collect_list(F.when(was_stored, F.col("first"))).alias("stored_starts")
+        sessions = self._joined(_current(spans, within), within, unchanged, stored_starts)
         starts = F.explode(F.array_union(F.array("start"), "stored_starts"))
         keys = sessions.where("NOT unchanged").withColumn("first", starts)
-        return keys.withColumn("deleted", F.col("first") != F.col("start"))
+        return keys.withColumns({"deleted": F.col("first") != F.col("start"), "user_hash": unpacked("user_hash")})
 
     def _joined(self, spans: DataFrame, within: list[str], *more: Column) -> DataFrame:
         """One row, with its ``start``, for each run of spans without a long pause."""
-        in_order = Window.partitionBy(*within).orderBy("first", "last")
+        in_order = Window.partitionBy(*within).orderBy("first", "batch")
         reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             spans.withColumn("after_pause", F.col("first") - reached > self._gap)
@@ -90,5 +119,12 @@ class ChatSessions(LiveTable):
         )
 
 
+def _current(spans: DataFrame, within: list[str]) -> DataFrame:
+    """The new spans, which have no ``batch``, and the newest version of each stored one unless it is deleted."""
+    following = F.lead("first").over(Window.partitionBy(*within).orderBy("first", "batch"))
+    marked = spans.withColumn("replaced", following.eqNullSafe(F.col("first")))
+    return marked.where("batch IS NULL OR NOT (replaced OR deleted)")
+
+
 def _day() -> Column:
     return F.floor(F.col("first") / DAY)
