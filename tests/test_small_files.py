@@ -38,3 +38,9 @@ def test_an_archive_needs_no_task_for_each_new_file(spark, tmp_path, logs, surpl
     archive = ingest.MessageArchive(spark, str(tmp_path / "archive"))
     assert archive.load(logs, chat_example.scorer, run=1) == archive.messages().count() == N_FILES
     assert surplus_tasks() <= 0
+
+
+def test_small_logs_are_ingested_into_few_files(spark, tmp_path, logs, surplus_tasks):
+    assert ingest.ingest_chat_logs(spark, logs, str(tmp_path / "table"), chat_example.scorer).messages == N_FILES
+    assert surplus_tasks() <= 0
+    assert len(list(tmp_path.glob("table/part-*"))) <= 2 * spark.sparkContext.defaultParallelism
