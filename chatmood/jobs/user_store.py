@@ -2,13 +2,12 @@
 
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatmood.functions.hashing import fingerprint
+from chatmood.functions.hashing import fingerprint, packed, unpacked
 from chatmood.operators.joins import key_filter
 from chatmood.operators.profiles import mean_sentiment, message_totals, summed_totals, with_uniqueness
-from chatmood.scratch import materialize
 from chatmood.sources.stored import AppendTable, UpsertTable
 
 _PROFILE_SCHEMA = (
@@ -16,6 +15,12 @@ _PROFILE_SCHEMA = (
     "first_delivery int, last_delivery int"
 )
 
+# A delivery's totals for each text of a user. The text is null where an earlier delivery had it.
+_TEXT_SCHEMA = "user_hash string, text binary, n_messages bigint, sentiment_sum double"
+
+# Texts are compared within one user. Two among a billion share this much of a fingerprint with a chance below 1e-20.
+_TEXT_BYTES = 16
+
 # Of a history this many times the size of a delivery, only the rows likely to match are shuffled.
 _LONG_HISTORY = 4
 
@@ -38,7 +43,7 @@ class UserProfileStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._texts = AppendTable(spark, f"{path}/texts", "user_hash string, text binary")
+        self._texts = AppendTable(spark, f"{path}/texts", _TEXT_SCHEMA)
         self._totals = UpsertTable(spark, f"{path}/totals", _PROFILE_SCHEMA, key=["user_hash"])
         self._merged = AppendTable(spark, f"{path}/deliveries", "delivery int")
 
@@ -49,19 +54,20 @@ class UserProfileStore:
             return False
         batch = len(done)
 
-        texts = messages.groupBy("user_hash", fingerprint("message").alias("text")).agg(*message_totals())
-        texts = materialize(texts)
-        known, of_these_users = self._texts.read(done), None
-        if done and known.count() > _LONG_HISTORY * texts.count():
-            known, of_these_users = key_filter(texts, _TEXT_KEY)(known), key_filter(texts, ["user_hash"])
-        self._texts.write(batch, texts.join(known, _TEXT_KEY, "left_anti"))
+        sent = _keyed(messages, fingerprint("message"))
+        known = _keyed(self._texts.read(done).where("text IS NOT NULL"), F.col("text")).select(*_TEXT_KEY)
+        of_these_users = None
+        if done and self._texts.read(done).count() > _LONG_HISTORY * messages.count():
+            known, of_these_users = key_filter(sent, _TEXT_KEY)(known), key_filter(messages, ["user_hash"])
+        texts = sent.groupBy(*_TEXT_KEY).agg(*message_totals())
+        texts = texts.join(known.withColumn("is_known", F.lit(True)).hint("merge"), _TEXT_KEY, "left")
+        new_text = F.when(F.isnull("is_known"), F.col("text"))
+        self._texts.write(batch, texts.withColumns({"user_hash": unpacked("user_hash"), "text": new_text}))
 
-        new_texts = self._texts.read([batch]).groupBy("user_hash").agg(F.count("*").alias("uniq_messages"))
         deltas = (
-            texts.groupBy("user_hash")
-            .agg(*summed_totals())
-            .join(new_texts, "user_hash", "left")
-            .fillna({"uniq_messages": 0})
+            self._texts.read([batch])
+            .groupBy("user_hash")
+            .agg(*summed_totals(), F.count("text").alias("uniq_messages"))
             .withColumns({"first_delivery": F.lit(delivery), "last_delivery": F.lit(delivery)})
         )
         self._totals.accumulate(batch, deltas, _COMBINE, narrow=of_these_users)
@@ -80,3 +86,7 @@ class UserProfileStore:
             "first_delivery",
             "last_delivery",
         )
+
+
+def _keyed(rows: DataFrame, text_fingerprint: Column) -> DataFrame:
+    return rows.withColumns({"user_hash": packed("user_hash"), "text": F.substring(text_fingerprint, 1, _TEXT_BYTES)})

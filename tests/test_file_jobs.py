@@ -1,5 +1,6 @@
 """Merging, ingesting and incremental loading. The chat lines are made up for the tests."""
 
+import hashlib
 from itertools import count
 
 import pytest
@@ -132,3 +133,16 @@ def test_deliveries_merge_once_in_any_order_and_after_a_failure(spark, tmp_path,
         store.profiles(),
         [("ann", 2 / 3, 3, 2, 2 / 3, 1, 2), ("bob", -0.5, 3, 2, 2 / 3, 1, 3), ("cy", 0.75, 1, 1, 1.0, 2, 2)],
     )
+
+
+def test_a_store_keeps_half_a_fingerprint_of_new_texts_and_still_knows_whole_ones(spark, tmp_path):
+    schema, ann = "user_hash string, message string, sentiment float", digest("ann")
+    store = UserProfileStore(spark, str(tmp_path))
+    store.merge(1, frame(spark, schema, [(ann, "hi", 0.5)]))
+    whole = frame(spark, "user_hash string, text binary", [(ann, hashlib.sha256(b"hi").digest())])
+    whole.write.parquet(str(tmp_path / "texts" / "batch=0"), mode="overwrite")
+    for delivery in (2, 3):
+        store.merge(delivery, frame(spark, schema, [(ann, "hi", 0.5), (ann, "ho", 0.5)]))
+    assert_rows(store.profiles(), [(ann, 0.5, 5, 2, 0.4, 1, 3)])
+    added = spark.read.parquet(str(tmp_path / "texts")).where("batch > 0").select("text").dropna()
+    assert_rows(added, [(hashlib.sha256(b"ho").digest()[:16],)])
