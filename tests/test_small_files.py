@@ -3,8 +3,9 @@
 import pytest
 
 from chatmood.jobs import ingest
+from chatmood.sources.logs import read_merged_logs
 from tests import chat_example
-from tests.helpers import log_line, settings, write_files
+from tests.helpers import assert_rows, log_line, settings, write_files
 
 N_FILES = 400
 FILE_SETTINGS = ("spark.sql.files.openCostInBytes", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
@@ -44,3 +45,10 @@ def test_small_logs_are_ingested_into_few_files(spark, tmp_path, logs, surplus_t
     assert ingest.ingest_chat_logs(spark, logs, str(tmp_path / "table"), chat_example.scorer).messages == N_FILES
     assert surplus_tasks() <= 0
     assert len(list(tmp_path.glob("table/part-*"))) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_merged_logs_need_no_task_for_each_channel(spark, tmp_path, surplus_tasks):
+    for number in range(N_FILES):
+        write_files(tmp_path / f"channel=c{number}", {"part-00000-a.txt": "line\n"})
+    assert_rows(read_merged_logs(spark, str(tmp_path)), [(f"c{number}", 1, "line") for number in range(N_FILES)])
+    assert surplus_tasks() <= 0
