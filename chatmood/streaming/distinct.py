@@ -6,15 +6,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatmood.functions.hashing import fingerprint
+from chatmood.functions.hashing import fingerprint, packed, unpacked
 
 
-def first_seen(rows: DataFrame) -> DataFrame:
+def first_seen(rows: DataFrame, pseudonyms: Sequence[str] = ()) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first occurs.
 
     Streaming de-duplication has no partial step of its own, so a flood of copies would all go to
     one task. Copies within an Arrow batch are therefore removed before the shuffle. The state holds
-    only a fingerprint of each row.
+    only a fingerprint of each row, and the columns in ``pseudonyms`` are shuffled as bytes.
     """
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -22,7 +22,8 @@ def first_seen(rows: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     thinned = rows.mapInArrow(drop_nearby_copies, rows.schema.toNullable())
-    return thinned.withColumn("seen", fingerprint(*rows.columns)).dropDuplicates(["seen"]).drop("seen")
+    marked = thinned.withColumns({"seen": fingerprint(*rows.columns)} | {name: packed(name) for name in pseudonyms})
+    return marked.dropDuplicates(["seen"]).drop("seen").withColumns({name: unpacked(name) for name in pseudonyms})
 
 
 def totals_and_distinct(rows: DataFrame, key: str, value: str, summed: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatmood.models.scoring import Scorer, with_sentiment
 from chatmood.operators.parsing import MESSAGE_FIELDS, MESSAGE_SCHEMA, LineCounts, extract_messages
+from chatmood.scratch import DENSE
 from chatmood.streaming.base import LiveTable
 from chatmood.streaming.distinct import first_seen
 
@@ -51,5 +52,5 @@ class DistinctMessages(LiveTable):
         return self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._table_path)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        messages = first_seen(extract_messages(lines).select(*MESSAGE_FIELDS))
-        return messages.writeStream.format("parquet").option("path", self._table_path)
+        messages = first_seen(extract_messages(lines).select(*MESSAGE_FIELDS), pseudonyms=["user_hash"])
+        return messages.writeStream.format("parquet").options(path=self._table_path, compression=DENSE)
