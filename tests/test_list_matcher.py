@@ -12,6 +12,7 @@ from tests.helpers import assert_matches_sql, assert_rows, frame, log_line, sett
 QUERIES = [
     "match_emotes",
     "export_emote_ranking",
+    "validate_emote_sentiment",
 ]
 
 
