@@ -13,6 +13,7 @@ QUERIES = [
     "match_emotes",
     "export_emote_ranking",
     "validate_emote_sentiment",
+    "emote_sentiment",
 ]
 
 
