@@ -14,6 +14,7 @@ QUERIES = [
     "export_emote_ranking",
     "validate_emote_sentiment",
     "emote_sentiment",
+    "emote_histogram",
 ]
 
 
