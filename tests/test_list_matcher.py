@@ -16,6 +16,7 @@ QUERIES = [
     "emote_sentiment",
     "emote_histogram",
     "emote_leaderboards",
+    "emote_name_agreement",
 ]
 
 
