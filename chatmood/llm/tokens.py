@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -59,14 +60,22 @@ class ChunkMemory:
         self._uses = np.zeros(0, np.int64)
 
     def ids_of(self, chunks: pa.StringArray) -> pa.ListArray:
-        """The ids of each chunk."""
-        n_known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        new_ids = self._encode_chunks(as_objects(coded.dictionary[n_known:]).tolist())
-        self._chunks, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-        numbers = coded.indices[n_known:]
-        self._uses = np.pad(self._uses, (0, len(new_ids))) + np.bincount(numbers, minlength=len(self._chunks))
-        found = self._ids.take(numbers)
+        """The ids of each chunk.
+
+        The remembered chunks are looked up among the given ones. The other way round would take a
+        hash table of several times the memory's own size.
+        """
+        coded = chunks.dictionary_encode()
+        places = pc.index_in(self._chunks, coded.dictionary)
+        numbers = np.full(len(coded.dictionary), -1, np.int32)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._chunks) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(as_objects(new).tolist())])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[numbers] += np.bincount(coded.indices, minlength=len(numbers))
+        found = self._ids.take(numbers).take(coded.indices)
         while self._chunks.nbytes + self._ids.nbytes > self._max_bytes and len(self._uses):
             kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3]
             self._chunks, self._ids, self._uses = self._chunks.take(kept), self._ids.take(kept), self._uses[kept]
@@ -89,14 +98,17 @@ class TextEncoder:
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each non-null text."""
         data, offsets = bytes_and_offsets(texts)
+        bounds = self._chunk_bounds(data, offsets)
+        chunks = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        return concatenate_lists(self._memory.ids_of(chunks), np.searchsorted(bounds, offsets))
+
+    def _chunk_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_bound = np.zeros(len(data) + 1, bool)
         byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
         is_bound[1:-1] = self._cuts.ravel()[byte_pairs]
         is_bound[2:-1] &= ~_ENDS_WIDE_SPACE[byte_pairs[:-1]]
         is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound).astype(np.int32)
-        chunks = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        return concatenate_lists(self._memory.ids_of(chunks), np.searchsorted(bounds, offsets))
+        return np.flatnonzero(is_bound).astype(np.int32)
 
     @cached_property
     def _memory(self) -> ChunkMemory:
