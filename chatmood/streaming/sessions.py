@@ -4,9 +4,11 @@ Spark's own session windows need a watermark and would drop late lines. Here the
 the state, and each batch extends, joins or adds to those of the users that it mentions. They are
 stored cut at midnight UTC and joined again on reading, so a batch reads and writes only the days of
 its own lines, however old a line or however long a session is. A batch and a reading each shuffle
-the sessions once: every step works on rows that lie together by visitor.
+the sessions once: every step works on rows that lie together by visitor. That shuffle widens
+with the rows, so that a task can sort its share in memory.
 """
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from chatmood.operators.joins import key_filter
 from chatmood.operators.parsing import extract_messages
 from chatmood.operators.profiles import mean_sentiment, summed_totals
 from chatmood.operators.timeline import timed
+from chatmood.session import shuffle_partitions
 from chatmood.sources.stored import UpsertTable
 from chatmood.streaming.base import LiveTable
 
@@ -29,6 +32,9 @@ _VISITOR = ["channel", "user_hash"]
 # Of stored days this many times the size of a batch, only the rows likely to match are shuffled.
 _LONG_HISTORY = 4
 
+# A task sorts its rows up to three times, and each sort that outgrows the memory writes them all to disk.
+_ROWS_PER_TASK = 300_000
+
 
 class ChatSessions(LiveTable):
     """Every session so far, open ones included. A pause of more than ``gap_minutes`` starts a new one."""
@@ -44,7 +50,8 @@ class ChatSessions(LiveTable):
 
     def read(self) -> DataFrame:
         versions = self._table.versions().drop("day").withColumn("user_hash", packed("user_hash"))
-        return self._joined(_current(versions.repartition(*_VISITOR), _VISITOR), _VISITOR).select(
+        versions = versions.repartition(self._tasks_for(versions.count()), *_VISITOR)
+        return self._joined(_current(versions, _VISITOR), _VISITOR).select(
             "channel",
             unpacked("user_hash").alias("user_hash"),
             F.timestamp_seconds("start").alias("first_at"),
@@ -59,8 +66,7 @@ class ChatSessions(LiveTable):
     def _add_batch(self, lines: DataFrame, batch: int) -> None:
         spans = self._spans(lines).persist()
         try:
-            rows = self._stored_near(spans, batch).unionByName(spans, allowMissingColumns=True)
-            self._table.apply(batch, self._changes(rows.repartitionByRange("day", *_VISITOR)), in_day_order=True)
+            self._table.apply(batch, self._changes(self._beside_stored(spans, batch)), in_day_order=True)
         finally:
             spans.unpersist()
 
@@ -89,13 +95,20 @@ class ChatSessions(LiveTable):
         totals = "first bigint, last bigint, n_messages bigint, sentiment_sum double"
         return messages.mapInArrow(sum_slots, f"channel string, user_hash binary, day bigint, {totals}")
 
-    def _stored_near(self, spans: DataFrame, batch: int) -> DataFrame:
-        """All versions of the stored sessions of these visitors on these days, and perhaps of other visitors."""
+    def _beside_stored(self, spans: DataFrame, batch: int) -> DataFrame:
+        """The spans with all stored versions of their visitors' days, and perhaps of others, by day and visitor."""
         sizes = dict(spans.groupBy("day").count().collect())
         stored = self._table.versions(batch, sizes).withColumn("user_hash", packed("user_hash"))
-        if stored.count() > _LONG_HISTORY * sum(sizes.values()):
-            return key_filter(spans, _VISITOR)(stored)
-        return stored
+        n_new, n_stored = sum(sizes.values()), stored.count()
+        if n_stored > _LONG_HISTORY * n_new:
+            stored = key_filter(spans, _VISITOR)(stored)
+            n_stored = stored.count()
+        rows = stored.unionByName(spans, allowMissingColumns=True)
+        return rows.repartitionByRange(self._tasks_for(n_stored + n_new), "day", *_VISITOR)
+
+    def _tasks_for(self, n_rows: int) -> int:
+        at_least = min(shuffle_partitions(self._spark), self._spark.sparkContext.defaultParallelism)
+        return max(at_least, math.ceil(n_rows / _ROWS_PER_TASK))
 
     def _changes(self, spans: DataFrame) -> DataFrame:
         """The sessions that take in a new span, and deletions for the stored ones that they swallow."""
