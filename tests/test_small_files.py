@@ -1,11 +1,12 @@
 """Many small logs in a session with Spark's default settings. The chat lines are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from chatmood.jobs import ingest
-from chatmood.sources.logs import read_merged_logs
+from chatmood.sources.logs import HiddenLogFilesError, LogFolder, part_name, read_merged_logs, read_raw_lines
 from tests import chat_example
-from tests.helpers import assert_rows, log_line, settings, write_files
+from tests.helpers import assert_rows, executed_plan, log_line, rows_of, settings, write_files
 
 N_FILES = 400
 FILE_SETTINGS = ("spark.sql.files.openCostInBytes", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
@@ -47,6 +48,34 @@ def test_small_logs_are_ingested_into_few_files(spark, tmp_path, logs, surplus_t
     assert len(list(tmp_path.glob("table/part-*"))) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_small_logs_are_ingested_without_a_line_reader_and_stored_densely(spark, tmp_path, logs, monkeypatch):
+    read, counter = [], ingest.LineCounter
+    monkeypatch.setattr(ingest, "LineCounter", lambda lines: read.append(lines) or counter(lines))
+    assert ingest.ingest_chat_logs(spark, logs, str(tmp_path / "table"), chat_example.scorer).messages == N_FILES
+    assert "FileScan text" not in executed_plan(*read)
+    parts = map(pq.read_metadata, tmp_path.glob("table/part-*"))
+    assert {part.row_group(0).column(0).compression for part in parts if part.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("small_bytes", [0, 6, 1000])
+def test_logs_read_whole_have_the_lines_of_the_line_reader(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr("chatmood.sources.logs._SMALL_LOG_BYTES", small_bytes)
+    texts = ["", "\n", "\n\n", "a", "x\ry\r\n\nz", "\ufeff", "\ufeff\n", "\ufeff\ufeffa\n\ufeffb\n", "é\0\u2028\x85\n\r"]
+    names = ["q[a]*{b,c}?\\ +é.txt", "%5Fa%2Etxt", part_name("1.txt", 2), "other.log", "other.txt.gz"]
+    contents = {f"{number}.txt": text for number, text in enumerate(texts)} | {name: name for name in names}
+    folder = write_files(tmp_path / "logs [new]", contents)
+    write_files(tmp_path / "logs [new]" / "year=2022", {"old.txt": "no", "older.txt": "not read either"})
+    for escaped_names in (False, True):
+        expected = LogFolder(spark, folder, escaped_names=escaped_names).lines().select("raw_line")
+        assert_rows(read_raw_lines(spark, folder, escaped_names), rows_of(expected))
+
+
+def test_hidden_logs_are_refused_when_ingesting(spark, tmp_path):
+    folder = write_files(tmp_path / "logs", {"a.txt": "read", "_b.txt": "lost"})
+    with pytest.raises(HiddenLogFilesError, match=r"_b\.txt"):
+        ingest.ingest_chat_logs(spark, folder, str(tmp_path / "table"), chat_example.scorer)
+
+
 def test_merged_logs_need_no_task_for_each_channel(spark, tmp_path, surplus_tasks):
     for number in range(N_FILES):
         write_files(tmp_path / f"channel=c{number}", {"part-00000-a.txt": "line\n"})
