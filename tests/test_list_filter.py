@@ -61,3 +61,18 @@ def test_tokens_that_pass_a_full_filter_count_only_if_listed(spark, monkeypatch)
         vocabulary = Vocabulary(frame(spark, LISTS, [*lists, ("c", [f"E{n}" for n in range(500)])]))
         assert vocabulary.candidates(messages).count() == 5
         assert_rows(emotes.match_totals(messages, vocabulary, None), [("é", 3, 1.5), ("x", 1, 0.5), ("x\0y", 1, 0.5)])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_messages_are_not_shuffled_when_the_filter_reaches_its_limit(spark, tmp_path, monkeypatch, name):
+    texts = [f"{'good' if n % 3 else 'bad'} E{n} E{20 * n} e{n}" for n in range(40)]
+    tables = {
+        "chat_lines": [("a-1.txt", n, log_line("abc"[n % 3], "ann", text)) for n, text in enumerate(2 * texts)],
+        "emote_lists": [(channel, str([f"E{n}" for n in range(500)])) for channel in "aab"],
+        "model_weights": [("good", 700), ("bad", -900)],
+        "labeled_messages": [(1, "good E20", "POSITIVE")],
+    }
+    data_dir = write_dataset(tmp_path, tables)
+    monkeypatch.setattr(Vocabulary, "_matches_by_join", lambda *_: pytest.fail("The messages were shuffled."))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "400"}):
+        assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, definition(name))
