@@ -5,6 +5,9 @@ works on all that its predecessor kept. The filters come first, so that deduplic
 see less text. All stages but the last return the columns that they were given, whatever their names,
 and every stage turns an empty table into an empty one.
 
+The stages run on the same executors, so what one leaves in their memory adds to the next one's peak.
+Those that hand texts to Python therefore work ``in_small_batches``, and return a table of that session.
+
 ``run`` returns the packing plan. ``build``, or this file as a script, keeps the documents after each
 stage and the sequences themselves, and resumes after a stop.
 """
@@ -16,20 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatmood.llm import exact_dedup, near_dedup, quality, queries, toxicity
+from chatmood.llm.batches import in_small_batches
 from chatmood.scratch import materialize, release
-from chatmood.session import build_session
+from chatmood.session import build_session, in_session
 from chatmood.sources import filesystem
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and the null, empty, short, repetitive and depleted documents."""
-    cleaned = quality.drop_low_quality(docs)
+    cleaned = quality.drop_low_quality(in_small_batches(docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a classifier fitted to the labels of ``sf_dir`` calls toxic. Null is empty."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_SCORE)
+    docs = in_small_batches(docs)
+    return toxicity.drop_toxic(docs, queries.toxicity_model(docs.sparkSession, sf_dir), queries.TOXIC_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +44,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80% of its five-word shingles. Texts without words form no group."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(in_small_batches(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row in sequences of 2048, one result row per piece. A null text is empty."""
-    return queries.packing_plan(docs)
+    return queries.packing_plan(in_small_batches(docs))
+
+
+def assemble_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The padded sequences that ``pack_sequences`` plans, one result row for each."""
+    return queries.training_sequences(in_small_batches(docs))
 
 
 STAGES = [
@@ -62,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
-    return docs
+    return in_session(spark, docs)
 
 
 def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
@@ -71,7 +81,7 @@ def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, str]:
     Every attempt at a stage writes a new folder, and nothing is overwritten or removed. A stage that
     has a finished one is skipped, so give each input an ``output_dir`` of its own.
     """
-    steps = [*STAGES[:-1], ("sequences", lambda spark, docs, sf_dir: queries.training_sequences(docs))]
+    steps = [*STAGES[:-1], ("sequences", assemble_sequences)]
     docs, folders = queries.read_table(spark, sf_dir, "documents"), {}
     for name, step in steps:
         parent = f"{output_dir.rstrip('/')}/{name}"

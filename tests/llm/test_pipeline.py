@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from chatmood.llm import near_dedup, quality, queries
+from chatmood.llm.batches import SLICE_SIZE
 from chatmood.llm.tokens import tokenizer_file
 from chatmood.scratch import materialize
 from tests.helpers import arrow_table, frame, rows_of
@@ -84,3 +85,32 @@ def test_a_stopped_build_resumes_and_its_sequences_hold_the_clean_texts(spark, d
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_without_documents(spark, data_dir, name, stage):
     assert materialize(stage(spark, frame(spark, DOCUMENTS, []), data_dir)).isEmpty(), name
+
+
+@pytest.mark.parametrize("name", ["quality_rules", "toxicity", "near_dedup", "packing"])
+def test_a_stage_hands_python_a_large_partition_in_small_batches(spark, data_dir, monkeypatch, name):
+    texts = [body(number, 20_000) for number in range(30)]
+    docs = frame(spark, DOCUMENTS, [(number, text, None, None, None) for number, text in enumerate(texts)])
+    docs = materialize(docs.coalesce(1))
+    n_bytes, n_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow, own_settings = type(docs).mapInArrow, spark.conf.getAll
+
+    def weigh(batch):
+        n_bytes.add(batch.nbytes)
+        n_large.add(batch.nbytes > 2 * SLICE_SIZE)
+        return batch
+
+    def weighing(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weigh, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", weighing)
+    result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir))
+    assert result.select("doc_id").distinct().count() == len(texts)
+    assert n_bytes.value >= sum(map(len, texts)) > 3 * SLICE_SIZE
+    assert n_large.value == 0
+    assert spark.conf.getAll == own_settings
+
+
+def test_the_result_belongs_to_the_session_of_the_caller(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    assert corpus_pipeline.run(spark, data_dir).sparkSession is spark
